@@ -1,0 +1,202 @@
+"""DuckDB SQL that states what the jobs of ``on_tables`` return, for testing.
+
+Each constant is a query over the source tables registered as views under
+their names, with the default parameters of ``pitseq.plans.defaults``
+written in. The tests run it next to the Spark job and compare results.
+"""
+
+from __future__ import annotations
+
+from pitseq.plans import defaults as P
+
+
+def _day(col: str) -> str:
+    """DuckDB form of the day rule: one optional 'dt=' prefix, then exactly YYYY-MM-DD."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '(dt=)?[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime(regexp_replace({col}, '^dt=', ''), '%Y-%m-%d')::DATE END"
+    )
+
+
+ACTIONS_CTE = f"""
+actions AS (
+  SELECT customer_id, item_id, 1 AS action_type, click_time AS action_time, {_day('dt')} AS day
+  FROM item_clicks
+  UNION ALL
+  SELECT customer_id, config_id, 2, occurred_at, {_day('dt')} FROM add_to_carts
+  UNION ALL
+  SELECT customer_id, config_id, 3, timezone('UTC', order_date::TIMESTAMP), order_date FROM previous_orders
+)"""
+
+CANDIDATES_CTE = f"""
+shown AS (
+  SELECT {_day('dt')} AS day, ranking_id, customer_id,
+         generate_subscripts(impressions, 1) - 1 AS position, unnest(impressions) AS e
+  FROM impressions
+),
+candidates AS (
+  SELECT day, ranking_id, customer_id, CAST(position AS INTEGER) AS position,
+         e.item_id AS item_id, e.is_order AS is_order
+  FROM shown
+)"""
+
+_ORDER = "action_time DESC NULLS LAST, item_id DESC NULLS LAST, action_type DESC"
+
+
+def _history_cte(day: str, n: int, lookback: int | None = None) -> str:
+    lower = f" AND day >= DATE '{day}' - INTERVAL {lookback} DAY" if lookback else ""
+    return f"""
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_ORDER}) AS rank
+  FROM actions WHERE customer_id IS NOT NULL AND day < DATE '{day}'{lower}
+),
+history AS (
+  SELECT customer_id,
+         list_resize(list(item_id ORDER BY rank), {n}, 0) AS actions,
+         list_resize(list(action_type ORDER BY rank), {n}, 0) AS action_types
+  FROM ranked WHERE rank <= {n} GROUP BY customer_id
+)"""
+
+
+def _training(day: str, n: int, lookback: int | None = None, keyed: bool = False) -> str:
+    extra = ", c.ranking_id, c.position" if keyed else ""
+    return f"""
+WITH {ACTIONS_CTE}, {CANDIDATES_CTE}, {_history_cte(day, n, lookback)}
+SELECT c.customer_id, c.item_id, c.is_order,
+       coalesce(h.actions, list_resize([]::BIGINT[], {n}, 0)) AS actions,
+       coalesce(h.action_types, list_resize([]::INTEGER[], {n}, 0)) AS action_types{extra}
+FROM candidates c LEFT JOIN history h ON c.customer_id = h.customer_id
+WHERE c.day = DATE '{day}'
+"""
+
+
+UNIFIED_ACTION_LOG_SQL = f"WITH {ACTIONS_CTE} SELECT * FROM actions"
+
+EXPLODE_IMPRESSIONS_SQL = f"""
+WITH {CANDIDATES_CTE}
+SELECT day, ranking_id, customer_id, position, item_id, is_order FROM candidates
+"""
+
+IMPRESSIONS_FOR_DATE_SQL = f"""
+WITH {CANDIDATES_CTE}
+SELECT customer_id, item_id, is_order FROM candidates WHERE day = DATE '{P.DAY}'
+"""
+
+RANKED_RECENT_ACTIONS_SQL = f"""
+WITH {ACTIONS_CTE}, {_history_cte(P.DAY, P.N)}
+SELECT customer_id, item_id, action_type, action_time, day, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= {P.N}
+"""
+
+CUSTOMER_HISTORY_SQL = f"WITH {ACTIONS_CTE}, {_history_cte(P.DAY, P.N)} SELECT * FROM history"
+
+CUSTOMER_HISTORY_LOOKBACK_SQL = (
+    f"WITH {ACTIONS_CTE}, {_history_cte(P.DAY, P.N, P.LOOKBACK_DAYS)} SELECT * FROM history"
+)
+
+TRAINING_SET_SQL = _training(P.DAY, P.N)
+
+TRAINING_SET_KEYED_SQL = _training(P.DAY, P.N, keyed=True)
+
+TRAINING_SET_LOOKBACK_SQL = _training(P.DAY, P.N, lookback=P.LOOKBACK_DAYS)
+
+
+def _backfill(first: str, last: str, n: int, lookback: int | None = None, body: str | None = None) -> str:
+    lower = f" AND a.day >= p.dt - INTERVAL {lookback} DAY" if lookback else ""
+    return f"""
+WITH {ACTIONS_CTE}, {CANDIDATES_CTE},
+pairs AS (
+  SELECT DISTINCT c.customer_id, c.day AS dt FROM candidates c
+  WHERE c.day BETWEEN DATE '{first}' AND DATE '{last}' AND c.customer_id IS NOT NULL
+),
+ranked AS (
+  SELECT p.customer_id, p.dt, a.item_id, a.action_type,
+         row_number() OVER (PARTITION BY p.customer_id, p.dt
+                            ORDER BY a.action_time DESC NULLS LAST, a.item_id DESC NULLS LAST,
+                                     a.action_type DESC) AS rank
+  FROM pairs p JOIN actions a ON a.customer_id = p.customer_id AND a.day < p.dt{lower}
+),
+history AS (
+  SELECT customer_id, dt,
+         list_resize(list(item_id ORDER BY rank), {n}, 0) AS actions,
+         list_resize(list(action_type ORDER BY rank), {n}, 0) AS action_types
+  FROM ranked WHERE rank <= {n} GROUP BY customer_id, dt
+),
+examples AS (
+  SELECT c.customer_id, c.item_id, c.is_order,
+         coalesce(h.actions, list_resize([]::BIGINT[], {n}, 0)) AS actions,
+         coalesce(h.action_types, list_resize([]::INTEGER[], {n}, 0)) AS action_types,
+         c.ranking_id, c.position, c.day AS dt
+  FROM candidates c LEFT JOIN history h ON c.customer_id = h.customer_id AND c.day = h.dt
+  WHERE c.day BETWEEN DATE '{first}' AND DATE '{last}'
+)
+{body or 'SELECT customer_id, item_id, is_order, actions, action_types, dt FROM examples'}
+"""
+
+
+TRAINING_SET_BACKFILL_SQL = _backfill(P.FIRST_DAY, P.LAST_DAY, P.N)
+
+TRAINING_SET_BACKFILL_LOOKBACK_SQL = _backfill(P.FIRST_DAY, P.LAST_DAY, P.N, P.LOOKBACK_DAYS)
+
+TIME_SINCE_LAST_CLICK_SQL = f"""
+WITH {ACTIONS_CTE}
+SELECT customer_id,
+       CAST(epoch_us(timezone('UTC', DATE '{P.DAY}'::TIMESTAMP))
+            - epoch_us(max(CASE WHEN action_type = 1 THEN action_time END)) AS BIGINT) AS since_click_us
+FROM actions WHERE customer_id IS NOT NULL AND day < DATE '{P.DAY}'
+GROUP BY customer_id
+"""
+
+ORDER_COUNT_AS_OF_SQL = f"""
+SELECT customer_id, count(*) AS order_count FROM previous_orders
+WHERE customer_id IS NOT NULL
+  AND order_date >= DATE '{P.DAY}' - INTERVAL {P.ORDER_WINDOW_DAYS} DAY AND order_date < DATE '{P.DAY}'
+GROUP BY customer_id
+"""
+
+ROLLING_ORDER_COUNT_SQL = f"""
+SELECT o.customer_id, o.config_id, o.order_date,
+       (SELECT count(*) FROM previous_orders p
+        WHERE p.customer_id = o.customer_id
+          AND p.order_date BETWEEN o.order_date - INTERVAL {P.ORDER_WINDOW_DAYS} DAY AND o.order_date) AS order_count
+FROM previous_orders o
+WHERE o.customer_id IS NOT NULL AND o.order_date IS NOT NULL
+"""
+
+ACTION_GAPS_SQL = f"""
+WITH {ACTIONS_CTE},
+timed AS (
+  SELECT customer_id, item_id, action_type, action_time,
+         CAST(epoch_us(action_time) - epoch_us(lag(action_time) OVER (
+           PARTITION BY customer_id ORDER BY action_time, item_id NULLS FIRST, action_type)) AS BIGINT) AS gap_us
+  FROM actions WHERE customer_id IS NOT NULL AND action_time IS NOT NULL
+)
+SELECT * FROM timed
+UNION ALL
+SELECT customer_id, item_id, action_type, action_time, NULL::BIGINT
+FROM actions WHERE customer_id IS NOT NULL AND action_time IS NULL
+"""
+
+_FEATURES = f"""
+SELECT e.customer_id, e.item_id, e.is_order, e.actions, e.action_types,
+       CASE WHEN e.customer_id IS NOT NULL THEN
+         CAST(epoch_us(timezone('UTC', e.dt::TIMESTAMP)) - epoch_us((
+           SELECT max(a.action_time) FROM actions a
+           WHERE a.customer_id = e.customer_id AND a.action_type = 1 AND a.day < e.dt)) AS BIGINT) END
+         AS since_click_us,
+       coalesce((SELECT count(*) FROM previous_orders o
+                 WHERE o.customer_id = e.customer_id
+                   AND o.order_date >= e.dt - INTERVAL {P.ORDER_WINDOW_DAYS} DAY AND o.order_date < e.dt), 0)
+         AS order_count,
+       e.dt
+FROM examples e
+"""
+
+TRAINING_SET_BACKFILL_WITH_FEATURES_SQL = _backfill(P.FIRST_DAY, P.LAST_DAY, P.N, body=_FEATURES)
+
+TRAINING_SET_WITH_FEATURES_SQL = _backfill(
+    P.DAY,
+    P.DAY,
+    P.N,
+    body=f"SELECT * EXCLUDE (dt) FROM ({_FEATURES})",
+)
