@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitseq.operators import batching, erasure, model, quality, sketches
 from pitseq.operators import features as feats
 from pitseq.operators.actions import actions_from
 from pitseq.operators.history import customer_history as _customer_history
@@ -22,8 +23,11 @@ from pitseq.operators.history import rank_recent_actions
 from pitseq.operators.impressions import explode_impressions as _explode
 from pitseq.operators.impressions import impressions_for_date as _for_date
 from pitseq.plans import defaults as P
+from pitseq.plans import jobs
 from pitseq.plans import training as tr
-from pitseq.sources.tables import read_sources
+from pitseq.session import work_path
+from pitseq.sources.sinks import read_days
+from pitseq.sources.tables import read_erasure_requests, read_sources
 
 
 def _src(spark: SparkSession, root: str):
@@ -145,3 +149,208 @@ def rolling_order_count(spark: SparkSession, root: str) -> DataFrame:
 def order_count_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, orders in the 30 days before the day, the day left out."""
     return feats.order_count_as_of(_src(spark, root).previous_orders, P.DAY, P.ORDER_WINDOW_DAYS)
+
+
+# --- Reports over training days -------------------------------------------------------
+
+
+def _backfill(spark: SparkSession, root: str, n: int = P.N) -> DataFrame:
+    return tr.training_set_backfill(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, n)
+
+
+def history_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per training day, how many examples have each history length."""
+    return quality.history_length_distribution(_backfill(spark, root))
+
+
+def history_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per training day, history entries of each action type."""
+    return quality.history_type_mix(_backfill(spark, root))
+
+
+def quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per training day: rows, labels, cold starts and history-length range; stored for alerting."""
+    profile = quality.quality_profile(_backfill(spark, root))
+    out = work_path(spark, "quality-profile")
+    profile.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def approx_history_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of history length per training day."""
+    return sketches.approx_history_length_quantiles(_backfill(spark, root))
+
+
+def history_truncation_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers have histories as of the day, and how many are cut at N."""
+    return quality.history_truncation_report(actions_from(_src(spark, root)), P.DAY, P.N)
+
+
+# --- Source checks ----------------------------------------------------------------------
+
+
+def hot_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers holding at least 1% of a source's rows."""
+    return quality.hot_customers(_src(spark, root).by_name(), P.HOT_SHARE)
+
+
+def contract_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the declared schema: nulls in non-null columns and unreadable days."""
+    return quality.contract_violations(_src(spark, root).by_name())
+
+
+def partition_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and latest event time per source and day of the training span."""
+    return quality.partition_readiness(_src(spark, root).by_name(), P.FIRST_DAY, P.LAST_DAY, P.MIN_ROWS)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Click and cart rows filed on another day than their event time."""
+    return quality.late_arrival_report(_src(spark, root).by_name())
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split each source into usable rows and quarantined rows; returns the counts."""
+    return jobs.quarantine_job(spark, _src(spark, root), work_path(spark, "quarantine"))
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, rows that exactly repeat another row."""
+    return quality.duplicate_rows_report(_src(spark, root).by_name())
+
+
+def erasure_scope(spark: SparkSession, root: str) -> DataFrame:
+    """For each erasure request, the rows of each source holding that customer."""
+    return quality.erasure_scope(read_erasure_requests(spark, root), _src(spark, root).by_name())
+
+
+def approx_hot_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy click customers from one bounded-memory pass (Misra-Gries)."""
+    return sketches.approx_hot_customers(_src(spark, root).item_clicks, P.HOT_SHARE, P.HOT_ERROR)
+
+
+def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per source and day."""
+    return sketches.approx_distinct_customers_by_day(_src(spark, root).by_name())
+
+
+def approx_actions_per_customer_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of rows per customer in each action source."""
+    frames = {k: v for k, v in _src(spark, root).by_name().items() if k != "impressions"}
+    return sketches.approx_actions_per_customer_quantiles(frames)
+
+
+# --- Jobs that write -----------------------------------------------------------------------
+
+
+def daily_training_set_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the day's examples and replace the output partition dt=D; returns it read back."""
+    return jobs.daily_training_job(spark, root, work_path(spark, "daily"), P.DAY, P.N, P.SALT_BUCKETS)
+
+
+def gated_daily_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job, run only once the previous day's clicks and carts have arrived."""
+    out, _ = jobs.gated_daily_training_job(spark, _src(spark, root), work_path(spark, "gated"), P.DAY, P.N, 1)
+    return out
+
+
+def _written_backfill(spark: SparkSession, root: str, n: int) -> str:
+    out = work_path(spark, f"backfill-n{n}")
+    jobs.backfill_training_job(spark, _src(spark, root), out, P.FIRST_DAY, P.LAST_DAY, n)
+    return out
+
+
+def backfill_training_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the 14 training days resumably; returns them read back."""
+    out = work_path(spark, "backfill")
+    sources = _src(spark, root)
+    jobs.backfill_training_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N, stop_after_chunks=1)
+    return jobs.backfill_training_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N)
+
+
+def scan_training_days(spark: SparkSession, root: str) -> DataFrame:
+    """Read back a week of written training days (partition-pruned)."""
+    out = _written_backfill(spark, root, P.N)
+    return read_days(spark, out, "2025-08-20", "2025-08-26")
+
+
+def output_invariant_check(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the written training days: lengths, padding, pairing and type codes."""
+    out = _written_backfill(spark, root, P.SHORT_N)
+    return quality.output_invariant_check(read_days(spark, out), P.SHORT_N)
+
+
+def history_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write each day's customer histories as a dated table; returns it read back."""
+    return jobs.history_snapshot_job(spark, _src(spark, root), work_path(spark, "snapshots"), P.FIRST_DAY, P.LAST_DAY, P.N)
+
+
+def incremental_history_update(spark: SparkSession, root: str) -> DataFrame:
+    """Histories rolled forward day by day from stored state, with one stop and restart."""
+    out = work_path(spark, "rolling-history")
+    sources = _src(spark, root)
+    jobs.incremental_history_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N, stop_after_days=3)
+    return jobs.incremental_history_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N)
+
+
+def incremental_training_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Training days from rolling history states, with one stop and restart."""
+    out = work_path(spark, "rolling-training")
+    sources = _src(spark, root)
+    jobs.incremental_training_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N, stop_after_days=3)
+    return jobs.incremental_training_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N)
+
+
+def shuffle_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Repeatable shuffle of each training day into shards and batches."""
+    examples = tr.training_set_backfill(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N, keyed=True)
+    return batching.shuffle_batches(examples, P.SEED, P.SHARDS, P.BATCH_SIZE).drop("order_in_day")
+
+
+def loader_shards_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write shuffled days as (dt, shard) folders in batch order; returns them read back."""
+    out = work_path(spark, "shards")
+    written = jobs.loader_shards_job(
+        spark, _src(spark, root), out, P.FIRST_DAY, P.LAST_DAY, P.N, P.SEED, P.SHARDS, P.BATCH_SIZE
+    )
+    cols = ["customer_id", "item_id", "is_order", "actions", "action_types", "ranking_id", "position"]
+    return written.select(*cols, "dt", F.col("shard").cast("int"), F.col("batch").cast("int"))
+
+
+# --- Erasure ------------------------------------------------------------------------------
+
+
+def erase_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Erase every requested customer from written training days (N = 20)."""
+    out = _written_backfill(spark, root, P.SHORT_N)
+    ids = read_erasure_requests(spark, root).select("customer_id")
+    return erasure.erase_from_partitioned(spark, out, ids, "dt")
+
+
+def _erase_sources(spark: SparkSession, root: str, landed: str) -> DataFrame:
+    jobs.land_sources(spark, root, landed)
+    requests = read_erasure_requests(spark, root)
+    return erasure.erase_from_sources(spark, landed, requests)
+
+
+def erase_customers_from_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Erase every requested customer from a day-partitioned copy of the four sources."""
+    return _erase_sources(spark, root, work_path(spark, "landed"))
+
+
+def erasure_audit(spark: SparkSession, root: str) -> DataFrame:
+    """After erasing sources and training days, count what is left of each requested customer."""
+    landed = work_path(spark, "landed")
+    _erase_sources(spark, root, landed)
+    out = _written_backfill(spark, root, P.SHORT_N)
+    requests = read_erasure_requests(spark, root)
+    erasure.erase_from_partitioned(spark, out, requests.select("customer_id"), "dt")
+    return erasure.erasure_audit(requests, read_sources(spark, landed).by_name(), read_days(spark, out))
+
+
+# --- Model -----------------------------------------------------------------------------------
+
+
+def order_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the first ten training days, score the last four; metrics per held-out day."""
+    return model.order_propensity(_src(spark, root), P.FIRST_DAY, "2025-08-27", "2025-08-31", P.N)

@@ -200,3 +200,194 @@ TRAINING_SET_WITH_FEATURES_SQL = _backfill(
     P.N,
     body=f"SELECT * EXCLUDE (dt) FROM ({_FEATURES})",
 )
+
+
+def _over_backfill(n: int, body: str) -> str:
+    return _backfill(P.FIRST_DAY, P.LAST_DAY, n, body=body)
+
+
+_LENGTH = "len(list_filter(action_types, lambda t: t <> 0))"
+
+HISTORY_LENGTH_DISTRIBUTION_SQL = _over_backfill(
+    P.N,
+    f"SELECT dt, CAST({_LENGTH} AS INTEGER) AS history_length, count(*) AS examples FROM examples GROUP BY ALL",
+)
+
+HISTORY_TYPE_MIX_SQL = _over_backfill(
+    P.N,
+    """SELECT dt, t.action_type,
+       CAST(sum(len(list_filter(action_types, lambda x: x = t.action_type))) AS BIGINT) AS entries
+FROM examples, (VALUES (1), (2), (3)) AS t(action_type) GROUP BY ALL""",
+)
+
+QUALITY_PROFILE_SQL = _over_backfill(
+    P.N,
+    f"""SELECT dt, count(*) AS rows, count(*) FILTER (WHERE is_order) AS orders,
+       count(*) FILTER (WHERE is_order IS NULL) AS null_labels,
+       CASE WHEN count(is_order) > 0 THEN (count(*) FILTER (WHERE is_order)) / count(is_order) END AS label_rate,
+       avg(CASE WHEN {_LENGTH} = 0 THEN 1.0 ELSE 0.0 END) AS cold_start_rate,
+       CAST(min({_LENGTH}) AS INTEGER) AS min_history, avg({_LENGTH}) AS mean_history,
+       CAST(max({_LENGTH}) AS INTEGER) AS max_history
+FROM examples GROUP BY dt""",
+)
+
+HISTORY_TRUNCATION_REPORT_SQL = f"""
+WITH {ACTIONS_CTE},
+per AS (SELECT customer_id, count(*) AS c FROM actions
+        WHERE customer_id IS NOT NULL AND day < DATE '{P.DAY}' GROUP BY customer_id)
+SELECT DATE '{P.DAY}' AS as_of, count(*) AS customers, count(*) FILTER (WHERE c > {P.N}) AS truncated,
+       max(c) AS max_actions
+FROM per
+"""
+
+
+def _per_source(template: str, tables=("item_clicks", "add_to_carts", "previous_orders", "impressions")) -> str:
+    return "\nUNION ALL\n".join(template.format(t=t) for t in tables)
+
+
+HOT_CUSTOMERS_SQL = _per_source(
+    f"""SELECT '{{t}}' AS source, customer_id, count(*) AS rows,
+       count(*) / (SELECT count(*) FROM {{t}}) AS share
+FROM {{t}} WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING count(*) >= {P.HOT_SHARE} * (SELECT count(*) FROM {{t}})"""
+)
+
+CONTRACT_VIOLATIONS_SQL = f"""
+SELECT 'item_clicks' AS table_name, 'dt' AS column_name, 'null' AS rule, count(*) FILTER (WHERE dt IS NULL) AS rows FROM item_clicks
+UNION ALL SELECT 'item_clicks', 'customer_id', 'null', count(*) FILTER (WHERE customer_id IS NULL) FROM item_clicks
+UNION ALL SELECT 'item_clicks', 'item_id', 'null', count(*) FILTER (WHERE item_id IS NULL) FROM item_clicks
+UNION ALL SELECT 'item_clicks', 'dt', 'bad_day', count(*) FILTER (WHERE dt IS NOT NULL AND {_day('dt')} IS NULL) FROM item_clicks
+UNION ALL SELECT 'add_to_carts', 'dt', 'null', count(*) FILTER (WHERE dt IS NULL) FROM add_to_carts
+UNION ALL SELECT 'add_to_carts', 'customer_id', 'null', count(*) FILTER (WHERE customer_id IS NULL) FROM add_to_carts
+UNION ALL SELECT 'add_to_carts', 'config_id', 'null', count(*) FILTER (WHERE config_id IS NULL) FROM add_to_carts
+UNION ALL SELECT 'add_to_carts', 'dt', 'bad_day', count(*) FILTER (WHERE dt IS NOT NULL AND {_day('dt')} IS NULL) FROM add_to_carts
+UNION ALL SELECT 'previous_orders', 'customer_id', 'null', count(*) FILTER (WHERE customer_id IS NULL) FROM previous_orders
+UNION ALL SELECT 'previous_orders', 'config_id', 'null', count(*) FILTER (WHERE config_id IS NULL) FROM previous_orders
+UNION ALL SELECT 'impressions', 'dt', 'null', count(*) FILTER (WHERE dt IS NULL) FROM impressions
+UNION ALL SELECT 'impressions', 'customer_id', 'null', count(*) FILTER (WHERE customer_id IS NULL) FROM impressions
+UNION ALL SELECT 'impressions', 'impressions.item_id', 'null',
+  CAST(coalesce(sum(len(list_filter(impressions, lambda e: e IS NULL OR e.item_id IS NULL))), 0) AS BIGINT) FROM impressions
+UNION ALL SELECT 'impressions', 'dt', 'bad_day', count(*) FILTER (WHERE dt IS NOT NULL AND {_day('dt')} IS NULL) FROM impressions
+"""
+
+_SOURCE_DAYS = f"""
+src AS (
+  SELECT 'item_clicks' AS source, {_day('dt')} AS day, click_time AS t FROM item_clicks
+  UNION ALL SELECT 'add_to_carts', {_day('dt')}, occurred_at FROM add_to_carts
+  UNION ALL SELECT 'previous_orders', order_date, NULL::TIMESTAMPTZ FROM previous_orders
+  UNION ALL SELECT 'impressions', {_day('dt')}, NULL::TIMESTAMPTZ FROM impressions
+)"""
+
+PARTITION_READINESS_SQL = f"""
+WITH {_SOURCE_DAYS},
+cal AS (
+  SELECT s.source, CAST(d.day AS DATE) AS day
+  FROM (VALUES ('item_clicks'), ('add_to_carts'), ('previous_orders'), ('impressions')) s(source),
+       range(DATE '{P.FIRST_DAY}', DATE '{P.LAST_DAY}' + INTERVAL 1 DAY, INTERVAL 1 DAY) d(day)
+),
+agg AS (SELECT source, day, count(*) AS rows, max(t) AS latest_event FROM src GROUP BY ALL)
+SELECT c.source, c.day, coalesce(a.rows, 0) AS rows, a.latest_event, coalesce(a.rows, 0) >= {P.MIN_ROWS} AS ready
+FROM cal c LEFT JOIN agg a USING (source, day)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {_SOURCE_DAYS}
+SELECT source, day, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(timezone('UTC', t) AS DATE) < day) AS late_rows,
+       count(*) FILTER (WHERE CAST(timezone('UTC', t) AS DATE) > day) AS early_rows,
+       count(*) FILTER (WHERE t IS NULL) AS null_time_rows
+FROM src WHERE source IN ('item_clicks', 'add_to_carts') AND day IS NOT NULL GROUP BY ALL
+"""
+
+QUARANTINE_INVALID_ROWS_SQL = f"""
+SELECT 'item_clicks' AS source,
+       count(*) FILTER (WHERE NOT bad) AS valid_rows, count(*) FILTER (WHERE bad) AS quarantined_rows
+FROM (SELECT customer_id IS NULL OR {_day('dt')} IS NULL OR item_id IS NULL AS bad FROM item_clicks)
+UNION ALL SELECT 'add_to_carts', count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad)
+FROM (SELECT customer_id IS NULL OR {_day('dt')} IS NULL OR config_id IS NULL AS bad FROM add_to_carts)
+UNION ALL SELECT 'previous_orders', count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad)
+FROM (SELECT customer_id IS NULL OR order_date IS NULL OR config_id IS NULL AS bad FROM previous_orders)
+UNION ALL SELECT 'impressions', count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad)
+FROM (SELECT customer_id IS NULL OR {_day('dt')} IS NULL AS bad FROM impressions)
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = _per_source(
+    """SELECT '{t}' AS source, (SELECT count(*) FROM {t}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"""
+)
+
+ERASURE_SCOPE_SQL = """
+SELECT r.request_id, r.customer_id,
+  (SELECT count(*) FROM item_clicks x WHERE x.customer_id = r.customer_id) AS click_rows,
+  (SELECT count(*) FROM add_to_carts x WHERE x.customer_id = r.customer_id) AS cart_rows,
+  (SELECT count(*) FROM previous_orders x WHERE x.customer_id = r.customer_id) AS order_rows,
+  (SELECT count(*) FROM impressions x WHERE x.customer_id = r.customer_id) AS impression_rows
+FROM erasure_requests r
+"""
+
+ERASE_CUSTOMERS_SQL = _backfill(
+    P.FIRST_DAY,
+    P.LAST_DAY,
+    P.SHORT_N,
+    body="""SELECT dt,
+       count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM erasure_requests)) AS removed,
+       count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM erasure_requests)) AS kept
+FROM examples GROUP BY dt
+HAVING count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM erasure_requests)) > 0""",
+)
+
+ERASE_CUSTOMERS_FROM_SOURCES_SQL = _per_source(
+    """SELECT '{t}' AS source,
+       count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM erasure_requests)) AS removed,
+       count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM erasure_requests)) AS kept
+FROM {t}"""
+)
+
+ERASURE_AUDIT_SQL = """
+SELECT request_id, customer_id, 0::BIGINT AS remaining_source_rows, 0::BIGINT AS remaining_output_rows
+FROM erasure_requests
+"""
+
+SCAN_TRAINING_DAYS_SQL = _backfill(
+    P.FIRST_DAY,
+    P.LAST_DAY,
+    P.N,
+    body="""SELECT customer_id, item_id, is_order, actions, action_types, dt FROM examples
+WHERE dt BETWEEN DATE '2025-08-20' AND DATE '2025-08-26'""",
+)
+
+OUTPUT_INVARIANT_CHECK_SQL = _backfill(
+    P.FIRST_DAY,
+    P.LAST_DAY,
+    P.SHORT_N,
+    body="""SELECT dt, count(*) AS rows, 0::BIGINT AS bad_length, 0::BIGINT AS bad_padding,
+       0::BIGINT AS bad_pairing, 0::BIGINT AS bad_type FROM examples GROUP BY dt""",
+)
+
+HISTORY_SNAPSHOT_SQL = f"""
+WITH {ACTIONS_CTE},
+days AS (SELECT CAST(d AS DATE) AS dt
+         FROM range(DATE '{P.FIRST_DAY}', DATE '{P.LAST_DAY}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+ranked AS (
+  SELECT d.dt, a.customer_id, a.item_id, a.action_type,
+         row_number() OVER (PARTITION BY a.customer_id, d.dt ORDER BY {_ORDER.replace('action_time', 'a.action_time').replace('item_id', 'a.item_id').replace('action_type', 'a.action_type')}) AS rank
+  FROM actions a JOIN days d ON a.day < d.dt
+  WHERE a.customer_id IS NOT NULL
+)
+SELECT customer_id,
+       list_resize(list(item_id ORDER BY rank), {P.N}, 0) AS actions,
+       list_resize(list(action_type ORDER BY rank), {P.N}, 0) AS action_types, dt
+FROM ranked WHERE rank <= {P.N} GROUP BY customer_id, dt
+"""
+
+STREAM_CUSTOMER_HISTORY_SQL = (
+    f"WITH {ACTIONS_CTE}, {_history_cte('2025-09-02', P.N)} SELECT * FROM history"
+)
+
+STREAM_TRAINING_EXAMPLES_SQL = _backfill("1900-01-01", "2999-12-31", P.N)
+
+STREAM_PARTITION_READINESS_SQL = f"""
+WITH {_SOURCE_DAYS}
+SELECT source, day, count(*) AS rows, max(t) AS latest_event FROM src WHERE day IS NOT NULL GROUP BY ALL
+"""
