@@ -49,8 +49,7 @@ def sequence_features(examples: DataFrame, n: int) -> DataFrame:
     recency = F.when((first_seen > 0) & (first_seen <= length), 1.0 - (first_seen - 1) / F.lit(float(n))).otherwise(
         0.0
     )
-    return examples.select(
-        "*",
+    features = [
         length.cast("double").alias("f_length"),
         *[
             F.size(F.filter("action_types", lambda t, c=c: t == c)).cast("double").alias(name)
@@ -62,7 +61,8 @@ def sequence_features(examples: DataFrame, n: int) -> DataFrame:
         recency.cast("double").alias("f_item_recency"),
         F.coalesce(F.col("since_click_us") / F.lit(86_400_000_000.0), F.lit(400.0)).alias("f_since_click_days"),
         F.col("order_count").cast("double").alias("f_order_count"),
-    )
+    ]
+    return examples.select("*", *[F.coalesce(f, F.lit(0.0)).alias(name) for f, name in zip(features, FEATURES)])
 
 
 def order_propensity(
