@@ -34,3 +34,8 @@ def history_length(types: Column | str) -> Column:
     """Number of real (non-padding) entries of an ``action_types`` array."""
     c = F.col(types) if isinstance(types, str) else types
     return F.size(F.filter(c, lambda t: t != PAD)).cast("int")
+
+
+def equals(value):
+    """A one-argument predicate ``x == value`` for array higher-order functions."""
+    return lambda x: x == value

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitseq.functions.days import as_day
-from pitseq.functions.sequences import history_length
+from pitseq.functions.sequences import equals, history_length
 from pitseq.plans.training import training_set_backfill_with_features
 from pitseq.sources.tables import Sources
 
@@ -52,7 +52,7 @@ def sequence_features(examples: DataFrame, n: int) -> DataFrame:
     features = [
         length.cast("double").alias("f_length"),
         *[
-            F.size(F.filter("action_types", lambda t, c=c: t == c)).cast("double").alias(name)
+            F.size(F.filter("action_types", equals(c))).cast("double").alias(name)
             for c, name in ((1, "f_clicks"), (2, "f_carts"), (3, "f_orders"))
         ],
         item_type(1).alias("f_item_clicked"),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pitseq import schemas
 from pitseq.functions.days import as_day, day_range, parse_day, positive, utc_date
-from pitseq.functions.sequences import history_length
+from pitseq.functions.sequences import equals, history_length
 from pitseq.operators.history import before_day
 from pitseq.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, restrict_to_keys
 
@@ -51,7 +51,7 @@ def history_length_distribution(examples: DataFrame) -> DataFrame:
 
 def history_type_mix(examples: DataFrame) -> DataFrame:
     """dt, action_type, entries: history entries of each type (1, 2, 3) per day, zeros included."""
-    counts = [F.sum(F.size(F.filter("action_types", lambda t, c=c: t == c))).alias(f"t{c}") for c in (1, 2, 3)]
+    counts = [F.sum(F.size(F.filter("action_types", equals(c)))).alias(f"t{c}") for c in (1, 2, 3)]
     per_day = examples.groupBy("dt").agg(*counts)
     return per_day.select(
         "dt",
