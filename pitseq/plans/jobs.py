@@ -110,7 +110,8 @@ def backfill_training_job(
     for i, chunk in enumerate(_chunks(todo, chunk_days)):
         if stop_after_chunks is not None and i >= stop_after_chunks:
             break
-        write_days(training_set_backfill(sources, chunk[0], chunk[-1], n), out_root, chunk)
+        shown = impressions_for_days(sources.impressions, chunk).select("dt").distinct().collect()
+        write_days(training_set_backfill(sources, chunk[0], chunk[-1], n), out_root, chunk, {r["dt"] for r in shown})
         record_days(spark, out_root, "training", params, chunk, run_id)
     return read_days(spark, out_root, days[0], days[-1])
 
@@ -120,8 +121,11 @@ def history_snapshot_job(
 ) -> DataFrame:
     """Write each day's customer histories under ``<out_root>/dt=D``; returns them read back."""
     days = day_range(first, last)
-    ranked = backfill_ranked(actions_from(sources), days[0], days[-1], n)
-    write_days(pack_sequences(ranked, ["customer_id", "dt"], n), out_root, days)
+    actions = actions_from(sources)
+    ranked = backfill_ranked(actions, days[0], days[-1], n)
+    first_day = actions.where(F.col("customer_id").isNotNull()).agg(F.min("day")).collect()[0][0]
+    present = {d for d in days if first_day is not None and first_day < d}
+    write_days(pack_sequences(ranked, ["customer_id", "dt"], n), out_root, days, present)
     return read_days(spark, out_root, days[0], days[-1])
 
 

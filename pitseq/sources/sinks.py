@@ -40,12 +40,21 @@ def write_day(df: DataFrame, root: str, day: str | _dt.date) -> None:
     df.write.mode("overwrite").parquet(day_path(root, day))
 
 
-def write_days(df: DataFrame, root: str, days: list[_dt.date], partition_by: tuple[str, ...] = ()) -> None:
+def write_days(
+    df: DataFrame,
+    root: str,
+    days: list[_dt.date],
+    present_days: set[_dt.date] | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> None:
     """Replace each day of ``days`` with its rows of ``df`` (which has a ``dt`` column).
 
     Days present in ``df`` are replaced together by one dynamic partition
-    overwrite; days of ``days`` with no rows are then emptied explicitly.
-    Other days under ``root`` are not touched.
+    overwrite; the other days of ``days`` are then emptied explicitly, so a
+    day that lost all its rows does not keep old ones. ``present_days``, the
+    days that have rows, should come from a cheap source (such as the day's
+    candidates); without it the plan is run once more to find them. Other
+    days under ``root`` are not touched.
     """
     spark = df.sparkSession
     data = df.where(F.col("dt").isin(days))
@@ -55,10 +64,11 @@ def write_days(df: DataFrame, root: str, days: list[_dt.date], partition_by: tup
         .partitionBy("dt", *partition_by)
         .parquet(root)
     )
-    present = {r["dt"] for r in spark.read.parquet(root).where(F.col("dt").isin(days)).select("dt").distinct().collect()}
+    if present_days is None:
+        present_days = {r["dt"] for r in data.select("dt").distinct().collect()}
     empty_schema = T.StructType([f for f in df.schema.fields if f.name not in ("dt", *partition_by)])
     for d in days:
-        if d not in present:
+        if d not in present_days:
             write_day(spark.createDataFrame([], empty_schema), root, d)
 
 
