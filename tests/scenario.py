@@ -59,9 +59,11 @@ def scenario_expected(n: int = 1000) -> list[tuple]:
             (2, 103, False, [103, 105, 104] + [0] * (n - 3), [1, 3, 2] + [0] * (n - 3)),
             (3, 104, False, zeros, zeros),
             (5, 106, False, zeros, zeros),
-        ]
+        ],
+        key=repr,
     )
 
 
 def rows(df) -> list[tuple]:
-    return sorted(tuple(r) for r in df.collect())
+    """All rows, in an order that tolerates nulls."""
+    return sorted((tuple(r) for r in df.collect()), key=repr)
