@@ -1,7 +1,7 @@
 """Column-level helpers: day parsing, UTC time arithmetic, sequence padding."""
 
 from pitseq.functions.days import (
-    DAY_PATTERN,
+    DAY_MASK,
     as_day,
     day_range,
     day_start_micros,
@@ -14,7 +14,7 @@ from pitseq.functions.days import (
 from pitseq.functions.sequences import history_length, newest_first, pad_to, zeros
 
 __all__ = [
-    "DAY_PATTERN",
+    "DAY_MASK",
     "as_day",
     "day_range",
     "day_start_micros",

@@ -14,9 +14,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One optional "dt=" prefix, then exactly a zero-padded ISO date, then the end
-# of the text (\z, so a trailing newline does not match).
-DAY_PATTERN = r"^(?:dt=)?([0-9]{4}-[0-9]{2}-[0-9]{2})\z"
+# Shape of a valid day once one leading "dt=" is removed: digits as '#'.
+DAY_MASK = "####-##-##"
+PREFIX = "dt="
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -24,9 +24,16 @@ _ISO_DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def parse_day(col: Column | str) -> Column:
-    """The DATE a ``dt`` text names, or null when it is not a valid day."""
+    """The DATE a ``dt`` text names, or null when it is not a valid day.
+
+    One leading ``dt=`` is removed; the rest must have exactly the shape
+    ``YYYY-MM-DD`` in ASCII digits (checked by mapping digits to '#', which
+    is much cheaper per row than a regular expression) and be a real
+    calendar date (``try_cast`` gives null for 2025-02-30).
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(F.regexp_extract(c, DAY_PATTERN, 1), "yyyy-MM-dd")
+    rest = F.when(c.startswith(PREFIX), c.substr(len(PREFIX) + 1, 1 << 30)).otherwise(c)
+    return F.when(F.translate(rest, "0123456789", "##########") == F.lit(DAY_MASK), rest.try_cast("date"))
 
 
 def day_texts(day: _dt.date) -> list[str]:
