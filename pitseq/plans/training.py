@@ -60,6 +60,7 @@ def training_set_backfill(
     lookback_days: int | None = None,
     keyed: bool = False,
     salt_buckets: int | None = None,
+    strategy: str = "default",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """The union over days D in [first, last] of ``training_set`` for D, with ``dt`` = D."""
@@ -77,7 +78,7 @@ def training_set_backfill(
         salt_buckets=salt_buckets,
         max_broadcast_rows=max_broadcast_rows,
     )
-    out = attach_history(candidates, history, n, keys=["customer_id", "dt"])
+    out = attach_history(candidates, history, n, keys=["customer_id", "dt"], strategy=strategy)
     extra = ["ranking_id", "position"] if keyed else []
     return out.select("customer_id", "item_id", "is_order", "actions", "action_types", *extra, "dt")
 
