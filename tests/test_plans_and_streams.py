@@ -3,6 +3,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -50,7 +51,7 @@ def test_arrival_day_folders_are_pruned(spark, small, scratch):
         small.by_name()[name].write.parquet(f"{scratch}/{name}")
     foldered = read_sources(spark, scratch)
     history = customer_history(actions_from(foldered), "2025-08-20", 20)
-    assert "item_clicks], PartitionFilters: [(gettimestamp(regexp_extract(dt" in _plan(history)
+    assert re.search(r"item_clicks\], PartitionFilters: \[[^\]]*\bdt#", _plan(history))
     flat = small.replace(item_clicks=clicks)
     assert rows(history) == rows(customer_history(actions_from(flat), "2025-08-20", 20))
 
