@@ -109,3 +109,20 @@ def test_shuffle_batches_is_repeatable_and_seeded(spark):
 def test_history_length_counts_non_padding(spark):
     df = spark.createDataFrame([([1, 3, 0, 0],), ([0, 0, 0, 0],), ([2, 2, 2, 1],)], "t array<int>")
     assert [r[0] for r in df.select(history_length("t")).collect()] == [2, 0, 4]
+
+
+@pytest.mark.parametrize("buckets", [2, 7])
+def test_salting_over_many_map_tasks_changes_nothing(spark, odd, buckets):
+    from pitseq.operators.actions import actions_from
+    from pitseq.operators.history import customer_history
+    from pitseq.plans.training import training_set_backfill
+
+    spread = odd.replace(item_clicks=odd.item_clicks.repartition(16), add_to_carts=odd.add_to_carts.repartition(5))
+    plain = customer_history(actions_from(odd), "2025-08-25", 50)
+    salted = customer_history(actions_from(spread), "2025-08-25", 50, salt_buckets=buckets)
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
+    hot = salted.where(F.col("customer_id") == 10000000007).collect()
+    assert len(hot) == 1 and 0 not in hot[0]["action_types"]
+    back_plain = training_set_backfill(odd, "2025-08-20", "2025-08-23", 30)
+    back_salted = training_set_backfill(spread, "2025-08-20", "2025-08-23", 30, salt_buckets=buckets)
+    assert sorted(map(repr, back_plain.collect())) == sorted(map(repr, back_salted.collect()))
