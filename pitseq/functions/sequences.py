@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 PAD = 0
 
 
-def newest_first(time: str = "action_time", item: str = "item_id", kind: str = "action_type") -> list[Column]:
-    """The one total order of a history: time, item, type, all descending, nulls last."""
-    return [F.col(time).desc_nulls_last(), F.col(item).desc_nulls_last(), F.col(kind).desc_nulls_last()]
+def newest_first(
+    time: str = "action_time", item: str = "item_id", kind: str = "action_type", day: str = "day"
+) -> list[Column]:
+    """The one total order of a history: time, item, type, all descending, nulls last.
+
+    The filing day breaks the last ties (an action filed twice on different
+    days), so even the long form with its day is the same on every run.
+    """
+    return [
+        F.col(time).desc_nulls_last(),
+        F.col(item).desc_nulls_last(),
+        F.col(kind).desc_nulls_last(),
+        F.col(day).desc_nulls_last(),
+    ]
 
 
 def zeros(n: int, dtype: str) -> Column:

@@ -1,8 +1,9 @@
 """Point-in-time customer histories: each customer's latest N actions before a day.
 
 The order of a history is total: time descending (null times last), then
-item descending (nulls last), then type descending. Fully identical actions
-are interchangeable, so ties never make a result depend on the run.
+item descending (nulls last), then type descending, then filing day
+descending. Fully identical actions are interchangeable, so ties never make
+a result depend on the run.
 
 Plan shape. ``row_number() <= N`` over a window partitioned by customer is
 planned by Spark with a partial ``WindowGroupLimit`` on the map side, so each
@@ -41,8 +42,13 @@ def before_day(actions: DataFrame, day: str | _dt.date, lookback_days: int | Non
 
 
 def top_n(actions: DataFrame, keys: list[str], n: int, rank: str = "rank") -> DataFrame:
-    """Keep the newest ``n`` actions per ``keys`` group, numbered from 1 newest first."""
-    w = Window.partitionBy(*keys).orderBy(*newest_first())
+    """Keep the newest ``n`` actions per ``keys`` group, numbered from 1 newest first.
+
+    Rows without a ``day`` column (history states) are ordered by time, item
+    and type only; their remaining ties are identical actions.
+    """
+    order = newest_first() if "day" in actions.columns else newest_first()[:3]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return actions.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(n))
 
 

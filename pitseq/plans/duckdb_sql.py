@@ -40,7 +40,7 @@ candidates AS (
   FROM shown
 )"""
 
-_ORDER = "action_time DESC NULLS LAST, item_id DESC NULLS LAST, action_type DESC"
+_ORDER = "action_time DESC NULLS LAST, item_id DESC NULLS LAST, action_type DESC, day DESC NULLS LAST"
 
 
 def _history_cte(day: str, n: int, lookback: int | None = None) -> str:
@@ -391,3 +391,25 @@ STREAM_PARTITION_READINESS_SQL = f"""
 WITH {_SOURCE_DAYS}
 SELECT source, day, count(*) AS rows, max(t) AS latest_event FROM src WHERE day IS NOT NULL GROUP BY ALL
 """
+
+
+SCAN_PREVIOUS_ORDERS_SQL = "SELECT order_date, customer_id, config_id FROM previous_orders"
+
+NORMALIZE_CLICKS_SQL = f"WITH {ACTIONS_CTE} SELECT * FROM actions WHERE action_type = 1"
+
+NORMALIZE_ADD_TO_CARTS_SQL = f"WITH {ACTIONS_CTE} SELECT * FROM actions WHERE action_type = 2"
+
+NORMALIZE_ORDERS_SQL = f"WITH {ACTIONS_CTE} SELECT * FROM actions WHERE action_type = 3"
+
+POINT_IN_TIME_FILTER_SQL = f"""
+WITH {ACTIONS_CTE}
+SELECT * FROM actions WHERE customer_id IS NOT NULL AND day < DATE '{P.DAY}'
+"""
+
+LOOKBACK_FILTER_SQL = f"""
+WITH {ACTIONS_CTE}
+SELECT * FROM actions WHERE customer_id IS NOT NULL AND day < DATE '{P.DAY}'
+  AND day >= DATE '{P.DAY}' - INTERVAL {P.LOOKBACK_DAYS} DAY
+"""
+
+FILTER_IMPRESSION_DAY_SQL = f"SELECT * FROM impressions WHERE {_day('dt')} = DATE '{P.DAY}'"

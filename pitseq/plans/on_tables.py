@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 
 from pitseq.operators import batching, erasure, model, quality, sketches
 from pitseq.operators import features as feats
+from pitseq.functions.days import as_day
 from pitseq.operators.actions import actions_from
+from pitseq.operators.actions import normalize_add_to_carts as normalize_add_to_carts_op
+from pitseq.operators.actions import normalize_clicks as normalize_clicks_op
+from pitseq.operators.actions import normalize_orders as normalize_orders_op
 from pitseq.operators.history import customer_history as _customer_history
-from pitseq.operators.history import rank_recent_actions
+from pitseq.operators.history import before_day, rank_recent_actions
 from pitseq.operators.impressions import explode_impressions as _explode
+from pitseq.operators.impressions import filter_impression_days
 from pitseq.operators.impressions import impressions_for_date as _for_date
 from pitseq.plans import defaults as P
 from pitseq.plans import jobs
@@ -354,3 +359,47 @@ def erasure_audit(spark: SparkSession, root: str) -> DataFrame:
 def order_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Train on the first ten training days, score the last four; metrics per held-out day."""
     return model.order_propensity(_src(spark, root), P.FIRST_DAY, "2025-08-27", "2025-08-31", P.N)
+
+
+# --- Single operators over the tables --------------------------------------------------
+
+
+def scan_previous_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The orders table read with its declared schema (three columns)."""
+    return _src(spark, root).previous_orders
+
+
+def normalize_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks as typed actions (type 1)."""
+    return normalize_clicks_op(_src(spark, root).item_clicks)
+
+
+def normalize_add_to_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Add-to-carts as typed actions (type 2); the size variant is dropped."""
+    return normalize_add_to_carts_op(_src(spark, root).add_to_carts)
+
+
+def normalize_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders as typed actions (type 3) at midnight UTC of their date."""
+    return normalize_orders_op(_src(spark, root).previous_orders)
+
+
+def point_in_time_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Actions of known customers whose day is before the process day."""
+    return before_day(actions_from(_src(spark, root)), P.DAY)
+
+
+def lookback_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Actions of known customers whose day lies in [D - L, D)."""
+    return before_day(actions_from(_src(spark, root)), P.DAY, P.LOOKBACK_DAYS)
+
+
+def filter_impression_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rankings filed under the process day (prefixed or bare dt), unexploded."""
+    return filter_impression_days(_src(spark, root).impressions, [as_day(P.DAY)])
+
+
+def salted_top_n(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form histories through S salt buckets; equal to the unsalted ranking."""
+    ranked = rank_recent_actions(actions_from(_src(spark, root)), P.DAY, P.N, salt_buckets=P.SALT_BUCKETS)
+    return ranked.select("customer_id", "item_id", "action_type", "action_time", "day", F.col("rank").cast("int"))
