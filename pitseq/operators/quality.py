@@ -320,3 +320,27 @@ def erasure_scope(
     return out.select(
         "request_id", "customer_id", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in names.values()]
     )
+
+
+def impressions_profile(impressions: DataFrame) -> DataFrame:
+    """Per impression day: rankings, null and empty lists, shown items, faulty elements, labels, customers."""
+    lists = F.col("impressions")
+
+    def total(col: Column) -> Column:
+        return F.coalesce(F.sum(col), F.lit(0)).cast("long")
+
+    return (
+        impressions.select(parse_day("dt").alias("day"), "customer_id", "impressions")
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("rankings"),
+            F.count_if(lists.isNull()).alias("null_lists"),
+            F.count_if(F.size(lists) == 0).alias("empty_lists"),
+            total(F.size(lists)).alias("shown_items"),
+            total(F.size(F.filter(lists, lambda e: e.isNull() | e["item_id"].isNull()))).alias("null_elements"),
+            total(F.size(F.filter(lists, lambda e: F.coalesce(e["is_order"], F.lit(False))))).alias("ordered_items"),
+            F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
+            F.countDistinct("customer_id").alias("customers"),
+        )
+    )

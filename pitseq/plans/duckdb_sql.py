@@ -413,3 +413,18 @@ SELECT * FROM actions WHERE customer_id IS NOT NULL AND day < DATE '{P.DAY}'
 """
 
 FILTER_IMPRESSION_DAY_SQL = f"SELECT * FROM impressions WHERE {_day('dt')} = DATE '{P.DAY}'"
+
+IMPRESSIONS_PROFILE_SQL = f"""
+SELECT day, count(*) AS rankings,
+       count(*) FILTER (WHERE impressions IS NULL) AS null_lists,
+       count(*) FILTER (WHERE len(impressions) = 0) AS empty_lists,
+       CAST(coalesce(sum(len(impressions)), 0) AS BIGINT) AS shown_items,
+       CAST(coalesce(sum(len(list_filter(impressions, lambda e: e IS NULL OR e.item_id IS NULL))), 0) AS BIGINT)
+         AS null_elements,
+       CAST(coalesce(sum(len(list_filter(impressions, lambda e: coalesce(e.is_order, false)))), 0) AS BIGINT)
+         AS ordered_items,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customers,
+       count(DISTINCT customer_id) AS customers
+FROM (SELECT {_day('dt')} AS day, customer_id, impressions FROM impressions)
+WHERE day IS NOT NULL GROUP BY day
+"""

@@ -403,3 +403,8 @@ def salted_top_n(spark: SparkSession, root: str) -> DataFrame:
     """Long-form histories through S salt buckets; equal to the unsalted ranking."""
     ranked = rank_recent_actions(actions_from(_src(spark, root)), P.DAY, P.N, salt_buckets=P.SALT_BUCKETS)
     return ranked.select("customer_id", "item_id", "action_type", "action_time", "day", F.col("rank").cast("int"))
+
+
+def impressions_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per impression day: ranking and item volumes, list faults and label counts."""
+    return quality.impressions_profile(_src(spark, root).impressions)
