@@ -66,7 +66,8 @@ def backfill_ranked(
     positive(n, "n")
     days = day_range(first, last)
     f, l = days[0], days[-1]
-    seg = segment_days(actions, f, l, lookback_days)
+    # The filing day only decides the segment; it is not shuffled further.
+    seg = segment_days(actions, f, l, lookback_days).drop("day")
     keys = ["customer_id", "_seg"]
     per_segment = salted_top_n(seg, keys, n, salt_buckets) if salt_buckets else top_n(seg, keys, n)
     fanned = fan_out(per_segment.drop("rank"))

@@ -74,10 +74,18 @@ def rank_recent_actions(
     n: int = 1000,
     lookback_days: int | None = None,
     salt_buckets: int | None = None,
+    keep_day: bool = True,
 ) -> DataFrame:
-    """Long form of histories: the action columns plus ``rank`` (1 = newest), rank <= n."""
+    """Long form of histories: the action columns plus ``rank`` (1 = newest), rank <= n.
+
+    Without ``keep_day`` the filing day is dropped after the cutoff, so it is
+    neither shuffled nor used to break ties (which only matters when the day
+    is part of the output).
+    """
     positive(n, "n")
     eligible = before_day(actions, day, lookback_days)
+    if not keep_day:
+        eligible = eligible.drop("day")
     if salt_buckets is not None:
         return salted_top_n(eligible, ["customer_id"], n, salt_buckets)
     return top_n(eligible, ["customer_id"], n)
@@ -103,7 +111,7 @@ def customer_history(
     salt_buckets: int | None = None,
 ) -> DataFrame:
     """One row per customer with an action before ``day``: customer_id, actions, action_types."""
-    ranked = rank_recent_actions(actions, day, n, lookback_days, salt_buckets)
+    ranked = rank_recent_actions(actions, day, n, lookback_days, salt_buckets, keep_day=False)
     return pack_sequences(ranked, ["customer_id"], n)
 
 
