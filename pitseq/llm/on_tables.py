@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitseq.llm import decontaminate, html_text, licences, line_dedup, packing, quality, simhash, toxicity, urls
+from pitseq.llm import decontaminate, html_text, licences, line_dedup, packing, quality, simhash, substrings, toxicity, urls
 from pitseq.llm.storage import read
 
 SHINGLE_WORDS, FINGERPRINT_BITS = 3, 2
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 1024
+REPEAT_BYTES = 400
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
 
 
@@ -29,12 +30,20 @@ def url_filter(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge_urls(read(spark, root, "pages"), URL_RULES)
 
 
+def held_out() -> Column:
+    """The quarter of documents whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    return read(spark, root, "labels").where(~held_out())
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of all documents, learned without the quarter of ids that is held out."""
     docs = read(spark, root, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    grammar = toxicity.fit(docs, read(spark, root, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(grammar, F.col("text")).alias("score"))
+    grammar = toxicity.fit(docs, training_labels(spark, root))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(grammar, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
@@ -46,8 +55,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.benchmark_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
 
 
+def vocabulary() -> str:
+    """Path of the byte-pair rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    return packing.pack_documents(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
+    return packing.pack_documents(read(spark, root, "documents"), vocabulary(), SEQUENCE_TOKENS)
 
 
 def licence_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +75,9 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     joined = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")).join(found, F.col("doc_id") == F.col("_doc"), "left")
     none = F.array().cast("array<bigint>")
     return joined.select("doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"), F.coalesce("repeats", none).alias("repeats"), F.coalesce("links", F.lit(0)).alias("n_links"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much of it is long repeats, and a digest of the rest."""
+    cut = substrings.remove_repeats(read(spark, root, "documents"), REPEAT_BYTES)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
