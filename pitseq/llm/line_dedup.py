@@ -226,7 +226,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
 def without_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; every document stays, if need be with an empty text."""
-    found = repeated_lines(docs, edits).where(F.size("repeats") > 0).select(F.col("doc_id").alias("_doc"), "repeats")
-    rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("repeats", at.cast("bigint")))
-    text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn("text", text).select(*docs.columns)
+    found = repeated_lines(docs, edits).where(F.size("repeats") > 0)
+    gone = found["repeats"]  # by table, as ``docs`` may have columns of any name
+    rest = F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains(gone, at.cast("bigint")))
+    text = F.when(gone.isNull(), docs["text"]).otherwise(F.array_join(rest, "\n")).alias("text")
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left")
+    return joined.select(*(text if c == "text" else docs[f"`{c}`"] for c in docs.columns))

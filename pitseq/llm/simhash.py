@@ -59,12 +59,17 @@ def fingerprints(text: Column, size: int) -> Column:
     return of_batch.asNondeterministic()(text.cast("binary"))
 
 
+def distance(a: int, b: int) -> int:
+    """Differing bits of two signed 64-bit integers."""
+    return ((a ^ b) & (1 << 64) - 1).bit_count()
+
+
 def search(tree: list, value: int, radius: int) -> list[int]:
     """Values in a BK-tree within ``radius`` bits of ``value``. A node is ``[value, {distance: child}]``."""
     found, open_nodes = [], [tree]
     while open_nodes:
         node, children = open_nodes.pop()
-        d = (node ^ value).bit_count()
+        d = distance(node, value)
         if d <= radius:
             found.append(node)
         open_nodes += [child for e, child in children.items() if d - radius <= e <= d + radius]
@@ -72,7 +77,7 @@ def search(tree: list, value: int, radius: int) -> list[int]:
 
 
 def insert(tree: list, value: int) -> None:
-    while d := (tree[0] ^ value).bit_count():
+    while d := distance(tree[0], value):
         if d not in tree[1]:
             tree[1][d] = [value, {}]
             return

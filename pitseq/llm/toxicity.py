@@ -39,6 +39,7 @@ CLAUSE_END = re.compile(r"[.!?;:\n]+")
 OPENING = str.maketrans(dict.fromkeys("\"'“”„«»()[]{}*_>\t\r\n-–—,.!?;:¡¿", " "))
 PREFIXES = (4, 5, 6, 8)
 NEGATED_WORDS = 3
+SURPRISE = 16.0
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, terms: int = 5
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
     chosen = known.where("toxic = 1").orderBy("h").limit(sample).unionByName(known.where("toxic = 0").orderBy("h").limit(sample))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "h").persist()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).select("text", "toxic", "h").persist()
     try:
         sizes = dict(texts.groupBy("toxic").count().collect())
         if len(sizes) < 2 or min(sizes.values()) < 8:
@@ -137,9 +138,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, terms: int = 5
         share = F.pmod("h", F.lit(4))
         counts = texts.where(share > 0).select("text", "toxic").mapInArrow(_count, "term string, toxic bigint, clean bigint")
         counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        ratio = (F.col("toxic") + 0.25) / (F.col("clean") + 0.25) * (sizes[0] / sizes[1])
-        found = counts.where((F.col("toxic") >= 3) & (ratio > 12)).select("term", F.log(ratio).alias("w"), "toxic")
-        insults = {r.term: min(r.w, 4.0) / 2 for r in found.orderBy(F.desc(F.col("w") * F.log1p("toxic")), "term").limit(terms).collect()}
+        t, c, base = F.col("toxic"), F.col("clean"), sizes[1] / (sizes[0] + sizes[1])
+        # Log-likelihood gain over the share of toxic texts: chance alone reaches SURPRISE in none of millions of terms.
+        gain = t * F.log(t / (t + c) / base) + F.when(c > 0, c * F.log(c / (t + c) / (1 - base))).otherwise(0.0)
+        found = counts.where((t > 0) & (t / (t + c) > 3 * base / (1 + 2 * base))).withColumn("gain", gain).where(F.col("gain") > SURPRISE)
+        weight = F.least(F.log((t + 0.5) / (c + 0.5) * (1 - base) / base), F.lit(4.0)) / 2
+        best = {r.term: r for r in found.select("term", "toxic", weight.alias("weight")).orderBy(F.desc("gain"), "term").limit(terms).collect()}
+        # A beginning that nearly always goes on the same way says less than the longer one.
+        longer = {term[:n] for term, r in best.items() for n in PREFIXES if n < len(term) and term[:n] in best and r.toxic > 0.9 * best[term[:n]].toxic}
+        insults = {term: r.weight for term, r in best.items() if term not in longer}
         if not insults:
             return Grammar(SEED_INSULTS)
         grammar = Grammar(insults)
