@@ -159,7 +159,7 @@ def contract_violations(frames: dict[str, DataFrame]) -> DataFrame:
             (c, "null", F.count_if(F.col(c).isNull())) for c in schemas.DECLARED_NOT_NULL[table]
         ]
         if table == "impressions":
-            bad_elements = F.size(F.filter("impressions", lambda e: e.isNull() | e["item_id"].isNull()))
+            bad_elements = F.array_size(F.filter("impressions", lambda e: e.isNull() | e["item_id"].isNull()))
             checks.append(("impressions.item_id", "null", F.coalesce(F.sum(bad_elements), F.lit(0))))
         if "dt" in df.columns:
             checks.append(("dt", "bad_day", F.count_if(F.col("dt").isNotNull() & parse_day("dt").isNull())))
@@ -336,10 +336,10 @@ def impressions_profile(impressions: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rankings"),
             F.count_if(lists.isNull()).alias("null_lists"),
-            F.count_if(F.size(lists) == 0).alias("empty_lists"),
-            total(F.size(lists)).alias("shown_items"),
-            total(F.size(F.filter(lists, lambda e: e.isNull() | e["item_id"].isNull()))).alias("null_elements"),
-            total(F.size(F.filter(lists, lambda e: F.coalesce(e["is_order"], F.lit(False))))).alias("ordered_items"),
+            F.count_if(F.array_size(lists) == 0).alias("empty_lists"),
+            total(F.array_size(lists)).alias("shown_items"),
+            total(F.array_size(F.filter(lists, lambda e: e.isNull() | e["item_id"].isNull()))).alias("null_elements"),
+            total(F.array_size(F.filter(lists, lambda e: F.coalesce(e["is_order"], F.lit(False))))).alias("ordered_items"),
             F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
             F.countDistinct("customer_id").alias("customers"),
         )

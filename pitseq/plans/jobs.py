@@ -36,11 +36,12 @@ from pitseq.operators.history import (
     top_n,
 )
 from pitseq.operators.impressions import impressions_for_date, impressions_for_days
-from pitseq.operators.joins import attach_history, restrict_to_keys
+from pitseq.operators.joins import attach_history
 from pitseq.operators.quality import quarantine_reason, source_day, union_all
 from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.sinks import (
     day_path,
+    finish_run,
     finished_days,
     new_run_id,
     read_days,
@@ -98,21 +99,23 @@ def backfill_training_job(
 
     Days are built in chunks of consecutive unfinished days; each chunk is
     one backfill plan and one write, then recorded in the manifest. A stop
-    between chunks loses nothing and a restart continues with the rest.
+    between chunks loses nothing: the same call continues with the rest. After
+    a finished run, a new call builds all days anew.
     ``stop_after_chunks`` ends the run early (to exercise a restart).
     """
     days = day_range(first, last)
     positive(n, "n")
-    params = f"n={n}"
+    params = f"n={n} {days[0]}..{days[-1]}"
     done = finished_days(spark, out_root, "training", params)
     todo = [d for d in days if d not in done]
     run_id = new_run_id()
     for i, chunk in enumerate(_chunks(todo, chunk_days)):
         if stop_after_chunks is not None and i >= stop_after_chunks:
-            break
+            return read_days(spark, out_root, days[0], days[-1])
         shown = impressions_for_days(sources.impressions, chunk).select("dt").distinct().collect()
         write_days(training_set_backfill(sources, chunk[0], chunk[-1], n), out_root, chunk, {r["dt"] for r in shown})
         record_days(spark, out_root, "training", params, chunk, run_id)
+    finish_run(spark, out_root, "training", params, run_id)
     return read_days(spark, out_root, days[0], days[-1])
 
 
@@ -154,7 +157,7 @@ def _rolling_states(
     is written (which cuts the lineage) before it is used for the next day;
     a restart continues after the last day recorded as finished.
     """
-    params = f"n={n}"
+    params = f"n={n} {days[0]}..{days[-1]}"
     done = finished_days(spark, root, job, params)
     run_id = new_run_id()
     state: DataFrame | None = None
@@ -180,6 +183,7 @@ def _rolling_states(
         record_days(spark, root, job, params, [d], run_id)
         done = done | {d}
         steps += 1
+    finish_run(spark, root, job, params, run_id)
 
 
 def incremental_history_job(
@@ -212,8 +216,8 @@ def incremental_training_job(
     """Training days built from rolling history states; each day replaces ``<out_root>/dt=D``."""
     days = day_range(first, last)
     positive(n, "n")
-    customers = impressions_for_days(sources.impressions, days).select("customer_id")
-    actions = restrict_to_keys(actions_from(sources).where(F.col("day") < F.lit(days[-1])), customers)
+    # State is kept for every customer: a later range may show ones that this range does not.
+    actions = actions_from(sources).where(F.col("day") < F.lit(days[-1]))
 
     def write_examples(d: _dt.date, state: DataFrame) -> None:
         candidates = impressions_for_date(sources.impressions, d)
@@ -270,23 +274,14 @@ def loader_shards_job(
     shards: int,
     batch_size: int,
 ) -> DataFrame:
-    """Write ``<out_root>/dt=D/shard=K/`` folders, each one file in batch order; returns them read back."""
+    """Write ``<out_root>/dt=D/shard=K/`` folders, whose files in name order hold the batches in order; returns them read back."""
     days = day_range(first, last)
-    examples = training_set_backfill(sources, days[0], days[-1], n, keyed=True)
-    assigned = shuffle_batches(examples, seed, shards, batch_size).checkpoint(eager=True)
-    present = {r["dt"] for r in assigned.select("dt").distinct().collect()}
-    for d in days:
-        rows = assigned.where(F.col("dt") == F.lit(d))
-        if d not in present:
-            rows = rows.limit(0)
-        (
-            rows.repartition(shards, "shard")
-            .sortWithinPartitions("shard", "batch", "order_in_day")
-            .drop("dt", "order_in_day")
-            .write.mode("overwrite")
-            .partitionBy("shard")
-            .parquet(day_path(out_root, d))
-        )
+    arrange = lambda candidates: shuffle_batches(candidates, seed, shards, batch_size)
+    assigned = training_set_backfill(sources, days[0], days[-1], n, keyed=True, arrange=arrange)
+    order = ["dt", "shard", "order_in_day"]
+    ordered = assigned.repartitionByRange(*order).sortWithinPartitions(*order).drop("order_in_day")
+    shown = impressions_for_days(sources.impressions, days).select("dt").distinct().collect()
+    write_days(ordered, out_root, days, {r["dt"] for r in shown}, partition_by=("shard",))
     return read_days(spark, out_root, days[0], days[-1])
 
 

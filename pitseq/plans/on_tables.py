@@ -308,8 +308,8 @@ def incremental_training_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def shuffle_batches(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable shuffle of each training day into shards and batches."""
-    examples = tr.training_set_backfill(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N, keyed=True)
-    return batching.shuffle_batches(examples, P.SEED, P.SHARDS, P.BATCH_SIZE).drop("order_in_day")
+    arrange = lambda candidates: batching.shuffle_batches(candidates, P.SEED, P.SHARDS, P.BATCH_SIZE).drop("order_in_day")
+    return tr.training_set_backfill(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N, keyed=True, arrange=arrange)
 
 
 def loader_shards_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ is small), so a day's training set does not rank every customer's history.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,13 @@ def training_set_backfill(
     salt_buckets: int | None = None,
     strategy: str = "default",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The union over days D in [first, last] of ``training_set`` for D, with ``dt`` = D."""
+    """The union over days D in [first, last] of ``training_set`` for D, with ``dt`` = D.
+
+    ``arrange`` may add columns to the candidates, one row per row, before the
+    wide histories are attached.
+    """
     days = day_range(first, last)
     positive(n, "n")
     candidates = impressions_for_days(sources.impressions, days, keyed=keyed)
@@ -78,9 +84,11 @@ def training_set_backfill(
         salt_buckets=salt_buckets,
         max_broadcast_rows=max_broadcast_rows,
     )
-    out = attach_history(candidates, history, n, keys=["customer_id", "dt"], strategy=strategy)
+    arranged = candidates if arrange is None else arrange(candidates)
+    added = [c for c in arranged.columns if c not in candidates.columns]
+    out = attach_history(arranged, history, n, keys=["customer_id", "dt"], strategy=strategy)
     extra = ["ranking_id", "position"] if keyed else []
-    return out.select("customer_id", "item_id", "is_order", "actions", "action_types", *extra, "dt")
+    return out.select("customer_id", "item_id", "is_order", "actions", "action_types", *extra, "dt", *added)
 
 
 def with_features(

@@ -22,7 +22,7 @@ from pitseq.functions.days import as_day
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType(
     [
-        T.StructField("dt", T.DateType(), False),
+        T.StructField("dt", T.DateType(), True),
         T.StructField("job", T.StringType(), False),
         T.StructField("params", T.StringType(), False),
         T.StructField("run_id", T.StringType(), False),
@@ -58,6 +58,13 @@ def write_days(
     """
     spark = df.sparkSession
     data = df.where(F.col("dt").isin(days))
+    empty = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != "dt"]))
+
+    def clear(day: _dt.date) -> None:
+        empty.write.mode("overwrite").partitionBy(*partition_by).parquet(day_path(root, day))
+
+    for d in days if partition_by else ():  # else folders below a day that now gets fewer would keep old rows
+        clear(d)
     (
         data.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -66,10 +73,9 @@ def write_days(
     )
     if present_days is None:
         present_days = {r["dt"] for r in data.select("dt").distinct().collect()}
-    empty_schema = T.StructType([f for f in df.schema.fields if f.name not in ("dt", *partition_by)])
     for d in days:
-        if d not in present_days:
-            write_day(spark.createDataFrame([], empty_schema), root, d)
+        if d not in present_days and not partition_by:
+            clear(d)
 
 
 def read_days(
@@ -85,16 +91,29 @@ def read_days(
 
 
 def finished_days(spark: SparkSession, root: str, job: str, params: str) -> set[_dt.date]:
-    """Days recorded as finished by ``job`` with the same ``params``."""
+    """Days that an unfinished run of ``job`` with the same ``params`` has written.
+
+    Only the job's latest records count: a finished run, or one with other
+    parameters, has replaced what was written before it.
+    """
     try:
         done = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/{MANIFEST}")
     except AnalysisException:
         return set()
-    rows = done.where((F.col("job") == job) & (F.col("params") == params)).select("dt").distinct().collect()
-    return {r["dt"] for r in rows}
+    days: set[_dt.date] = set()
+    for r in done.where(F.col("job") == job).orderBy(F.desc(MANIFEST_SCHEMA.names[4])).collect():
+        if r["params"] != params or r["dt"] is None:
+            break
+        days.add(r["dt"])
+    return days
+
+
+def finish_run(spark: SparkSession, root: str, job: str, params: str, run_id: str) -> None:
+    """Record, without a day, that a run is complete, so that the next one starts over."""
+    record_days(spark, root, job, params, [None], run_id)
 
 
-def record_days(spark: SparkSession, root: str, job: str, params: str, days: list[_dt.date], run_id: str) -> None:
+def record_days(spark: SparkSession, root: str, job: str, params: str, days: list[_dt.date | None], run_id: str) -> None:
     """Append finished days to the manifest."""
     now = _dt.datetime.now(_dt.timezone.utc)
     rows = [(d, job, params, run_id, now) for d in days]

@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
+def read_as_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One source table with the columns and types that its files have, for comparison with the declared schema."""
+    return spark.read.parquet(table_path(spark, root, name))
+
+
 @dataclass(frozen=True)
 class Sources:
     """The four inputs of the daily job, as DataFrames with declared schemas."""

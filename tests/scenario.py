@@ -8,7 +8,7 @@ from pitseq import schemas
 from pitseq.sources.tables import Sources
 
 UTC = dt.timezone.utc
-D = "2025-08-16"
+D = "2025-06-24"
 
 
 def ts(day: str, hh: int, mm: int = 0) -> dt.datetime:
@@ -25,41 +25,38 @@ def make_sources(spark, clicks=(), carts=(), orders=(), impressions=()) -> Sourc
     )
 
 
+N = 40
+
+
 def scenario_sources(spark) -> Sources:
-    """Five customers on D = 2025-08-16 with N = 1000.
+    """Five customers on day D, histories of N = 40.
 
-    1: more than N actions with a tie across rank N; 2: short mixed history;
-    3: no actions; 4: shown on another day; 5: only a same-day action.
+    71: 45 clicks of one minute, of which rank N keeps only some, and three newer carts;
+    72: one action of each type, the click later on the order's day; 73: no actions;
+    74: an action on D only; 75: shown on the day before D only.
     """
-    clicks = [("dt=2025-08-15", 1, 101, ts("2025-08-15", 12))]
-    clicks += [("dt=2025-08-15", 1, item, ts("2025-08-15", 14)) for item in range(200, 1400)]
-    clicks += [("dt=2025-08-14", 2, 103, ts("2025-08-14", 10)), ("dt=2025-08-16", 5, 501, ts("2025-08-16", 11))]
-    carts = [
-        ("dt=2025-08-15", 1, 102, None, ts("2025-08-15", 13)),
-        ("dt=2025-08-13", 2, 104, None, ts("2025-08-13", 11)),
-    ]
-    orders = [(dt.date(2025, 8, 14), 2, 105)]
+    clicks = [("dt=2025-06-22", 71, item, ts("2025-06-22", 18, 30)) for item in range(9001, 9046)]
+    clicks += [("2025-06-21", 72, 610, ts("2025-06-21", 10)), ("dt=2025-06-24", 74, 640, ts("2025-06-24", 6)), ("dt=2025-06-23", 75, 605, ts("2025-06-23", 9))]
+    carts = [("dt=2025-06-23", 71, 8000 + i, 5, ts("2025-06-23", 7, 5 * i)) for i in (1, 2, 3)]
+    carts += [("dt=2025-06-20", 72, 605, None, ts("2025-06-20", 23, 59))]
+    orders = [(dt.date(2025, 6, 21), 72, 620)]
     impressions = [
-        ("dt=2025-08-16", "r1", 1, [(101, False), (102, True)]),
-        ("dt=2025-08-16", "r2", 2, [(103, False)]),
-        ("dt=2025-08-16", "r3", 3, [(104, False)]),
-        ("dt=2025-08-15", "r4", 4, [(105, False)]),
-        ("dt=2025-08-16", "r5", 5, [(106, False)]),
+        ("dt=2025-06-24", "morning", 71, [(8002, True), (9999, False)]),
+        ("2025-06-24", None, 72, [(610, False)]),
+        ("dt=2025-06-24", "noon", 73, [(1, True), (605, False)]),
+        ("dt=2025-06-24", "night", 74, [(640, False)]),
+        ("dt=2025-06-23", "night", 75, [(605, False)]),
     ]
     return make_sources(spark, clicks, carts, orders, impressions)
 
 
-def scenario_expected(n: int = 1000) -> list[tuple]:
-    top = list(range(1399, 399, -1))
-    zeros = [0] * n
+def scenario_expected() -> list[tuple]:
+    """Carts newest first, then the tied clicks by falling item id until N; an order counts from midnight."""
+    busy = ([8003, 8002, 8001, *range(9045, 9008, -1)], [2] * 3 + [1] * 37)
+    mixed = ([610, 620, 605] + [0] * 37, [1, 3, 2] + [0] * 37)
+    none = ([0] * N, [0] * N)
     return sorted(
-        [
-            (1, 101, False, top, [1] * n),
-            (1, 102, True, top, [1] * n),
-            (2, 103, False, [103, 105, 104] + [0] * (n - 3), [1, 3, 2] + [0] * (n - 3)),
-            (3, 104, False, zeros, zeros),
-            (5, 106, False, zeros, zeros),
-        ],
+        [(71, 8002, True, *busy), (71, 9999, False, *busy), (72, 610, False, *mixed), (73, 1, True, *none), (73, 605, False, *none), (74, 640, False, *none)],
         key=repr,
     )
 

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitseq.operators.actions import actions_from
+from pitseq.operators.batching import shuffle_batches
 from pitseq.operators.erasure import erase_from_partitioned
 from pitseq.operators.history import customer_history
 from pitseq.plans import jobs
@@ -14,7 +16,7 @@ from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.sinks import read_days
 from scenario import D, make_sources, rows, scenario_sources, ts
 
-FIRST, LAST = "2025-08-14", "2025-08-16"
+FIRST, LAST = "2025-06-22", "2025-06-24"
 
 
 def _files(folder: str) -> dict[str, float]:
@@ -51,18 +53,18 @@ def test_daily_job_rejects_bad_parameters_before_reading(spark, scratch, bad):
 def test_backfill_job_resumes_after_stop(spark, scratch):
     src = scenario_sources(spark)
     jobs.backfill_training_job(spark, src, scratch, FIRST, LAST, 20, chunk_days=1, stop_after_chunks=1)
-    assert os.path.isdir(os.path.join(scratch, "dt=2025-08-14"))
-    assert not os.path.exists(os.path.join(scratch, "dt=2025-08-15"))
+    assert os.path.isdir(os.path.join(scratch, "dt=2025-06-22"))
+    assert not os.path.exists(os.path.join(scratch, "dt=2025-06-23"))
     done = jobs.backfill_training_job(spark, src, scratch, FIRST, LAST, 20, chunk_days=1)
     assert rows(done) == rows(training_set_backfill(src, FIRST, LAST, 20))
 
 
 def test_backfill_job_leaves_other_days_alone(spark, scratch):
     src = scenario_sources(spark)
-    jobs.backfill_training_job(spark, src, scratch, "2025-08-15", "2025-08-15", 5)
-    before = _files(os.path.join(scratch, "dt=2025-08-15"))
-    jobs.backfill_training_job(spark, src, scratch, "2025-08-16", "2025-08-16", 5)
-    assert _files(os.path.join(scratch, "dt=2025-08-15")) == before
+    jobs.backfill_training_job(spark, src, scratch, "2025-06-23", "2025-06-23", 5)
+    before = _files(os.path.join(scratch, "dt=2025-06-23"))
+    jobs.backfill_training_job(spark, src, scratch, "2025-06-24", "2025-06-24", 5)
+    assert _files(os.path.join(scratch, "dt=2025-06-23")) == before
 
 
 def test_incremental_history_equals_direct_histories(spark, scratch):
@@ -70,7 +72,7 @@ def test_incremental_history_equals_direct_histories(spark, scratch):
     jobs.incremental_history_job(spark, src, scratch, FIRST, LAST, 5, stop_after_days=1)
     rolled = jobs.incremental_history_job(spark, src, scratch, FIRST, LAST, 5)
     direct = None
-    for day in ["2025-08-14", "2025-08-15", "2025-08-16"]:
+    for day in ["2025-06-22", "2025-06-23", "2025-06-24"]:
         part = _with_dt(customer_history(actions_from(src), day, 5), day)
         direct = part if direct is None else direct.unionByName(part)
     assert rows(rolled) == rows(direct)
@@ -78,13 +80,13 @@ def test_incremental_history_equals_direct_histories(spark, scratch):
 
 def test_late_row_lands_at_its_time_in_rolling_state(spark, scratch):
     clicks = [
-        ("dt=2025-08-14", 1, 10, ts("2025-08-14", 12)),
-        ("dt=2025-08-15", 1, 11, ts("2025-08-13", 8)),  # filed late, older than the first click
+        ("dt=2025-06-22", 1, 10, ts("2025-06-22", 12)),
+        ("dt=2025-06-23", 1, 11, ts("2025-06-21", 8)),  # filed late, older than the first click
     ]
     src = make_sources(spark, clicks=clicks)
-    rolled = jobs.incremental_history_job(spark, src, scratch, "2025-08-15", "2025-08-16", 3)
+    rolled = jobs.incremental_history_job(spark, src, scratch, "2025-06-23", "2025-06-24", 3)
     got = {r["dt"]: r["actions"] for r in rolled.collect()}
-    assert got == {dt.date(2025, 8, 15): [10, 0, 0], dt.date(2025, 8, 16): [10, 11, 0]}
+    assert got == {dt.date(2025, 6, 23): [10, 0, 0], dt.date(2025, 6, 24): [10, 11, 0]}
 
 
 def test_incremental_training_equals_backfill(spark, scratch):
@@ -98,7 +100,7 @@ def test_history_snapshots_equal_direct_histories(spark, scratch):
     src = scenario_sources(spark)
     snap = jobs.history_snapshot_job(spark, src, scratch, FIRST, LAST, 4)
     direct = None
-    for day in ["2025-08-14", "2025-08-15", "2025-08-16"]:
+    for day in ["2025-06-22", "2025-06-23", "2025-06-24"]:
         part = _with_dt(customer_history(actions_from(src), day, 4), day)
         direct = part if direct is None else direct.unionByName(part)
     assert rows(snap) == rows(direct)
@@ -106,21 +108,21 @@ def test_history_snapshots_equal_direct_histories(spark, scratch):
 
 def test_erasure_rewrites_only_affected_partitions(spark, scratch):
     imps = [
-        ("dt=2025-08-15", "a", 1, [(5, False), (6, True)]),
-        ("dt=2025-08-16", "b", 2, [(7, False)]),  # customer 2 is alone on this day
-        ("dt=2025-08-16", "c", 2, [(8, False)]),
-        ("dt=2025-08-14", "d", 3, [(9, False)]),
+        ("dt=2025-06-23", "a", 1, [(5, False), (6, True)]),
+        ("dt=2025-06-24", "b", 2, [(7, False)]),  # customer 2 is alone on this day
+        ("dt=2025-06-24", "c", 2, [(8, False)]),
+        ("dt=2025-06-22", "d", 3, [(9, False)]),
     ]
     src = make_sources(spark, impressions=imps)
     jobs.backfill_training_job(spark, src, scratch, FIRST, LAST, 3)
-    untouched = _files(os.path.join(scratch, "dt=2025-08-14"))
+    untouched = _files(os.path.join(scratch, "dt=2025-06-22"))
     ids = spark.createDataFrame([(2,), (4,)], "customer_id bigint")
     report = {r["dt"]: (r["removed"], r["kept"]) for r in erase_from_partitioned(spark, scratch, ids).collect()}
-    assert report == {dt.date(2025, 8, 16): (2, 0)}
+    assert report == {dt.date(2025, 6, 24): (2, 0)}
     left = read_days(spark, scratch)
     assert left.where(F.col("customer_id") == 2).count() == 0
     assert left.count() == 3
-    assert _files(os.path.join(scratch, "dt=2025-08-14")) == untouched
+    assert _files(os.path.join(scratch, "dt=2025-06-22")) == untouched
     assert erase_from_partitioned(spark, scratch, ids).count() == 0
 
 
@@ -136,8 +138,35 @@ def test_gated_job_holds_when_inputs_are_short(spark, scratch):
 def test_backfill_job_empties_a_day_that_lost_its_rows(spark, scratch):
     src = scenario_sources(spark)
     jobs.daily_training_job(spark, src, scratch, D, 10, salt_buckets=1)
-    assert read_days(spark, scratch).count() == 5
-    no_rankings = src.replace(impressions=src.impressions.where(F.col("dt") != f"dt={D}"))
+    assert read_days(spark, scratch).count() == 6
+    no_rankings = src.replace(impressions=src.impressions.where(~F.col("dt").endswith(D)))
     jobs.backfill_training_job(spark, no_rankings, scratch, FIRST, LAST, 10)
     assert read_days(spark, scratch, D, D).count() == 0
     assert read_days(spark, scratch).count() == 1
+
+
+def test_rebuilding_a_range_follows_its_parameters_and_inputs(spark, scratch):
+    src = scenario_sources(spark)
+    for n in (4, 6, 4):
+        out = jobs.backfill_training_job(spark, src, scratch, FIRST, LAST, n)
+        assert {len(r.actions) for r in out.collect()} == {n}
+    shown_nothing = src.replace(impressions=src.impressions.where("false"))
+    assert jobs.backfill_training_job(spark, shown_nothing, scratch, FIRST, LAST, 4).count() == 0
+
+
+def test_an_extended_range_keeps_the_histories_of_newly_shown_customers(spark, scratch):
+    src = scenario_sources(spark)
+    jobs.incremental_training_job(spark, src, scratch, FIRST, "2025-06-23", 5)
+    longer = jobs.incremental_training_job(spark, src, scratch, FIRST, LAST, 5)
+    assert rows(longer) == rows(training_set_backfill(src, FIRST, LAST, 5))
+
+
+def test_loader_shards_hold_the_shuffled_rows_in_batch_order(spark, scratch):
+    src = scenario_sources(spark)
+    arrange = lambda c: shuffle_batches(c, 3, 2, 2).drop("order_in_day")
+    want = training_set_backfill(src, FIRST, LAST, 5, keyed=True, arrange=arrange)
+    got = jobs.loader_shards_job(spark, src, scratch, FIRST, LAST, 5, seed=3, shards=2, batch_size=2)
+    assert rows(got.select(*want.columns)) == rows(want)
+    for folder in glob.glob(f"{scratch}/dt=*/shard=*"):
+        batches = [r.batch for f in sorted(glob.glob(f"{folder}/*.parquet")) for r in spark.read.parquet(f).collect()]
+        assert batches == sorted(batches)

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
 
 import pytest
 
+from pitseq.functions.days import day_range
 from pitseq.operators.actions import actions_from
+from pitseq.operators.batching import shuffle_batches
 from pitseq.operators.history import customer_history
+from pitseq.operators.impressions import impressions_for_days
 from pitseq.plans import on_tables
 from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.tables import read_sources
@@ -92,3 +96,27 @@ def test_streamed_history_merges_batches_in_any_order(spark, scratch):
     got = streams.read_history_state(spark, f"{scratch}/state", 7)
     assert len(os.listdir(f"{scratch}/state")) >= 2
     assert rows(got) == rows(customer_history(actions_from(src), "2025-09-02", 7))
+
+
+def test_held_rankings_are_released_once_their_day_is_complete(spark, scratch):
+    from scenario import D, scenario_sources
+
+    src = scenario_sources(spark)
+    src.impressions.write.parquet(f"{scratch}/in/impressions.parquet")
+    run = lambda actions, day: streams.training_examples_stream(
+        spark, streams.read_stream(spark, f"{scratch}/in", "impressions"), actions, f"{scratch}/out", f"{scratch}/checkpoint", 5, day)
+    late = src.replace(add_to_carts=src.add_to_carts.where("false"))  # the carts have yet to arrive
+    run(late, dt.date(2025, 6, 21))
+    assert streams.read_training_examples(spark, f"{scratch}/out").count() == 0
+    for _ in range(2):
+        run(src, dt.date(2025, 6, 23))
+        assert rows(streams.read_training_examples(spark, f"{scratch}/out")) == rows(training_set_backfill(src, "2025-06-23", D, 5))
+
+
+def test_every_shuffled_row_has_one_rank(spark):
+    src = read_sources(spark, data_dir("sf0.01"))
+    candidates = impressions_for_days(src.impressions, day_range("2025-08-18", "2025-08-31"), keyed=True)
+    ranked = shuffle_batches(candidates, 11, 4, 32).select("dt", "order_in_day", "customer_id", "item_id", "position").toPandas()
+    assert len(ranked) == candidates.count()
+    for _, day in ranked.groupby("dt"):
+        assert sorted(day.order_in_day) == list(range(len(day)))
