@@ -42,6 +42,20 @@ def day_texts(day: _dt.date) -> list[str]:
     return [f"dt={iso}", iso]
 
 
+def day_text_between(col: Column | str, since: _dt.date | None, before: _dt.date | None) -> Column:
+    """True for every text of a day with since <= day < before, and for some texts of no day.
+
+    Plain comparisons, so that file scans can skip by them; ``parse_day``
+    has to decide afterwards.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    forms = []
+    for prefix in (PREFIX, ""):
+        form = c >= F.lit(prefix + (since.isoformat() if since else "0"))
+        forms.append(form & (c < F.lit(prefix + before.isoformat())) if before else form)
+    return forms[0] | forms[1]
+
+
 def utc_midnight(date_col: Column | str) -> Column:
     """Midnight UTC at the start of a DATE, as a TIMESTAMP instant."""
     c = F.col(date_col) if isinstance(date_col, str) else date_col

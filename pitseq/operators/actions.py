@@ -8,13 +8,14 @@ input row, repeats and nulls included.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitseq.functions.days import parse_day, utc_midnight
+from pitseq.functions.days import day_text_between, parse_day, utc_midnight
 
 CLICK, CART, ORDER = 1, 2, 3
 
@@ -69,6 +70,15 @@ def unify_actions(clicks: DataFrame, add_to_carts: DataFrame, previous_orders: D
     return reduce(DataFrame.unionByName, parts)
 
 
-def actions_from(sources) -> DataFrame:
-    """The unified action log of a ``Sources`` bundle."""
-    return unify_actions(sources.item_clicks, sources.add_to_carts, sources.previous_orders)
+def actions_from(sources, since: _dt.date | None = None, before: _dt.date | None = None) -> DataFrame:
+    """The unified action log of a ``Sources`` bundle; with bounds, only days in [since, before).
+
+    The bounds reach the scans, so files and row groups of other days are skipped.
+    """
+    if since is None and before is None:
+        return unify_actions(sources.item_clicks, sources.add_to_carts, sources.previous_orders)
+    filed = day_text_between("dt", since, before)
+    actions = unify_actions(sources.item_clicks.where(filed), sources.add_to_carts.where(filed), sources.previous_orders)
+    if since is not None:
+        actions = actions.where(F.col("day") >= F.lit(since))
+    return actions if before is None else actions.where(F.col("day") < F.lit(before))

@@ -11,7 +11,7 @@ the actions are cut into *segments* whose set of target days is known:
 
 Each segment is reduced to its newest N actions per customer first (a
 window with a map-side partial limit), so at most N rows per customer and
-segment are fanned out, to at most the number of days in the range. A final
+segment are fanned out, and only to days on which the customer was shown something. A final
 top-N per (customer, day) over that bounded input gives exactly the history
 of each day. Nothing is joined to all history and no per-day loop is needed.
 """
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from pitseq.functions.days import day_range, positive
 from pitseq.operators.history import pack_sequences, salted_top_n, top_n
-from pitseq.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, restrict_to_keys
+from pitseq.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from pitseq.operators.shown import Shown, shown_customers
 
 
 def segment_days(
@@ -58,21 +59,26 @@ def backfill_ranked(
     last: str | _dt.date,
     n: int = 1000,
     lookback_days: int | None = None,
-    pairs: DataFrame | None = None,
+    shown: Shown | None = None,
     salt_buckets: int | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    keep_day: bool = False,
 ) -> DataFrame:
-    """Long form: the newest n actions per (customer_id, dt) for every dt in the range, with rank."""
+    """Long form: the newest n actions per (customer_id, dt) for every dt in the range, with rank.
+
+    ``shown`` limits the output to its customers and days. The filing day of
+    the actions is only kept, and then breaks the last ties, with ``keep_day``.
+    """
     positive(n, "n")
     days = day_range(first, last)
     f, l = days[0], days[-1]
-    # The filing day only decides the segment; it is not shuffled further.
-    seg = segment_days(actions, f, l, lookback_days).drop("day")
+    seg = segment_days(actions, f, l, lookback_days)
+    if not keep_day:
+        seg = seg.drop("day")
+    if shown is not None:
+        seg = shown.before_limit(seg)
     keys = ["customer_id", "_seg"]
     per_segment = salted_top_n(seg, keys, n, salt_buckets) if salt_buckets else top_n(seg, keys, n)
-    fanned = fan_out(per_segment.drop("rank"))
-    if pairs is not None:
-        fanned = restrict_to_keys(fanned, pairs, ["customer_id", "dt"], max_broadcast_rows)
+    fanned = (fan_out if shown is None else shown.fan_out)(per_segment.drop("rank"))
     return top_n(fanned, ["customer_id", "dt"], n)
 
 
@@ -90,5 +96,6 @@ def backfill_histories(
 
     ``pairs`` (customer_id, dt), when given, limits the output to those pairs.
     """
-    ranked = backfill_ranked(actions, first, last, n, lookback_days, pairs, salt_buckets, max_broadcast_rows)
+    shown = None if pairs is None else shown_customers(pairs, max_broadcast_rows)
+    ranked = backfill_ranked(actions, first, last, n, lookback_days, shown, salt_buckets)
     return pack_sequences(ranked, ["customer_id", "dt"], n)

@@ -18,12 +18,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitseq.functions.days import as_day, positive
 from pitseq.functions.sequences import newest_first, pad_to
 
+# Spark limits each group before the shuffle only up to this rank.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 HISTORY_COLUMNS = ["customer_id", "actions", "action_types"]
 
 
@@ -45,8 +48,13 @@ def top_n(actions: DataFrame, keys: list[str], n: int, rank: str = "rank") -> Da
     """Keep the newest ``n`` actions per ``keys`` group, numbered from 1 newest first.
 
     Rows without a ``day`` column (history states) are ordered by time, item
-    and type only; their remaining ties are identical actions.
+    and type only; their remaining ties are identical actions. For an ``n``
+    above the session's threshold of the map-side limit the threshold is
+    raised, since without that limit a hot key would be shuffled whole.
     """
+    conf = actions.sparkSession.conf
+    if n > int(conf.get(GROUP_LIMIT_SETTING)):
+        conf.set(GROUP_LIMIT_SETTING, n)
     order = newest_first() if "day" in actions.columns else newest_first()[:3]
     w = Window.partitionBy(*keys).orderBy(*order)
     return actions.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(n))
@@ -91,15 +99,17 @@ def rank_recent_actions(
     return top_n(eligible, ["customer_id"], n)
 
 
-def pack_sequences(ranked: DataFrame, keys: list[str], n: int, rank: str = "rank") -> DataFrame:
-    """Collect ranked rows (at most n per group) into two aligned, zero-padded arrays."""
+def pack_sequences(ranked: DataFrame, keys: list[str], n: int, rank: str = "rank", also: tuple[Column, ...] = ()) -> DataFrame:
+    """Collect ranked rows (at most n per group) into two aligned, zero-padded arrays, with the aggregates ``also``."""
     packed = ranked.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(rank), F.col("item_id"), F.col("action_type")))).alias("_h")
+        F.sort_array(F.collect_list(F.struct(F.col(rank), F.col("item_id"), F.col("action_type")))).alias("_h"),
+        *also,
     )
     return packed.select(
         *keys,
         pad_to(F.col("_h.item_id"), n, "long").alias("actions"),
         pad_to(F.col("_h.action_type"), n, "int").alias("action_types"),
+        *packed.columns[len(keys) + 1 :],
     )
 
 
@@ -115,6 +125,25 @@ def customer_history(
     return pack_sequences(ranked, ["customer_id"], n)
 
 
+def history_without_repeats(actions: DataFrame, day: str | _dt.date, n: int = 1000) -> DataFrame:
+    """Histories in which actions equal in item, type and time count once, next to what the repeats take up.
+
+    Columns: customer_id, actions, action_types, history_length (entries of
+    the plain history) and repeated_actions (those of them that repeat another).
+    """
+    positive(n, "n")
+    action = ["customer_id", "item_id", "action_type", "action_time"]
+    distinct = before_day(actions, day).groupBy(*action).agg(F.count(F.lit(1)).alias("copies"))
+    ranked = top_n(distinct, ["customer_id"], n)
+    newer = Window.partitionBy("customer_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranked.withColumn("_newer", F.coalesce(F.sum("copies").over(newer), F.lit(0)))
+    length = F.least(F.sum("copies"), F.lit(n)).cast("int")
+    different = F.count_if(F.col("_newer") < n).cast("int")
+    return pack_sequences(
+        placed, ["customer_id"], n, also=(length.alias("history_length"), (length - different).alias("repeated_actions"))
+    )
+
+
 def history_state(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Keep ranked rows with their times, as one sorted struct array per group.
 

@@ -8,6 +8,7 @@ piling up in the one reducer that hashes null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pitseq.functions.sequences import zeros
 
 # Largest key set (rows) that may be broadcast to filter a big side.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 # Largest history side (estimated bytes) that the broadcast strategy may ship.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -57,6 +58,7 @@ def attach_history(
     strategy: str = "default",
     partitions: int | None = None,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    hot_customers: Sequence[int] = (),
 ) -> DataFrame:
     """Left-join histories onto candidates; unmatched candidates get n zeros.
 
@@ -66,6 +68,11 @@ def attach_history(
     number of partitions; ``broadcast`` ships the history side if its
     estimated size fits ``max_broadcast_bytes`` and otherwise falls back to
     co-partitioning. Every strategy returns the same rows, one per candidate.
+
+    The candidates of ``hot_customers`` (a short list) stay where they are and
+    get their histories by broadcast, so that no task has to write out all of
+    one customer's wide rows. Further columns of ``history`` are attached too,
+    null where there is no history.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, got {strategy!r}")
@@ -73,7 +80,14 @@ def attach_history(
     cand_cols = candidates.columns
     known = candidates.where(F.col("customer_id").isNotNull())
     unknown = candidates.where(F.col("customer_id").isNull())
-    hist = history.select(*keys, "actions", "action_types")
+    sequences = ["actions", "action_types"]
+    attached = sequences + [c for c in history.columns if c not in keys + sequences]
+    hist = history.select(*keys, *attached)
+    parts = []
+    if hot_customers:
+        is_hot = F.col("customer_id").isin(list(hot_customers))
+        parts = [known.where(is_hot).join(F.broadcast(hist.where(is_hot)), keys, "left")]
+        known, hist = known.where(~is_hot), hist.where(~is_hot)
 
     if strategy == "broadcast":
         # Two arrays of n entries: 8 + 4 bytes per position plus the keys.
@@ -87,18 +101,27 @@ def attach_history(
         known = known.repartition(p, *keys)
         hist = hist.repartition(p, *keys)
 
-    joined = known.join(hist, keys, "left")
-    no_history = unknown.select(
-        *cand_cols,
-        F.lit(None).cast("array<bigint>").alias("actions"),
-        F.lit(None).cast("array<int>").alias("action_types"),
-    )
-    both = joined.select(*cand_cols, "actions", "action_types").unionByName(no_history)
+    parts += [
+        known.join(hist, keys, "left"),
+        unknown.select(*cand_cols, *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in attached]),
+    ]
+    joined = reduce(DataFrame.unionByName, [p.select(*cand_cols, *attached) for p in parts])
     base = ["customer_id", "item_id", "is_order"]
-    extra = [c for c in cand_cols if c not in base]
-    return both.select(
+    extra = [c for c in cand_cols if c not in base] + attached[2:]
+    return joined.select(
         *base,
         F.coalesce(F.col("actions"), zeros(n, "bigint")).alias("actions"),
         F.coalesce(F.col("action_types"), zeros(n, "int")).alias("action_types"),
         *extra,
     )
+
+
+def join_spread(df: DataFrame, table: DataFrame, keys: list[str], copies: int = 16) -> DataFrame:
+    """Left-join a narrow ``table`` (one row per key) to rows of which very many may share a key.
+
+    Each row of the table is copied, and the rows of one key are spread over
+    the copies by their other values.
+    """
+    copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    spread = df.withColumn("_copy", F.pmod(F.xxhash64(*df.columns), F.lit(copies).cast("long")))
+    return spread.join(copied, [*keys, "_copy"], "left").drop("_copy")

@@ -10,6 +10,9 @@ N = 1000
 SALT_BUCKETS = 10
 LOOKBACK_DAYS = 365
 ORDER_WINDOW_DAYS = 30
+# Windows (days) of the multi-window counts; day of the history view without repeats.
+COUNT_WINDOWS = (7, 30, 90)
+DEDUP_DAY = "2025-08-16"
 # History length of the written runs used for erasure, comparison and checks.
 SHORT_N = 20
 # Customers holding at least this share of a source's rows are "hot".

@@ -428,3 +428,91 @@ SELECT day, count(*) AS rankings,
 FROM (SELECT {_day('dt')} AS day, customer_id, impressions FROM impressions)
 WHERE day IS NOT NULL GROUP BY day
 """
+
+
+def _window_count(code: int, days: int, same: str) -> str:
+    """Actions of one type in the days before an example's dt that share its customer or item."""
+    return (
+        f"coalesce((SELECT count(*) FROM actions a WHERE {same} AND a.action_type = {code} "
+        f"AND a.day < e.dt AND a.day >= e.dt - INTERVAL {days} DAY), 0)"
+    )
+
+
+_COUNTED = {"clicks": 1, "carts": 2, "orders": 3}
+_OWN, _ITEM = "a.customer_id = e.customer_id", "a.item_id = e.item_id"
+_EXAMPLE = "e.customer_id, e.item_id, e.is_order, e.actions, e.action_types"
+
+TRAINING_SET_MULTI_WINDOW_FEATURES_SQL = _over_backfill(
+    P.N,
+    f"SELECT {_EXAMPLE}, "
+    + ", ".join(f"{_window_count(c, w, _OWN)} AS {name}_{w}" for w in P.COUNT_WINDOWS for name, c in _COUNTED.items())
+    + ", e.dt FROM examples e",
+)
+
+TRAINING_SET_ITEM_FEATURES_SQL = _over_backfill(
+    P.N,
+    f"SELECT {_EXAMPLE}, "
+    + ", ".join(
+        f"{_window_count(c, P.ORDER_WINDOW_DAYS, same)} AS {who}_{name}"
+        for who, same in (("own", f"{_OWN} AND {_ITEM}"), ("all", _ITEM))
+        for name, c in _COUNTED.items()
+    )
+    + ", e.dt FROM examples e",
+)
+
+TRAINING_DAY_LINEAGE_SQL = f"""
+WITH {ACTIONS_CTE}, {CANDIDATES_CTE},
+pairs AS (
+  SELECT DISTINCT customer_id, day AS dt FROM candidates
+  WHERE day BETWEEN DATE '{P.FIRST_DAY}' AND DATE '{P.LAST_DAY}' AND customer_id IS NOT NULL
+),
+ranked AS (
+  SELECT p.dt, a.*, row_number() OVER (PARTITION BY p.customer_id, p.dt ORDER BY {_ORDER}) AS rank
+  FROM pairs p JOIN actions a ON a.customer_id = p.customer_id AND a.day < p.dt
+)
+SELECT dt, ['item_clicks', 'add_to_carts', 'previous_orders'][action_type] AS source, day AS source_day,
+       count(DISTINCT customer_id) AS customers, count(*) AS actions
+FROM ranked WHERE rank <= {P.N} GROUP BY ALL
+"""
+
+HISTORY_DEDUP_VIEW_SQL = f"""
+WITH {ACTIONS_CTE},
+earlier AS (SELECT * FROM actions WHERE customer_id IS NOT NULL AND day < DATE '{P.DEDUP_DAY}'),
+plain AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_ORDER}) AS rank FROM earlier),
+repeats AS (
+  SELECT customer_id, count(*) AS kept, count(DISTINCT (item_id, action_type, action_time)) AS different
+  FROM plain WHERE rank <= {P.N} GROUP BY customer_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_ORDER.rsplit(',', 1)[0]}) AS rank
+  FROM (SELECT DISTINCT customer_id, item_id, action_type, action_time FROM earlier)
+)
+SELECT customer_id,
+       list_resize(list(item_id ORDER BY rank), {P.N}, 0) AS actions,
+       list_resize(list(action_type ORDER BY rank), {P.N}, 0) AS action_types,
+       CAST(any_value(kept) AS INTEGER) AS history_length, CAST(any_value(kept - different) AS INTEGER) AS repeated_actions
+FROM ranked JOIN repeats USING (customer_id) WHERE rank <= {P.N} GROUP BY customer_id
+"""
+
+TRAINING_SET_AT_SHOWN_TIME_SQL = f"""
+WITH {ACTIONS_CTE},
+rankings AS (
+  SELECT row_number() OVER () AS id, *, CAST(timezone('UTC', shown_at) AS DATE) AS dt FROM timed_impressions
+  WHERE CAST(timezone('UTC', shown_at) AS DATE) BETWEEN DATE '{P.FIRST_DAY}' AND DATE '{P.LAST_DAY}'
+),
+ranked AS (
+  SELECT r.id, a.item_id, a.action_type,
+         row_number() OVER (PARTITION BY r.id ORDER BY a.action_time DESC, a.item_id DESC NULLS LAST, a.action_type DESC) AS rank
+  FROM rankings r JOIN actions a ON a.customer_id = r.customer_id
+   AND CASE WHEN a.action_type = 3 THEN a.day < r.dt ELSE a.action_time < r.shown_at END
+),
+history AS (
+  SELECT id, list_resize(list(item_id ORDER BY rank), {P.N}, 0) AS actions,
+         list_resize(list(action_type ORDER BY rank), {P.N}, 0) AS action_types
+  FROM ranked WHERE rank <= {P.N} GROUP BY id
+)
+SELECT shown_at, customer_id, e.item_id, e.is_order,
+       coalesce(actions, list_resize([]::BIGINT[], {P.N}, 0)) AS actions,
+       coalesce(action_types, list_resize([]::INTEGER[], {P.N}, 0)) AS action_types
+FROM (SELECT id, shown_at, customer_id, unnest(impressions) AS e FROM rankings) LEFT JOIN history USING (id)
+"""

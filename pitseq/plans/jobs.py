@@ -124,7 +124,7 @@ def history_snapshot_job(
 ) -> DataFrame:
     """Write each day's customer histories under ``<out_root>/dt=D``; returns them read back."""
     days = day_range(first, last)
-    actions = actions_from(sources)
+    actions = actions_from(sources, before=days[-1])
     ranked = backfill_ranked(actions, days[0], days[-1], n)
     first_day = actions.where(F.col("customer_id").isNotNull()).agg(F.min("day")).collect()[0][0]
     present = {d for d in days if first_day is not None and first_day < d}
@@ -132,18 +132,19 @@ def history_snapshot_job(
     return read_days(spark, out_root, days[0], days[-1])
 
 
-def _roll_state(state: DataFrame | None, day_actions: DataFrame, n: int) -> DataFrame:
+def roll_state(state: DataFrame | None, day_actions: DataFrame, n: int) -> DataFrame:
+    """The history state after a day: the state before it merged with that day's actions."""
     merged = day_actions if state is None else explode_state(state, ["customer_id"]).unionByName(day_actions)
     return history_state(top_n(merged, ["customer_id"], n), ["customer_id"])
 
 
-def _state_path(root: str, d: _dt.date) -> str:
+def state_path(root: str, d: _dt.date) -> str:
     return f"{root.rstrip('/')}/_state/dt={d.isoformat()}"
 
 
 def _rolling_states(
     spark: SparkSession,
-    actions: DataFrame,
+    sources: Sources,
     root: str,
     days: list[_dt.date],
     n: int,
@@ -154,7 +155,7 @@ def _rolling_states(
     """Store the history state of each day, from the previous day's state plus that day's actions.
 
     The state of the first day is built from all earlier actions. Each state
-    is written (which cuts the lineage) before it is used for the next day;
+    holds every customer, since a later range may show others, and is written (which cuts the lineage) before it is used for the next day;
     a restart continues after the last day recorded as finished.
     """
     params = f"n={n} {days[0]}..{days[-1]}"
@@ -169,17 +170,15 @@ def _rolling_states(
             return
         prev = days[i - 1] if i > 0 else None
         if prev is not None and prev in done:
-            state = spark.read.parquet(_state_path(root, prev))
-            day_actions = actions.where(
-                F.col("customer_id").isNotNull() & (F.col("day") == F.lit(prev))
-            ).select("customer_id", "action_time", "item_id", "action_type")
-            new_state = _roll_state(state, day_actions, n)
+            state = spark.read.parquet(state_path(root, prev))
+            day_actions = actions_from(sources, since=prev, before=d).where(F.col("customer_id").isNotNull()).drop("day")
+            new_state = roll_state(state, day_actions, n)
         else:
-            ranked = rank_recent_actions(actions, d, n)
+            ranked = rank_recent_actions(actions_from(sources, before=d), d, n)
             new_state = history_state(ranked, ["customer_id"])
-        new_state.write.mode("overwrite").parquet(_state_path(root, d))
+        new_state.write.mode("overwrite").parquet(state_path(root, d))
         if on_day is not None:
-            on_day(d, spark.read.parquet(_state_path(root, d)))
+            on_day(d, spark.read.parquet(state_path(root, d)))
         record_days(spark, root, job, params, [d], run_id)
         done = done | {d}
         steps += 1
@@ -198,8 +197,7 @@ def incremental_history_job(
     """Roll histories forward over [first, last]; returns customer_id, actions, action_types, dt."""
     days = day_range(first, last)
     positive(n, "n")
-    actions = actions_from(sources).where(F.col("day") < F.lit(days[-1]))
-    _rolling_states(spark, actions, root, days, n, "history", stop_after_days=stop_after_days)
+    _rolling_states(spark, sources, root, days, n, "history", stop_after_days=stop_after_days)
     states = spark.read.parquet(f"{root.rstrip('/')}/_state").where(F.col("dt").between(days[0], days[-1]))
     return state_to_sequences(states, ["customer_id", "dt"], n).select("customer_id", "actions", "action_types", "dt")
 
@@ -216,15 +214,13 @@ def incremental_training_job(
     """Training days built from rolling history states; each day replaces ``<out_root>/dt=D``."""
     days = day_range(first, last)
     positive(n, "n")
-    # State is kept for every customer: a later range may show ones that this range does not.
-    actions = actions_from(sources).where(F.col("day") < F.lit(days[-1]))
 
     def write_examples(d: _dt.date, state: DataFrame) -> None:
         candidates = impressions_for_date(sources.impressions, d)
         history = state_to_sequences(state, ["customer_id"], n)
         write_day(attach_history(candidates, history, n), out_root, d)
 
-    _rolling_states(spark, actions, out_root, days, n, "training-incremental", write_examples, stop_after_days)
+    _rolling_states(spark, sources, out_root, days, n, "training-incremental", write_examples, stop_after_days)
     return read_days(spark, out_root, days[0], days[-1])
 
 

@@ -17,22 +17,22 @@ from pyspark.sql import functions as F
 
 from pitseq.operators import batching, erasure, model, quality, sketches
 from pitseq.operators import features as feats
-from pitseq.functions.days import as_day
+from pitseq.functions.days import as_day, day_range
 from pitseq.operators.actions import actions_from
 from pitseq.operators.actions import normalize_add_to_carts as normalize_add_to_carts_op
 from pitseq.operators.actions import normalize_clicks as normalize_clicks_op
 from pitseq.operators.actions import normalize_orders as normalize_orders_op
 from pitseq.operators.history import customer_history as _customer_history
-from pitseq.operators.history import before_day, rank_recent_actions
+from pitseq.operators.history import before_day, history_without_repeats, rank_recent_actions
 from pitseq.operators.impressions import explode_impressions as _explode
 from pitseq.operators.impressions import filter_impression_days
 from pitseq.operators.impressions import impressions_for_date as _for_date
 from pitseq.plans import defaults as P
-from pitseq.plans import jobs
+from pitseq.plans import daily_runs, jobs, shown_time
 from pitseq.plans import training as tr
 from pitseq.session import work_path
 from pitseq.sources.sinks import read_days
-from pitseq.sources.tables import read_erasure_requests, read_sources
+from pitseq.sources.tables import read_erasure_requests, read_sources, read_table
 
 
 def _src(spark: SparkSession, root: str):
@@ -133,6 +133,32 @@ def training_set_backfill_with_features(spark: SparkSession, root: str) -> DataF
     )
 
 
+def training_set_multi_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 14-day backfill plus the customer's click, cart and order counts over 7, 30 and 90 days."""
+    return tr.training_set_multi_window_features(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N, P.COUNT_WINDOWS)
+
+
+def training_set_item_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 14-day backfill plus how often the shown item was clicked, carted and ordered in the 30 days before."""
+    return tr.training_set_item_features(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N, P.ORDER_WINDOW_DAYS)
+
+
+def training_set_at_shown_time(spark: SparkSession, root: str) -> DataFrame:
+    """Examples whose histories end at the instant the ranking was shown."""
+    rankings = read_table(spark, root, "timed_impressions")
+    return shown_time.training_set_at_shown_time(rankings, actions_from(_src(spark, root)), P.FIRST_DAY, P.LAST_DAY, P.N)
+
+
+def training_day_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The source days that feed the histories of each training day."""
+    return tr.training_day_lineage(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N)
+
+
+def history_dedup_view(spark: SparkSession, root: str) -> DataFrame:
+    """Histories with repeated actions counted once, and how much of each plain history repeats."""
+    return history_without_repeats(actions_from(_src(spark, root), before=as_day(P.DEDUP_DAY)), P.DEDUP_DAY, P.N)
+
+
 # --- Features --------------------------------------------------------------------------
 
 
@@ -306,6 +332,14 @@ def incremental_training_backfill(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incremental_training_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N)
 
 
+def rolling_daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One daily run after another, each from the histories that the run before it stored."""
+    out, sources = work_path(spark, "daily-runs"), _src(spark, root)
+    for day in day_range(P.FIRST_DAY, P.LAST_DAY):
+        daily_runs.rolling_daily_run(spark, sources, out, day, P.N)
+    return read_days(spark, out, P.FIRST_DAY, P.LAST_DAY)
+
+
 def shuffle_batches(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable shuffle of each training day into shards and batches."""
     arrange = lambda candidates: batching.shuffle_batches(candidates, P.SEED, P.SHARDS, P.BATCH_SIZE).drop("order_in_day")

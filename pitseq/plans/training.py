@@ -1,9 +1,9 @@
 """Training sets: one labelled example per item shown, with the customer's history.
 
 These composites are lazy ``DataFrame`` plans over a ``Sources`` bundle.
-Before ranking, the action log is cut to the customers who were shown
-something on the day(s) being built (a broadcast semi join when that key set
-is small), so a day's training set does not rank every customer's history.
+Only customers who were shown something on the day(s) being built get a
+history (see ``pitseq.operators.shown``). Features are joined to narrow rows;
+the wide histories are attached last and never shuffled again.
 """
 
 from __future__ import annotations
@@ -15,19 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitseq.functions.days import as_day, day_range, positive
-from pitseq.operators.actions import actions_from
-from pitseq.operators.backfill import backfill_histories
-from pitseq.operators.features import (
-    order_count_as_of,
-    order_count_backfill,
-    since_click_backfill,
-    time_since_last_click,
-)
-from pitseq.operators.history import customer_history
+from pitseq.operators.actions import ACTION_SOURCES, actions_from
+from pitseq.operators.backfill import backfill_ranked
+from pitseq.operators.features import COUNTED, since_click_backfill, window_counts
+from pitseq.operators.history import pack_sequences, rank_recent_actions
 from pitseq.operators.impressions import impressions_for_date, impressions_for_days
-from pitseq.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, attach_history, restrict_to_keys
+from pitseq.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, attach_history, join_spread
+from pitseq.operators.shown import HOT_ROWS, shown_customers
 from pitseq.sources.tables import Sources
 
+EXAMPLE_COLUMNS = ["customer_id", "item_id", "is_order", "actions", "action_types"]
+
+
+def _since(day: _dt.date, lookback_days: int | None) -> _dt.date | None:
+    """The earliest day that a history of ``day`` reaches back to."""
+    return None if lookback_days is None else day - _dt.timedelta(days=positive(lookback_days, "lookback_days"))
+
 
 def training_set(
     sources: Sources,
@@ -38,6 +41,7 @@ def training_set(
     keyed: bool = False,
     strategy: str = "default",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Examples of one day: customer_id, item_id, is_order, actions, action_types.
 
@@ -48,9 +52,11 @@ def training_set(
     d = as_day(day)
     positive(n, "n")
     candidates = impressions_for_date(sources.impressions, d, keyed=keyed)
-    actions = restrict_to_keys(actions_from(sources), candidates, "customer_id", max_broadcast_rows)
-    history = customer_history(actions, d, n, lookback_days=lookback_days, salt_buckets=salt_buckets)
-    return attach_history(candidates, history, n, strategy=strategy)
+    shown = shown_customers(candidates.withColumn("dt", F.lit(d)), max_broadcast_rows, hot_rows)
+    actions = shown.before_limit(actions_from(sources, _since(d, lookback_days), d))
+    ranked = rank_recent_actions(actions, d, n, lookback_days, salt_buckets, keep_day=False)
+    history = pack_sequences(shown.after_limit(ranked), ["customer_id"], n)
+    return attach_history(candidates, history, n, strategy=strategy, hot_customers=shown.hot)
 
 
 def training_set_backfill(
@@ -63,68 +69,35 @@ def training_set_backfill(
     salt_buckets: int | None = None,
     strategy: str = "default",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_ROWS,
     arrange: Callable[[DataFrame], DataFrame] | None = None,
+    features: Callable[[DataFrame], list[DataFrame]] | None = None,
 ) -> DataFrame:
     """The union over days D in [first, last] of ``training_set`` for D, with ``dt`` = D.
 
     ``arrange`` may add columns to the candidates, one row per row, before the
-    wide histories are attached.
+    wide histories are attached. ``features`` gets the actions and returns
+    tables with one row per (customer_id, dt); their other columns are added
+    to the examples, null for customers without earlier actions.
     """
     days = day_range(first, last)
     positive(n, "n")
     candidates = impressions_for_days(sources.impressions, days, keyed=keyed)
-    actions = restrict_to_keys(actions_from(sources), candidates, "customer_id", max_broadcast_rows)
-    history = backfill_histories(
-        actions,
-        days[0],
-        days[-1],
-        n,
-        lookback_days=lookback_days,
-        pairs=candidates.select("customer_id", "dt"),
-        salt_buckets=salt_buckets,
-        max_broadcast_rows=max_broadcast_rows,
-    )
+    shown = shown_customers(candidates, max_broadcast_rows, hot_rows)
+    actions = actions_from(sources, _since(days[0], lookback_days), days[-1])
+    ranked = backfill_ranked(actions, days[0], days[-1], n, lookback_days, shown, salt_buckets)
+    keys = ["customer_id", "dt"]
+    history = pack_sequences(ranked, keys, n)
+    for table in features(shown.before_limit(actions)) if features else []:
+        history = history.join(table, keys, "left")
     arranged = candidates if arrange is None else arrange(candidates)
-    added = [c for c in arranged.columns if c not in candidates.columns]
-    out = attach_history(arranged, history, n, keys=["customer_id", "dt"], strategy=strategy)
-    extra = ["ranking_id", "position"] if keyed else []
-    return out.select("customer_id", "item_id", "is_order", "actions", "action_types", *extra, "dt", *added)
+    out = attach_history(arranged, history, n, keys=keys, strategy=strategy, hot_customers=shown.hot)
+    named = EXAMPLE_COLUMNS + (["ranking_id", "position"] if keyed else []) + ["dt"]
+    return out.select(*named, *[c for c in out.columns if c not in named])
 
 
-def with_features(
-    examples: DataFrame,
-    since_click: DataFrame,
-    order_counts: DataFrame,
-    keys: list[str],
-) -> DataFrame:
-    """Add since_click_us (null if none) and order_count (0 if none) to examples."""
-    known = examples.where(F.col("customer_id").isNotNull())
-    unknown = examples.where(F.col("customer_id").isNull())
-    joined = known.join(since_click, keys, "left").join(order_counts, keys, "left")
-    blank = unknown.withColumn("since_click_us", F.lit(None).cast("long")).withColumn(
-        "order_count", F.lit(None).cast("long")
-    )
-    cols = [c for c in examples.columns if c != "dt"] + ["since_click_us", "order_count"]
-    cols += ["dt"] if "dt" in examples.columns else []
-    both = joined.select(*cols).unionByName(blank.select(*cols))
-    return both.withColumn("order_count", F.coalesce(F.col("order_count"), F.lit(0).cast("long"))).select(*cols)
-
-
-def training_set_with_features(
-    sources: Sources, day: str | _dt.date, n: int = 1000, window_days: int = 30
-) -> DataFrame:
-    """``training_set`` plus since_click_us and order_count, both as of day D."""
-    d = as_day(day)
-    examples = training_set(sources, d, n)
-    customers = impressions_for_date(sources.impressions, d)
-    actions = restrict_to_keys(actions_from(sources), customers)
-    orders = restrict_to_keys(sources.previous_orders, customers)
-    return with_features(
-        examples,
-        time_since_last_click(actions, d).select("customer_id", "since_click_us"),
-        order_count_as_of(orders, d, window_days),
-        ["customer_id"],
-    )
+def _zero_if_null(df: DataFrame, counts: list[str]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in counts})
 
 
 def training_set_backfill_with_features(
@@ -135,14 +108,68 @@ def training_set_backfill_with_features(
     window_days: int = 30,
 ) -> DataFrame:
     """``training_set_backfill`` plus since_click_us and order_count, each as of its own dt."""
+
+    def features(actions: DataFrame) -> list[DataFrame]:
+        orders = window_counts(actions, ["customer_id"], first, last, [window_days])
+        counts = orders.select("customer_id", "dt", F.col(f"orders_{window_days}").alias("order_count"))
+        return [since_click_backfill(actions, first, last), counts]
+
+    out = _zero_if_null(training_set_backfill(sources, first, last, n, features=features), ["order_count"])
+    return out.select(*EXAMPLE_COLUMNS, "since_click_us", "order_count", "dt")
+
+
+def training_set_with_features(
+    sources: Sources, day: str | _dt.date, n: int = 1000, window_days: int = 30
+) -> DataFrame:
+    """``training_set`` plus since_click_us and order_count, both as of day D."""
+    return training_set_backfill_with_features(sources, day, day, n, window_days).drop("dt")
+
+
+def training_set_multi_window_features(
+    sources: Sources, first: str | _dt.date, last: str | _dt.date, n: int = 1000, windows: tuple[int, ...] = (7, 30, 90)
+) -> DataFrame:
+    """``training_set_backfill`` plus the customer's clicks, carts and orders in the W days before dt, for each W."""
+    counts = [f"{name}_{w}" for w in windows for name in COUNTED]
+    per_customer = lambda actions: [window_counts(actions, ["customer_id"], first, last, list(windows))]
+    out = _zero_if_null(training_set_backfill(sources, first, last, n, features=per_customer), counts)
+    return out.select(*EXAMPLE_COLUMNS, *counts, "dt")
+
+
+def training_set_item_features(
+    sources: Sources, first: str | _dt.date, last: str | _dt.date, n: int = 1000, window_days: int = 30
+) -> DataFrame:
+    """``training_set_backfill`` plus how often the shown item was clicked, carted and ordered in the W days before dt.
+
+    ``own_*`` counts the row's customer, ``all_*`` everybody, unknown customers included.
+    """
+    days = day_range(first, last)
+    actions = actions_from(sources, _since(days[0], window_days), days[-1])
+    own, everyone = [f"own_{name}" for name in COUNTED], [f"all_{name}" for name in COUNTED]
+
+    def counts(keys: list[str], names: list[str]) -> DataFrame:
+        per_item = window_counts(actions, keys, first, last, [window_days])
+        return per_item.withColumnsRenamed({f"{c}_{window_days}": name for c, name in zip(COUNTED, names)})
+
+    def arrange(candidates: DataFrame) -> DataFrame:
+        with_own = candidates.join(counts(["customer_id", "item_id"], own), ["customer_id", "item_id", "dt"], "left")
+        return _zero_if_null(join_spread(with_own, counts(["item_id"], everyone), ["item_id", "dt"]), own + everyone)
+
+    out = training_set_backfill(sources, first, last, n, arrange=arrange)
+    return out.select(*EXAMPLE_COLUMNS, *own, *everyone, "dt")
+
+
+def training_day_lineage(sources: Sources, first: str | _dt.date, last: str | _dt.date, n: int = 1000) -> DataFrame:
+    """Which source days the histories of each training day are made of.
+
+    One row per dt, source and source_day, with the customers whose history
+    has such an action and the number of those actions.
+    """
     days = day_range(first, last)
-    examples = training_set_backfill(sources, days[0], days[-1], n)
-    candidates = impressions_for_days(sources.impressions, days)
-    actions = restrict_to_keys(actions_from(sources), candidates)
-    orders = restrict_to_keys(sources.previous_orders, candidates)
-    return with_features(
-        examples,
-        since_click_backfill(actions, days[0], days[-1]),
-        order_count_backfill(orders, days[0], days[-1], window_days),
-        ["customer_id", "dt"],
+    shown = shown_customers(impressions_for_days(sources.impressions, days))
+    ranked = backfill_ranked(actions_from(sources, before=days[-1]), first, last, n, shown=shown, keep_day=True)
+    per_customer = ranked.groupBy("customer_id", "dt", "action_type", "day").agg(F.count(F.lit(1)).alias("actions"))
+    source = F.element_at(F.array(*[F.lit(s.table) for s in ACTION_SOURCES]), F.col("action_type"))
+    return (
+        per_customer.groupBy("dt", source.alias("source"), F.col("day").alias("source_day"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("actions").alias("actions"))
     )

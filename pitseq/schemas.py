@@ -53,6 +53,15 @@ IMPRESSIONS = T.StructType(
     ]
 )
 
+# Rankings with the instant at which they were shown instead of a filing day.
+TIMED_IMPRESSIONS = T.StructType(
+    [
+        T.StructField("shown_at", T.TimestampType(), True),
+        T.StructField("customer_id", T.LongType(), True),
+        T.StructField("impressions", T.ArrayType(IMPRESSION_ELEMENT, True), True),
+    ]
+)
+
 ERASURE_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType(), True),
@@ -70,6 +79,9 @@ SOURCES: dict[str, T.StructType] = {
     "impressions": IMPRESSIONS,
 }
 
+# Declared schema of the tables beside the four sources.
+OTHERS: dict[str, T.StructType] = {"erasure_requests": ERASURE_REQUESTS, "timed_impressions": TIMED_IMPRESSIONS}
+
 # Columns each source declares as never null (checked, not enforced).
 DECLARED_NOT_NULL: dict[str, list[str]] = {
     "item_clicks": ["dt", "customer_id", "item_id"],

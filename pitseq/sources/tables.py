@@ -23,7 +23,7 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     root = root.rstrip("/")
     for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
         try:
-            spark.read.schema(schemas.SOURCES.get(name, schemas.ERASURE_REQUESTS)).parquet(candidate).schema
+            spark.read.schema((schemas.SOURCES | schemas.OTHERS)[name]).parquet(candidate).schema
         except AnalysisException:
             continue
         return candidate
@@ -32,7 +32,7 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
-    schema = schemas.SOURCES[name] if name in schemas.SOURCES else schemas.ERASURE_REQUESTS
+    schema = (schemas.SOURCES | schemas.OTHERS)[name]
     df = spark.read.schema(schema).parquet(table_path(spark, root, name))
     return df.select(*[f.name for f in schema.fields])
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["item_clicks", "add_to_carts", "previous_orders", "impressions", "erasure_requests"]
+TABLES = ["item_clicks", "add_to_carts", "previous_orders", "impressions", "erasure_requests", "timed_impressions"]
 
 
 def data_dir(scale: str) -> str:
