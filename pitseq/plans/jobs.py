@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitseq import schemas
-from pitseq.functions.days import as_day, day_range, positive
+from pitseq.functions.days import as_day, day_range, day_texts, positive
 from pitseq.operators.actions import actions_from
 from pitseq.operators.backfill import backfill_ranked
 from pitseq.operators.batching import shuffle_batches
@@ -40,6 +40,7 @@ from pitseq.operators.joins import attach_history
 from pitseq.operators.quality import quarantine_reason, source_day, union_all
 from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.sinks import (
+    STATE,
     day_path,
     finish_run,
     finished_days,
@@ -139,7 +140,7 @@ def roll_state(state: DataFrame | None, day_actions: DataFrame, n: int) -> DataF
 
 
 def state_path(root: str, d: _dt.date) -> str:
-    return f"{root.rstrip('/')}/_state/dt={d.isoformat()}"
+    return f"{root.rstrip('/')}/{STATE}/dt={d.isoformat()}"
 
 
 def _rolling_states(
@@ -198,7 +199,7 @@ def incremental_history_job(
     days = day_range(first, last)
     positive(n, "n")
     _rolling_states(spark, sources, root, days, n, "history", stop_after_days=stop_after_days)
-    states = spark.read.parquet(f"{root.rstrip('/')}/_state").where(F.col("dt").between(days[0], days[-1]))
+    states = spark.read.parquet(f"{root.rstrip('/')}/{STATE}").where(F.col("dt").between(days[0], days[-1]))
     return state_to_sequences(states, ["customer_id", "dt"], n).select("customer_id", "actions", "action_types", "dt")
 
 
@@ -234,13 +235,8 @@ def check_readiness(sources: Sources, day: str, min_rows: int) -> Readiness:
     """Clicks and carts need ``min_rows`` rows on D - 1, impressions at least one row on D."""
     d = as_day(day)
     prev = d - _dt.timedelta(days=1)
-    counts = {
-        "item_clicks": sources.item_clicks.where(source_day("item_clicks", sources.item_clicks) == F.lit(prev)).count(),
-        "add_to_carts": sources.add_to_carts.where(
-            source_day("add_to_carts", sources.add_to_carts) == F.lit(prev)
-        ).count(),
-        "impressions": sources.impressions.where(source_day("impressions", sources.impressions) == F.lit(d)).count(),
-    }
+    needed_day = {"item_clicks": prev, "add_to_carts": prev, "impressions": d}
+    counts = {t: sources.by_name()[t].where(F.col("dt").isin(day_texts(x))).count() for t, x in needed_day.items()}
     need = {"item_clicks": min_rows, "add_to_carts": min_rows, "impressions": 1}
     short = {k: v for k, v in counts.items() if v < need[k]}
     return Readiness(not short, short)
@@ -249,11 +245,17 @@ def check_readiness(sources: Sources, day: str, min_rows: int) -> Readiness:
 def gated_daily_training_job(
     spark: SparkSession, sources: Sources, out_root: str, day: str, n: int = 1000, min_rows: int = 1
 ) -> tuple[DataFrame, Readiness]:
-    """Run the daily job only when the sources are ready; otherwise write nothing."""
+    """Run the daily job only when the sources are ready.
+
+    Otherwise no examples are written, only which sources are short, with
+    their rows so far, under ``<out_root>/_held/dt=D``.
+    """
     d = as_day(day)
     positive(n, "n")
     readiness = check_readiness(sources, d.isoformat(), min_rows)
     if not readiness.ready:
+        short = spark.createDataFrame(list(readiness.short.items()), "source string, rows bigint")
+        short.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/_held/dt={d.isoformat()}")
         return spark.createDataFrame([], schemas.TRAINING_EXAMPLE), readiness
     write_day(training_set(sources, d, n), out_root, d)
     return spark.read.parquet(day_path(out_root, d)), readiness

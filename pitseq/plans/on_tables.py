@@ -200,11 +200,10 @@ def history_type_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per training day: rows, labels, cold starts and history-length range; stored for alerting."""
-    profile = quality.quality_profile(_backfill(spark, root))
-    out = work_path(spark, "quality-profile")
-    profile.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Per training day: rows, labels, cold starts and history-length range; stored beside them for alerting."""
+    out = _written_backfill(spark, root, P.N)
+    quality.quality_profile(read_days(spark, out)).write.mode("overwrite").parquet(f"{out}/_quality")
+    return spark.read.parquet(f"{out}/_quality")
 
 
 def approx_history_length_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql.utils import AnalysisException
 from pitseq.functions.days import as_day
 
 MANIFEST = "_manifest"
+# Folder under an output root for the customer histories that rolling jobs carry from day to day.
+STATE = "_state"
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("dt", T.DateType(), True),

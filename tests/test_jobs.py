@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pitseq.operators.actions import actions_from
 from pitseq.operators.batching import shuffle_batches
+from pitseq.operators import erasure
 from pitseq.operators.erasure import erase_from_partitioned
 from pitseq.operators.history import customer_history
-from pitseq.plans import jobs
+from pitseq.plans import daily_runs, jobs
 from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.sinks import read_days
 from scenario import D, make_sources, rows, scenario_sources, ts
@@ -131,6 +132,7 @@ def test_gated_job_holds_when_inputs_are_short(spark, scratch):
     out, readiness = jobs.gated_daily_training_job(spark, src, scratch, D, 10, min_rows=5)
     assert not readiness.ready and out.count() == 0
     assert not os.path.exists(os.path.join(scratch, f"dt={D}"))
+    assert rows(spark.read.parquet(f"{scratch}/_held/dt={D}")) == sorted(readiness.short.items())
     out, readiness = jobs.gated_daily_training_job(spark, src, scratch, D, 10, min_rows=1)
     assert readiness.ready and rows(out) == rows(training_set(src, D, 10))
 
@@ -170,3 +172,56 @@ def test_loader_shards_hold_the_shuffled_rows_in_batch_order(spark, scratch):
     for folder in glob.glob(f"{scratch}/dt=*/shard=*"):
         batches = [r.batch for f in sorted(glob.glob(f"{folder}/*.parquet")) for r in spark.read.parquet(f).collect()]
         assert batches == sorted(batches)
+
+
+def test_stopped_erasure_is_finished_and_reported_by_the_next(spark, scratch, monkeypatch):
+    src = scenario_sources(spark)
+    jobs.incremental_training_job(spark, src, scratch, FIRST, LAST, 5)
+    ids = spark.createDataFrame([(71,)], "customer_id bigint")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(erasure, "_replace_from_staging", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            erase_from_partitioned(spark, f"{scratch}/_state", ids)
+        assert spark.read.parquet(f"{scratch}/_state").where("customer_id = 71").count() > 0
+    finished = {r["dt"]: (r["removed"], r["kept"]) for r in erase_from_partitioned(spark, f"{scratch}/_state", ids).collect()}
+    assert finished == {dt.date(2025, 6, 23): (1, 1), dt.date(2025, 6, 24): (1, 2)}
+    report = {r["dt"]: (r["removed"], r["kept"]) for r in erase_from_partitioned(spark, scratch, ids).collect()}
+    assert report == {dt.date(2025, 6, 24): (2, 4)}
+
+
+def test_erasing_training_days_also_erases_the_histories_kept_for_later_days(spark, scratch):
+    src = scenario_sources(spark)
+    daily_runs.rolling_daily_run(spark, src, scratch, "2025-06-23", 5)
+    erase_from_partitioned(spark, scratch, spark.createDataFrame([(71,)], "customer_id bigint"))
+    assert {r.customer_id for r in spark.read.parquet(f"{scratch}/_state").collect()} == {72}
+
+
+def test_daily_runs_read_only_the_new_day_and_equal_the_backfill(spark, scratch):
+    src = scenario_sources(spark)
+    daily_runs.rolling_daily_run(spark, src, scratch, FIRST, 5)
+    for day, before in (("2025-06-23", "2025-06-22"), ("2025-06-24", "2025-06-23"), ("2025-06-24", "2025-06-23")):
+        new = src.replace(
+            item_clicks=src.item_clicks.where(F.col("dt").endswith(before)),
+            add_to_carts=src.add_to_carts.where(F.col("dt").endswith(before)),
+            previous_orders=src.previous_orders.where(F.col("order_date") == before),
+        )
+        daily_runs.rolling_daily_run(spark, new, scratch, day, 5)
+    assert rows(read_days(spark, scratch)) == rows(training_set_backfill(src, FIRST, LAST, 5))
+
+
+def test_repair_rewrites_only_days_that_late_clicks_change(spark, scratch):
+    shown = [(f"dt=2025-06-{d}", None, c, [(1, False), (2, True)]) for d in (22, 23, 24) for c in (5, 6, None)]
+    clicks = [("2025-06-22", 5, 50, ts("2025-06-22", 9)), ("2025-06-23", 5, 51, ts("2025-06-23", 9)), ("2025-06-23", 5, 52, ts("2025-06-23", 10))]
+    src = make_sources(spark, clicks=clicks, impressions=shown)
+    jobs.backfill_training_job(spark, src.replace(item_clicks=src.item_clicks.where("dt <> '2025-06-22'")), scratch, FIRST, LAST, 2)
+    before = {d: _files(f"{scratch}/dt=2025-06-{d}") for d in (22, 23, 24)}
+    repair = lambda: rows(daily_runs.repair_after_late_clicks(spark, src, scratch, "2025-06-22", FIRST, LAST, 2))
+    # On the 24th two newer clicks fill the history, so the late one changes nothing.
+    assert repair() == [(dt.date(2025, 6, 22), 6, 0), (dt.date(2025, 6, 23), 6, 2), (dt.date(2025, 6, 24), 6, 0)]
+    assert rows(read_days(spark, scratch)) == rows(training_set_backfill(src, FIRST, LAST, 2))
+    assert [_files(f"{scratch}/dt=2025-06-{d}") == before[d] for d in (22, 23, 24)] == [True, False, True]
+    assert {changed for _, _, changed in repair()} == {0}

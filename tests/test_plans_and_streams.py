@@ -7,6 +7,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitseq.functions.days import day_range
 from pitseq.operators.actions import actions_from
@@ -14,7 +15,7 @@ from pitseq.operators.batching import shuffle_batches
 from pitseq.operators.history import customer_history
 from pitseq.operators.impressions import impressions_for_days
 from pitseq.plans import on_tables
-from pitseq.plans.training import training_set, training_set_backfill
+from pitseq.plans.training import training_set, training_set_backfill, training_set_multi_window_features
 from pitseq.sources.tables import read_sources
 from pitseq.streaming import jobs as streams
 from scenario import rows
@@ -65,6 +66,32 @@ def test_backfill_never_joins_history_to_every_day(spark, small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("n", [20, 1500])
+def test_actions_are_limited_before_the_customer_exchange_for_any_number_of_customers(spark, small, n):
+    few = training_set(small, "2025-08-20", n)
+    many = training_set(small, "2025-08-20", n, max_broadcast_rows=1)
+    exchanged = [part for part in _plan(many).split("Exchange hashpartitioning(customer_id")[1:] if "item_clicks" in part]
+    assert exchanged and all("WindowGroupLimit" in part.split("item_clicks")[0] for part in exchanged)
+    assert rows(many) == rows(few)
+
+
+def test_features_and_hot_customers_do_not_shuffle_attached_histories(spark, small):
+    plain = training_set_backfill(small, "2025-08-18", "2025-08-19", 20)
+    hot = training_set_backfill(small, "2025-08-18", "2025-08-19", 20, hot_rows=5)
+    many = training_set_backfill(small, "2025-08-18", "2025-08-19", 20, max_broadcast_rows=1)
+    assert rows(hot) == rows(many) == rows(plain)
+    plan = _plan(training_set_multi_window_features(small, "2025-08-18", "2025-08-19", 20))
+    above_first_join = plan[: plan.index("Join")]
+    assert "Exchange" not in above_first_join
+
+
+def test_day_bounds_reach_the_scans(spark, small):
+    day = dt.date(2025, 8, 19)
+    plan = _plan(actions_from(small, since=day, before=dt.date(2025, 8, 20)))
+    assert plan.count("GreaterThanOrEqual(dt,dt=2025-08-19)") == 2 and "GreaterThanOrEqual(order_date,2025-08-19)" in plan
+    assert rows(actions_from(small, since=day, before=dt.date(2025, 8, 20))) == rows(actions_from(small).where(F.col("day") == day))
+
+
 def test_streamed_action_log_equals_batch_log_after_restart(spark, scratch):
     root = data_dir("sf0.001")
     for _ in range(2):
