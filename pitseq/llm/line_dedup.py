@@ -182,7 +182,7 @@ def _verified(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Reco
 
 def line_places(docs: DataFrame) -> DataFrame:
     """``doc_id, at, line`` of every line that is not blank, the line as its hash and ``at`` from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).where(F.trim("text") != "")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).where(F.rlike("text", F.lit(r"\S")))
     return lines.select("doc_id", F.col("at").cast("bigint").alias("at"), F.xxhash64("text").alias("line"), "text")
 
 

@@ -67,6 +67,11 @@ def test_removing_lines_keeps_documents_and_their_columns(corpus):
     assert line_dedup.without_repeats(docs.where("false")).count() == 0
 
 
+def test_lines_of_white_space_only_are_blank(corpus):
+    texts = {1: "one\r\n\r\ntwo\r", 2: "three\r\n\r\n\t\nfour\r", 3: "\t\n\t"}
+    assert {r.doc_id: r.text for r in line_dedup.without_repeats(corpus(texts)).collect()} == texts
+
+
 def cut_by_hand(texts: list[tuple], length: int) -> list[tuple]:
     data = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(b[p : p + length] for _, b in data for p in range(len(b) - length + 1))
