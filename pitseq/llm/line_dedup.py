@@ -218,6 +218,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     places = written(line_places(docs).drop("text"), "line-places")
     firsts = written(places.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "line-firsts")
     known = firsts.join(near_lines(docs, firsts.drop("n"), edits), "line", "left").where("n > 1 or links is not null")
+    known = written(known, "repeated-lines")  # a join of two stored tables can split a line that very many documents have
     here = F.struct("doc_id", "at")
     gone = (here > F.col("first")) | F.coalesce(F.col("near") < F.col("first"), F.lit(False))
     judged = places.join(known, "line").select("doc_id", F.when(gone, F.col("at")).alias("gone"), F.coalesce("links", F.lit(0)).alias("links"))
