@@ -81,7 +81,7 @@ def daily_training_job(
     positive(n, "n")
     positive(salt_buckets, "salt_buckets")
     if isinstance(sources, str):
-        sources = read_sources(spark, sources)
+        sources = read_sources(spark, sources, d, d)
     write_day(training_set(sources, d, n, salt_buckets=salt_buckets), out_root, d)
     return spark.read.parquet(day_path(out_root, d))
 

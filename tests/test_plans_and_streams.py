@@ -9,13 +9,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitseq.functions.days import day_range
+from pitseq.functions.days import day_range, parse_day
 from pitseq.operators.actions import actions_from
 from pitseq.operators.batching import shuffle_batches
 from pitseq.operators.history import customer_history
 from pitseq.operators.impressions import impressions_for_days
 from pitseq.plans import on_tables
+from pitseq.plans.jobs import land_sources
 from pitseq.plans.training import training_set, training_set_backfill, training_set_multi_window_features
+from pitseq.sources.ingest import JSON_TABLES, read_json_sources
 from pitseq.sources.tables import read_sources
 from pitseq.streaming import jobs as streams
 from scenario import rows
@@ -61,6 +63,28 @@ def test_arrival_day_folders_are_pruned(spark, small, scratch):
     assert rows(history) == rows(customer_history(actions_from(flat), "2025-08-20", 20))
 
 
+def test_landed_day_folders_are_pruned(spark, small, scratch):
+    land_sources(spark, data_dir("sf0.001"), scratch)
+    landed = read_sources(spark, scratch, "2025-08-20", "2025-08-20")
+    plan = _plan(training_set(landed, "2025-08-20", 20))
+    for table in ("item_clicks", "add_to_carts", "previous_orders", "impressions"):
+        assert re.search(table + r"\], PartitionFilters: \[[^\]]*\bday#", plan)
+    assert rows(training_set(landed, "2025-08-20", 20)) == rows(training_set(small, "2025-08-20", 20))
+
+
+def test_only_json_folders_of_needed_days_are_read(spark, small, scratch):
+    days = F.coalesce(parse_day("dt").cast("string"), F.lit("unknown"))
+    for name in JSON_TABLES:
+        lines = small.by_name()[name]
+        lines.select(F.to_json(F.struct(*lines.columns)).alias("value"), days.alias("dt")).write.partitionBy("dt").text(f"{scratch}/{name}")
+    needed = read_json_sources(spark, scratch, data_dir("sf0.001"), "2025-08-20", "2025-08-20")
+    assert {re.search(r"dt=([^/]*)/", f)[1] for f in needed.impressions.inputFiles()} == {"2025-08-20"}
+    clicked = {re.search(r"dt=([^/]*)/", f)[1] for f in needed.item_clicks.inputFiles()}
+    assert clicked and max(clicked) < "2025-08-20"
+    assert rows(training_set(needed, "2025-08-20", 20)) == rows(training_set(small, "2025-08-20", 20))
+    assert read_json_sources(spark, scratch, data_dir("sf0.001"), "1999-01-01", "1999-01-01").item_clicks.count() == 0
+
+
 def test_backfill_never_joins_history_to_every_day(spark, small):
     plan = _plan(training_set_backfill(small, "2025-08-18", "2025-08-31", 20))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
