@@ -36,7 +36,8 @@ SEED_INSULTS = {"idiot": 2.0, "moron": 2.0, "imbecil": 2.0, "stupid": 1.5, "wort
 
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 #: Signs that may stand before a word without being part of it.
-OPENING = str.maketrans(dict.fromkeys("\"'“”„«»()[]{}*_>\t\r\n-–—,.!?;:¡¿", " "))
+SIGNS = "\"'“”„«»()[]{}*_>\t\r\n-–—,.!?;:¡¿"
+OPENING = str.maketrans(dict.fromkeys(SIGNS, " "))
 PREFIXES = (4, 5, 6, 8)
 NEGATED_WORDS = 3
 SURPRISE = 16.0
@@ -95,9 +96,9 @@ class Grammar:
 
 
 def fast_lower(text: str) -> str:
-    """Lower case with the commonest opening signs turned into spaces; cheaper than a table over every letter."""
+    """Lower case with opening signs turned into spaces; on long texts cheaper than a table over every letter."""
     text = text.lower()
-    for sign in "\n\t\"'“„«(*_>-,.!?":
+    for sign in SIGNS:
         if sign in text:
             text = text.replace(sign, " ")
     return text

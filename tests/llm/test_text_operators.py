@@ -117,6 +117,14 @@ def test_clauses_weigh_scope():
     assert weigh("she said you idiot") < weigh("you idiot") and weigh("i will kill you") > 0
 
 
+def test_insults_after_any_sign_count_in_texts_of_any_length():
+    grammar = toxicity.Grammar({"idiot": 2.0})
+    finder = grammar.finder()
+    for sign in toxicity.SIGNS:
+        short = f"so{sign}idiot"
+        assert grammar.matched(short, finder) == grammar.matched(f"{short} {'and more ' * 20}", finder) > 0, sign
+
+
 def test_toxicity_learns_unseen_insults(spark, corpus):
     # Invented words stand for insults.
     rng = random.Random(9)
