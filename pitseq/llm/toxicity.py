@@ -36,8 +36,10 @@ SEED_INSULTS = {"idiot": 2.0, "moron": 2.0, "imbecil": 2.0, "stupid": 1.5, "wort
 
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 #: Signs that may stand before a word without being part of it.
-SIGNS = "\"'“”„«»()[]{}*_>\t\r\n-–—,.!?;:¡¿"
+SIGNS = "\"'‘’“”„«»()[]{}*_>\t\r\n-–—,.!?;:¡¿"
 OPENING = str.maketrans(dict.fromkeys(SIGNS, " "))
+#: The same without the apostrophe, which may also stand inside a word.
+AROUND = {sign: space for sign, space in OPENING.items() if sign != ord("'")}
 PREFIXES = (4, 5, 6, 8)
 NEGATED_WORDS = 3
 SURPRISE = 16.0
@@ -63,9 +65,20 @@ class Grammar:
         """The largest weight among the beginnings of ``word`` that the grammar knows."""
         return max((self.insults[word[:n]] for n in range(3, min(len(word), max(PREFIXES)) + 1) if word[:n] in self.insults), default=0.0)
 
+    def symbol(self, word: str) -> str | None:
+        return "not" if word.endswith("n't") else self.symbols.get(word)
+
+    def words(self, clause: str) -> list[str]:
+        """Words of a lower-case clause. Contractions with a symbol stay whole; other apostrophes part words, as in "l'idiot"."""
+        words = []
+        for word in clause.replace("’", "'").translate(AROUND).split():
+            whole = word.strip("'")
+            words += [whole] if "'" not in word or self.symbol(whole) else word.replace("'", " ").split()
+        return words
+
     def clause(self, words: list[str]) -> float:
         """Total weight of the clause's insults and threats in their scopes."""
-        symbols = [self.symbols.get(w) for w in words]
+        symbols = [self.symbol(w) for w in words]
         aimed = "target" in symbols
         negated, reported, total = 0, False, 0.0
         for word, symbol in zip(words, symbols):
@@ -86,9 +99,8 @@ class Grammar:
             return 0.0
         total = 0.0
         for clause in CLAUSE_END.split(text.lower()):
-            spaced = " " + clause.translate(OPENING)
-            if next(finder.iter(spaced), None) is not None:
-                total += self.clause(spaced.split())
+            if next(finder.iter(" " + clause.translate(OPENING)), None) is not None:
+                total += self.clause(self.words(clause))
         return math.log1p(total)
 
     def score(self, matched: float) -> float:

@@ -125,6 +125,14 @@ def test_insults_after_any_sign_count_in_texts_of_any_length():
         assert grammar.matched(short, finder) == grammar.matched(f"{short} {'and more ' * 20}", finder) > 0, sign
 
 
+def test_contracted_negations_weaken_insults():
+    grammar = toxicity.Grammar({"idiot": 2.0})
+    weigh = lambda text: grammar.matched(text, grammar.finder())
+    for no in ("aren't", "aren’t", "AREN'T", "don't", "won't"):
+        assert weigh(f"you {no} an idiot") == weigh("you not an idiot") < weigh("you are an idiot")
+    assert weigh("tu es l'idiot") == weigh("tu es l’idiot") == weigh("tu es 'l idiot'") > weigh("l'idiot") > 0
+
+
 def test_toxicity_learns_unseen_insults(spark, corpus):
     # Invented words stand for insults.
     rng = random.Random(9)
