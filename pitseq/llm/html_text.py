@@ -43,10 +43,11 @@ SPACE = re.compile(r"\s+")
 class Node:
     """An element: its own text and children in page order, and the sums below it."""
 
-    __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "sum", "left_out")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.parts = tag, parent, []
+        self.left_out = parent is not None and parent.left_out
 
 
 def _boilerplate(tag: str, rest: str, within_article: bool) -> bool:
@@ -60,20 +61,17 @@ def _boilerplate(tag: str, rest: str, within_article: bool) -> bool:
 def parse(html: str) -> Node:
     """The page's tree without boilerplate elements; unclosed and stray tags are tolerated."""
     root = node = Node("body", None)
-    at, skipped, depth = 0, None, 0  # while an element is skipped: its tag, and how many of that tag are open
+    at = 0
     while found := TOKEN.search(html, at):
-        if skipped is None and found.start() > at:
-            node.parts.append(html[at : found.start()])
+        if found.start() > at:
+            node = _add_text(node, html[at : found.start()])
         at, tag = found.end(), (found["tag"] or "").lower()
         if not tag:
             continue
         if found["close"]:
-            if skipped is not None:
-                if tag == skipped:
-                    depth -= 1
-                    skipped = skipped if depth else None
-                elif tag in ("body", "html"):
-                    skipped = None
+            if tag in ("body", "html"):
+                while node.left_out:
+                    node = node.parent
                 continue
             if tag == "p" and _open(node, "p", SCOPES) is None:
                 continue
@@ -84,12 +82,11 @@ def parse(html: str) -> Node:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if skipped is not None:
-            depth += tag == skipped
-            continue
         if tag in VOID:
             node.parts.append(Node(tag, node) if tag == "hr" else " ")
             continue
+        if node.tag == "head":
+            node = node.parent
         if tag in ("html", "body"):
             continue
         if tag not in INLINE and (top := _open(node, "p", SCOPES)) is not None:
@@ -97,17 +94,25 @@ def parse(html: str) -> Node:
         if tag in CLOSES:
             while (top := next((o for o in map(lambda t: _open(node, t, SCOPES), CLOSES[tag]) if o), None)) is not None:
                 node = top.parent
-        if _boilerplate(tag, found["rest"], _open(node, "article", ()) is not None):
-            skipped, depth = tag, 1
-            continue
         child = Node(tag, node)
-        node.parts.append(child)
-        node = child
-    if skipped is None and at < len(html):
-        node.parts.append(html[at:])
+        if _boilerplate(tag, found["rest"], _open(node, "article", ()) is not None):
+            child.left_out = True
+        else:
+            node.parts.append(child)
+        node = child  # what stands in a boilerplate element is parsed too, as it tells where the element ends
+    if at < len(html):
+        _add_text(node, html[at:])
     return root
 
 
+def _add_text(node: Node, text: str) -> Node:
+    """Add text to the open element, or to the one around it if that is the page's head, which text ends."""
+    if node.tag == "head" and text.strip():
+        node = node.parent
+    node.parts.append(text)
+    return node
+
+
 def _open(node: Node | None, tag: str, within: set[str] | tuple) -> Node | None:
     """The innermost open element of this tag, not looking beyond elements of ``within``."""
     while node is not None and node.tag != tag:

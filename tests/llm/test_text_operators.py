@@ -60,6 +60,13 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_boilerplate_with_omitted_end_tags_ends_where_other_elements_do():
+    assert html_text.main_text('<p class="notice">Note<p>First<p>Second') == "First\n\nSecond"
+    assert html_text.main_text('<ul><li>One<li class="share">Share</ul><p>After') == "One\n\nAfter"
+    assert html_text.main_text('<div><div class="share">Share<div>it</div></div><p>After the buttons</div>') == "After the buttons"
+    assert html_text.main_text("<head><title>T</title><meta name=a><body><p>Text") == html_text.main_text("<head><title>T</title>\nText") == "Text"
+
+
 def test_url_rules_and_models(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/en/"), ("allow", "www.bad.com", "/en/"), ("block", "net", "/es/")]
     named = [("http://A.Bad.com/en/1?x", "bad.com/en/"), ("https://www.bad.com/en/1", "www.bad.com/en/"), ("https://x.com", None), ("https://x.com/#/en/", "com/"), ("notbad.com/en/", None), (None, None), ("x://q.net/es/?://a.com/", "net/es/"), ("x://q.net/ES/", None)]
