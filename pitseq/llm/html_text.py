@@ -32,9 +32,15 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "body", "html", "div", "article", "section", "main"}
 NEVER_TEXT = {"nav", "footer", "aside", "form", "head", "button", "select", "menu", "dialog"} | RAW
+#: Whole names of classes, ids and roles, and compounds that name the same things; "no-sidebar" or "entry-header" are neither.
 BOILERPLATE = re.compile(
-    r"^(?:ads?|adverts?|advertisement|advertising|banner|sponsored|promo|comments?|respond|disqus|reviews|replies|nav|navbar|navigation|menu|breadcrumbs?|footer"
-    r"|header|masthead|sidebar|aside|widget|related|recommended|share|sharing|social|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|subscription|signup|login|search|pagination|complementary|contentinfo)$",
+    r"(?:ads?|adverts?|advertisement|advertising|banner|sponsored|promo|comments?|respond|disqus|reviews|replies|nav|navbar|navigation|menu|breadcrumbs?|footer"
+    r"|header|masthead|sidebar|aside|widget|related|recommended|share|sharing|social|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|subscription|signup|login|search|pagination|complementary|contentinfo"
+    r"|(?:site|global|main|primary|secondary|top|bottom|left|right|mobile)[-_](?:ads?|banner|nav|navbar|navigation|menu|footer|header|sidebar|search)"
+    r"|(?:page|post|posts|article|entry|user|reader)[-_](?:comments?|footer|nav|navigation|pagination|reviews|share|sharing)"
+    r"|(?:ads?|advert|banner|promo|comments?|disqus|nav|menu|breadcrumbs?|footer|sidebar|related|recommended|share|sharing|social|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|signup|login|search|pagination)"
+    r"[-_](?:\d+\w*|area|articles|banner|bar|block|box|buttons?|consent|container|form|icons|items?|links|list|media|menu|message|nav|notice|overlay|popup|posts|section|slot|stories|thread|widgets?|wrapper|left|right|top|bottom)"
+    r"|widget[-_][\w-]+)",
     re.I,
 )
 SPACE = re.compile(r"\s+")
@@ -50,18 +56,16 @@ class Node:
         self.left_out = parent is not None and parent.left_out
 
 
-def _boilerplate(tag: str, rest: str, within_article: bool) -> bool:
-    if tag in NEVER_TEXT or tag == "header" and not within_article:
-        return True
-    if "=" not in rest or tag in ("body", "html", "article", "main"):
+def _named_boilerplate(tag: str, rest: str) -> bool:
+    if "=" not in rest or tag in ("article", "main"):
         return False
-    return any(BOILERPLATE.match(part) for m in NAMED.finditer(rest) for name in re.split(r"\s+", next(filter(None, m.groups()), "")) for part in (name, *re.split(r"[-_]", name)))
+    return any(BOILERPLATE.fullmatch(name) for m in NAMED.finditer(rest) for name in next(filter(None, m.groups()), "").split())
 
 
 def parse(html: str) -> Node:
     """The page's tree without boilerplate elements; unclosed and stray tags are tolerated."""
     root = node = Node("body", None)
-    at = 0
+    at, named, articles = 0, [], []
     while found := TOKEN.search(html, at):
         if found.start() > at:
             node = _add_text(node, html[at : found.start()])
@@ -95,16 +99,40 @@ def parse(html: str) -> Node:
             while (top := next((o for o in map(lambda t: _open(node, t, SCOPES), CLOSES[tag]) if o), None)) is not None:
                 node = top.parent
         child = Node(tag, node)
-        if _boilerplate(tag, found["rest"], _open(node, "article", ()) is not None):
+        if tag in NEVER_TEXT or tag == "header" and _open(node, "article", ()) is None:
             child.left_out = True
         else:
             node.parts.append(child)
+            if tag in ("article", "main"):
+                articles.append(child)
+            elif _named_boilerplate(tag, found["rest"]):
+                child.left_out = True
+                named.append(child)
         node = child  # what stands in a boilerplate element is parsed too, as it tells where the element ends
     if at < len(html):
         _add_text(node, html[at:])
+    _drop_named(root, named, articles)
     return root
 
 
+def _drop_named(root: Node, named: list[Node], articles: list[Node]) -> None:
+    """Take out the elements with names of boilerplate, except those that hold the page's article.
+
+    That is an article or main element or, on pages without one, most of the text outside links.
+    """
+    if not named:
+        return
+    _measure(root)
+    keep = set()
+    for node in articles:
+        while node is not None and node not in keep:
+            keep.add(node)
+            node = node.parent
+    for node in named:
+        if node not in keep and (articles or 2 * (node.chars - node.link_chars) <= root.chars - root.link_chars):
+            node.parent.parts.remove(node)
+
+
 def _add_text(node: Node, text: str) -> Node:
     """Add text to the open element, or to the one around it if that is the page's head, which text ends."""
     if node.tag == "head" and text.strip():

@@ -67,6 +67,15 @@ def test_boilerplate_with_omitted_end_tags_ends_where_other_elements_do():
     assert html_text.main_text("<head><title>T</title><meta name=a><body><p>Text") == html_text.main_text("<head><title>T</title>\nText") == "Text"
 
 
+def test_names_that_only_mention_boilerplate_keep_their_text():
+    text = "A sentence of the article. " * 9
+    for name in ("layout no-sidebar", "has-comments", "sidebar", "left-sidebar"):
+        assert html_text.main_text(f'<div class="{name}"><div class="entry-header"><h1>Title</h1></div><p>{text}</div>') == f"Title\n\n{text.strip()}"
+        assert html_text.main_text(f'<div class="{name}"><article><p>Short</article></div><div class="comment-list"><p>{text}</div>') == "Short"
+    for name in ("cookie-notice", "site-footer", "x related-posts", "comment-12", "widget_text"):
+        assert html_text.main_text(f'<div><p>{text}<div class="{name}">Around it</div></div>') == text.strip()
+
+
 def test_url_rules_and_models(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/en/"), ("allow", "www.bad.com", "/en/"), ("block", "net", "/es/")]
     named = [("http://A.Bad.com/en/1?x", "bad.com/en/"), ("https://www.bad.com/en/1", "www.bad.com/en/"), ("https://x.com", None), ("https://x.com/#/en/", "com/"), ("notbad.com/en/", None), (None, None), ("x://q.net/es/?://a.com/", "net/es/"), ("x://q.net/ES/", None)]
