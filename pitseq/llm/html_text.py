@@ -4,8 +4,9 @@ Every element of a page gets a density: its characters per tag, lowered where
 much of its text is link text. The element whose children's densities sum to
 the most is where the article's blocks stand side by side. The lowest density
 on the path from there up to the body is the threshold: the text is taken from
-the highest element on that path that reaches it, without inner containers
-that fall below the threshold and consist mostly of links.
+all of the highest elements below the body that reach it, with the headings that
+lead to them, without inner containers that fall below the threshold and
+consist mostly of links.
 
 Elements that are never part of an article (menus, footers, forms, adverts,
 comments and the like, told by their tag, role, class or id) are left out
@@ -44,6 +45,7 @@ BOILERPLATE = re.compile(
     re.I,
 )
 SPACE = re.compile(r"\s+")
+HEADING = re.compile(r"h[1-6]")
 
 
 class Node:
@@ -196,16 +198,54 @@ def _blocks(node: Node, least: float) -> Iterator[str]:
     yield "".join(run)
 
 
+def _wrap_loose_text(root: Node) -> None:
+    """Make paragraphs of the text that stands between the body's blocks."""
+    parts, run = [], None
+    for part in root.parts:
+        if isinstance(part, Node) and part.tag not in INLINE:
+            run = None
+        elif run or isinstance(part, Node) or part.strip():
+            if run is None:
+                run = Node("p", root)
+                parts.append(run)
+            run.parts.append(part)
+            if isinstance(part, Node):
+                part.parent = run
+            continue
+        parts.append(part)
+    root.parts = parts
+
+
+def _dense(root: Node, least: float) -> Iterator[Node]:
+    """The highest elements below the body whose density reaches ``least``, in page order, each after the headings that lead to it."""
+    headings: list[Node] = []
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        if node is not root and node.density >= least:
+            yield from headings
+            yield node
+            headings = []
+        elif HEADING.fullmatch(node.tag):
+            headings = [h for h in headings if h.tag < node.tag] + [node]
+        else:
+            blocks = [p for p in node.parts if isinstance(p, Node) and p.tag not in INLINE]
+            if node.chars and not blocks:  # text that is left out; what it belongs to goes too, except the page's title
+                headings = [h for h in headings if h.tag == "h1"]
+            todo += reversed(blocks)
+
+
 def main_text(html: str | None) -> str:
     """The page's article: blocks joined by two newlines; empty without any text."""
     root = parse(html or "")
+    _wrap_loose_text(root)
     best = max(_measure(root), key=lambda n: n.sum)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     least = min(n.density for n in path)
-    top = next((n for n in reversed(path[:-1]) if n.density >= least), root)
-    blocks = (SPACE.sub(" ", unescape(b)).strip() for b in _blocks(top if top.sum or top is best else root, least))
+    tops = [root] if best is root else _dense(root, least)
+    blocks = (SPACE.sub(" ", unescape(b)).strip() for top in tops for b in _blocks(top, least))
     return "\n\n".join(filter(None, blocks))
 
 

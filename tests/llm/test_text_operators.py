@@ -76,6 +76,14 @@ def test_names_that_only_mention_boilerplate_keep_their_text():
         assert html_text.main_text(f'<div><p>{text}<div class="{name}">Around it</div></div>') == text.strip()
 
 
+def test_text_is_taken_from_every_dense_part_of_the_body():
+    texts = [f"{i} " + "words of one paragraph " * 13 for i in range(13)]
+    section = lambda some: "<section>" + "".join(f"<p>{t}</p>" for t in some) + "</section>"
+    links = "<div><h3>More</h3>" + "<p><a href=/>Link</a></p>" * 5 + "</div>"
+    page = f"<body><h1>Title</h1><p>By me</p>{section(texts[:6])}{links}{texts[6]}{section(texts[7:])}</body>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", *(t.strip() for t in texts)]
+
+
 def test_url_rules_and_models(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/en/"), ("allow", "www.bad.com", "/en/"), ("block", "net", "/es/")]
     named = [("http://A.Bad.com/en/1?x", "bad.com/en/"), ("https://www.bad.com/en/1", "www.bad.com/en/"), ("https://x.com", None), ("https://x.com/#/en/", "com/"), ("notbad.com/en/", None), (None, None), ("x://q.net/es/?://a.com/", "net/es/"), ("x://q.net/ES/", None)]
