@@ -177,7 +177,14 @@ def near_duplicates(docs: DataFrame, size: int, radius: int, id_col: str = "doc_
 
 
 def keep_one_each(docs: DataFrame, size: int, radius: int) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    found = near_duplicates(docs, size, radius)
-    gone = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, a null id only if the group has no other.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own,
+    which is stored before use since computing it again could change it.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    rows = written(rows, "numbered-documents")
+    found = near_duplicates(rows, size, radius, "row", "doc.text").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "hash", "row")
+    kept = rows.select("row", order.alias("order")).join(found, "row").groupBy("component_id").agg(F.min_by("row", "order").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

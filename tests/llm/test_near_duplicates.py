@@ -60,5 +60,11 @@ def test_odd_rows_and_empty_tables(spark, corpus):
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(corpus(ODD), 3, 2).collect()}
     assert {(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (None, None)} == found
     kept = simhash.keep_one_each(corpus(ODD), 3, 2)
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 4, 5]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5]
     assert simhash.near_duplicates(corpus(ODD).where("false"), 3, 2).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(corpus):
+    texts = [(1, "one text that stands here twice"), (2, "one text that stands here twice"), (2, "another text with words of its own"), (None, "nobody numbered these two rows"), (None, "nobody numbered these two rows"), (None, "one text that stands here twice")]
+    kept = simhash.keep_one_each(corpus(texts), 3, 2).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[3][1]), (1, texts[0][1]), (2, texts[2][1])]
