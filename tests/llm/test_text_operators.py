@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from array import array
 from collections import defaultdict
@@ -134,6 +135,17 @@ def test_licence_notices(corpus):
     assert got == {1: (1, ["MIT"], [1]), 2: (1, ["CC-BY-NC-4.0"], [0]), 3: (0, [], []), 4: (0, [], []), 5: (0, [], []), 6: (2, ["GPL-3.0"], [0, 1])}
 
 
+def test_wrapped_licence_notices(corpus):
+    grant, condition, warranty = licences.TEMPLATES["MIT"][2:]
+    wrapped = lambda text, sign="": "\n".join(sign + line for line in textwrap.wrap(text, 78 - len(sign)))
+    rest = " IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."
+    parts = ["MIT License", "Copyright (c) 2020 Somebody", wrapped(grant), wrapped(condition), wrapped(warranty + rest)]
+    starts = lambda joint: [joint.join(parts[:i]).count("\n") + joint.count("\n") for i in (2, 3, 4)]
+    docs = {1: "\n\n".join(parts), 2: "\n".join(parts), 3: "import os\n" + wrapped(" ".join(licences.TEMPLATES["GPL-3.0"][1:]), " * ") + "\ncode()", 4: wrapped(grant)[:150], 5: "End.\n" + licences.TEMPLATES["GPL-3.0"][0]}
+    got = {r.doc_id: (r.licences, [n.line for n in r.notices]) for r in licences.scan_licences(corpus(docs)).collect()}
+    assert got == {1: (["MIT"], starts("\n\n")), 2: (["MIT"], starts("\n")), 3: (["GPL-3.0"], [1]), 4: ([], []), 5: (["GPL-3.0"], [1])}
+
+
 def test_clauses_weigh_scope():
     grammar = toxicity.Grammar({"idiot": 2.0})
     weigh = lambda text: grammar.clause(text.split())
