@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitseq.llm import decontaminate, html_text, licences, line_dedup, packing, quality, simhash, substrings, toxicity, urls
+from pitseq.llm import best_fit, decontaminate, html_text, licences, line_dedup, packing, quality, search, simhash, substrings, toxicity, urls
 from pitseq.llm.storage import read
 
 SHINGLE_WORDS, FINGERPRINT_BITS = 3, 2
 TOXIC_FROM = 0.3
-SEQUENCE_TOKENS = 1024
+SEQUENCE_TOKENS, WHOLE_DOCUMENT_TOKENS = 1024, 4096
+BEST_DOCUMENTS = 10
 REPEAT_BYTES = 400
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
 
@@ -55,15 +56,25 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.benchmark_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
 
 
-def vocabulary() -> str:
-    """Path of the byte-pair rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read(spark, root, "documents"), vocabulary(), SEQUENCE_TOKENS)
 
 
+def packed_whole_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents packed without cutting any that fits into a sequence."""
+    return best_fit.pack_whole_documents(read(spark, root, "documents"), vocabulary("word_bpe_49k.json"), WHOLE_DOCUMENT_TOKENS)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item, where leaked or helpful text would be."""
+    return search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"), BEST_DOCUMENTS)
+
+
 def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     return licences.scan_licences(read(spark, root, "documents"))
 
