@@ -22,6 +22,8 @@ from pitseq.functions.sequences import history_length
 from pitseq.operators.quality import source_day
 
 QUANTILE_ACCURACY = 10_000
+# Sizes of the stored daily sketches: 2^14 registers (0.8 % standard error), and ranks within 0.5 %.
+CUSTOMER_SKETCH_BITS, LENGTH_SKETCH_SIZE = 14, 800
 
 
 def misra_gries_summary(df: DataFrame, key: str, k: int) -> DataFrame:
@@ -97,3 +99,34 @@ def approx_history_length_quantiles(examples: DataFrame, qs: tuple[float, ...] =
         F.percentile_approx(history_length("action_types"), list(qs), QUANTILE_ACCURACY).alias("_v")
     )
     return _quantile_rows(agg, ["dt"], list(qs), [])
+
+
+def daily_summaries(examples: DataFrame) -> DataFrame:
+    """dt, examples, customers and lengths: a small mergeable summary of each training day.
+
+    ``customers`` is a HyperLogLog sketch of the known customers, ``lengths`` a
+    KLL sketch of the history lengths; each takes a few kilobytes, whatever the
+    day's size. Their errors are below 1 % here, and merging doesn't add to them.
+    """
+    return examples.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("examples"),
+        F.hll_sketch_agg("customer_id", CUSTOMER_SKETCH_BITS).alias("customers"),
+        F.kll_sketch_agg_bigint(history_length("action_types").cast("bigint"), LENGTH_SKETCH_SIZE).alias("lengths"),
+    )
+
+
+def profile_ranges(summaries: DataFrame, ranges: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Examples, estimated distinct customers and history-length quantiles of each range of days.
+
+    ``ranges`` has first_day and last_day; both count. Only the summaries of
+    ``daily_summaries`` are read. Ranges without examples give no row.
+    """
+    merged = (
+        ranges.withColumn("dt", F.explode(F.sequence("first_day", "last_day")))
+        .join(summaries, "dt")
+        .groupBy("first_day", "last_day")
+        .agg(F.sum("examples").alias("examples"), F.hll_union_agg("customers").alias("_c"), F.kll_merge_agg_bigint("lengths").alias("_l"))
+    )
+    quantiles = [F.kll_sketch_get_quantile_bigint("_l", F.lit(q)).cast("double").alias(f"p{round(100 * q)}") for q in qs]
+    customers = F.hll_sketch_estimate("_c").cast("double").alias("est_customers")
+    return merged.select("first_day", "last_day", "examples", customers, *quantiles)

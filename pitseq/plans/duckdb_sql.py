@@ -516,3 +516,28 @@ SELECT shown_at, customer_id, e.item_id, e.is_order,
        coalesce(action_types, list_resize([]::INTEGER[], {P.N}, 0)) AS action_types
 FROM (SELECT id, shown_at, customer_id, unnest(impressions) AS e FROM rankings) LEFT JOIN history USING (id)
 """
+
+SHOWN_TIME_FEATURES_SQL = f"""
+SELECT r.shown_at, r.customer_id,
+       CAST(epoch_us(r.shown_at) - (SELECT max(epoch_us(c.click_time)) FROM item_clicks c
+                                    WHERE c.customer_id = r.customer_id AND c.click_time < r.shown_at) AS BIGINT) AS since_click_us,
+       (SELECT count(*) FROM previous_orders o WHERE o.customer_id = r.customer_id
+         AND o.order_date < r.dt AND o.order_date >= r.dt - INTERVAL {P.ORDER_WINDOW_DAYS} DAY) AS order_count
+FROM (SELECT *, CAST(timezone('UTC', shown_at) AS DATE) AS dt FROM timed_impressions) r
+WHERE r.dt BETWEEN DATE '{P.FIRST_DAY}' AND DATE '{P.LAST_DAY}'
+"""
+
+COMPACT_TRAINING_DAYS_SQL = f"""
+WITH {ACTIONS_CTE}, {CANDIDATES_CTE},
+shown_on AS (
+  SELECT customer_id, day AS dt, count(*) AS examples FROM candidates
+  WHERE day BETWEEN DATE '{P.FIRST_DAY}' AND DATE '{P.LAST_DAY}' AND customer_id IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT s.*, a.item_id, a.action_type, row_number() OVER (PARTITION BY s.customer_id, s.dt ORDER BY {_ORDER}) AS rank
+  FROM shown_on s JOIN actions a ON a.customer_id = s.customer_id AND a.day < s.dt
+)
+SELECT dt, customer_id, list(item_id ORDER BY rank) AS actions, list(action_type ORDER BY rank) AS action_types,
+       any_value(examples) AS examples
+FROM ranked WHERE rank <= {P.N} GROUP BY dt, customer_id
+"""

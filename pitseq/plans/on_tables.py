@@ -28,7 +28,7 @@ from pitseq.operators.impressions import explode_impressions as _explode
 from pitseq.operators.impressions import filter_impression_days
 from pitseq.operators.impressions import impressions_for_date as _for_date
 from pitseq.plans import defaults as P
-from pitseq.plans import daily_runs, jobs, shown_time
+from pitseq.plans import compact, daily_runs, jobs, shown_time
 from pitseq.plans import training as tr
 from pitseq.session import work_path
 from pitseq.sources.sinks import read_days
@@ -149,6 +149,14 @@ def training_set_at_shown_time(spark: SparkSession, root: str) -> DataFrame:
     return shown_time.training_set_at_shown_time(rankings, actions_from(_src(spark, root)), P.FIRST_DAY, P.LAST_DAY, P.N)
 
 
+def shown_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per ranking, time since the last click and recent orders at the instant it was shown."""
+    rankings, sources = read_table(spark, root, "timed_impressions"), _src(spark, root)
+    return shown_time.shown_time_features(
+        rankings, sources.item_clicks, sources.previous_orders, P.FIRST_DAY, P.LAST_DAY, P.ORDER_WINDOW_DAYS
+    )
+
+
 def training_day_lineage(spark: SparkSession, root: str) -> DataFrame:
     """The source days that feed the histories of each training day."""
     return tr.training_day_lineage(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N)
@@ -211,6 +219,15 @@ def approx_history_length_quantiles(spark: SparkSession, root: str) -> DataFrame
     return sketches.approx_history_length_quantiles(_backfill(spark, root))
 
 
+def approx_training_range_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and history lengths of every range within the training span, from one stored summary per day."""
+    path = f"{work_path(spark, 'summaries')}/daily"
+    sketches.daily_summaries(_backfill(spark, root)).write.parquet(path)
+    days = day_range(P.FIRST_DAY, P.LAST_DAY)
+    ranges = spark.createDataFrame([(a, b) for a in days for b in days if a <= b], "first_day date, last_day date")
+    return sketches.profile_ranges(spark.read.parquet(path), ranges)
+
+
 def history_truncation_report(spark: SparkSession, root: str) -> DataFrame:
     """How many customers have histories as of the day, and how many are cut at N."""
     return quality.history_truncation_report(actions_from(_src(spark, root)), P.DAY, P.N)
@@ -298,6 +315,14 @@ def backfill_training_days_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.backfill_training_job(spark, sources, out, P.FIRST_DAY, P.LAST_DAY, P.N)
 
 
+def compact_training_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write training days with each history stored once a day; returns the histories."""
+    out = work_path(spark, "compact")
+    name = out.rsplit("/", 1)[1].replace("-", "_")
+    written = compact.compact_training_days(spark, _src(spark, root), name, out, P.FIRST_DAY, P.LAST_DAY, P.N)
+    return written.select("dt", "customer_id", "actions", "action_types", "examples")
+
+
 def scan_training_days(spark: SparkSession, root: str) -> DataFrame:
     """Read back a week of written training days (partition-pruned)."""
     out = _written_backfill(spark, root, P.N)

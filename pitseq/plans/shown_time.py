@@ -14,10 +14,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitseq.functions.days import day_range, positive, utc_date
+from pitseq.functions.days import day_range, day_start_micros, positive, utc_date
 from pitseq.functions.sequences import pad_to, zeros
-from pitseq.operators.actions import ORDER
+from pitseq.operators.actions import ORDER, normalize_orders
+from pitseq.operators.asof import latest_before
 from pitseq.operators.backfill import backfill_ranked
+from pitseq.operators.features import window_counts
+from pitseq.operators.joins import join_spread
 from pitseq.operators.shown import Shown, shown_customers
 
 CUSTOMER_DAY = ["customer_id", "dt"]
@@ -101,3 +104,29 @@ def training_set_at_shown_time(
         )
         .select("shown_at", "customer_id", "_e.item_id", "_e.is_order", "actions", "action_types")
     )
+
+
+def shown_time_features(
+    timed_impressions: DataFrame,
+    item_clicks: DataFrame,
+    previous_orders: DataFrame,
+    first: str | _dt.date,
+    last: str | _dt.date,
+    window_days: int = 30,
+) -> DataFrame:
+    """Per ranking of the UTC days [first, last]: time since the last click, and recent orders, when it was shown.
+
+    Clicks count by their time alone. Orders have no hour, so those of the W
+    days before the ranking's day count.
+    """
+    days = day_range(first, last)
+    rankings = timed_impressions.select("shown_at", "customer_id", utc_date("shown_at").alias("dt")).where(F.col("dt").between(days[0], days[-1]))
+    shown = shown_customers(rankings)
+    end = F.timestamp_micros(F.lit(day_start_micros(days[-1] + _dt.timedelta(days=1))))
+    clicks = shown.before_limit(item_clicks.where(F.col("click_time") < end).select("customer_id", "click_time"))
+    asked = latest_before(rankings, clicks, "shown_at", "click_time")
+    orders = window_counts(shown.before_limit(normalize_orders(previous_orders)), ["customer_id"], days[0], days[-1], [window_days])
+    since = F.unix_micros("shown_at") - F.unix_micros("latest.click_time")
+    return join_spread(asked.withColumn("since_click_us", since).drop("latest"), orders, CUSTOMER_DAY).select(
+        "shown_at", "customer_id", "since_click_us", F.coalesce(f"orders_{window_days}", F.lit(0).cast("bigint")).alias("order_count")
+    )

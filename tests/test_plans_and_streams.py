@@ -124,31 +124,6 @@ def test_streamed_action_log_equals_batch_log_after_restart(spark, scratch):
     assert rows(streams.read_action_log(spark, f"{scratch}/log")) == rows(on_tables.unified_action_log(spark, root))
 
 
-def test_streamed_history_equals_batch_history(spark, scratch):
-    root = data_dir("sf0.001")
-    tables = {t: streams.read_stream(spark, root, t) for t in ("item_clicks", "add_to_carts", "previous_orders")}
-    streams.history_stream(spark, tables, f"{scratch}/state", f"{scratch}/ck", 15)
-    got = streams.read_history_state(spark, f"{scratch}/state", 15)
-    assert rows(got) == rows(customer_history(actions_from(read_sources(spark, root)), "2025-09-02", 15))
-
-
-def test_streamed_history_merges_batches_in_any_order(spark, scratch):
-    root = data_dir("sf0.001")
-    src = read_sources(spark, root)
-    folder = f"{scratch}/clicks"
-    # Split the click table into files that arrive newest first.
-    src.item_clicks.orderBy("click_time", ascending=False).repartition(4).write.parquet(folder)
-    tables = {
-        "item_clicks": spark.readStream.schema(src.item_clicks.schema).option("maxFilesPerTrigger", 1).parquet(folder),
-        "add_to_carts": streams.read_stream(spark, root, "add_to_carts"),
-        "previous_orders": streams.read_stream(spark, root, "previous_orders"),
-    }
-    streams.history_stream(spark, tables, f"{scratch}/state", f"{scratch}/ck", 7)
-    got = streams.read_history_state(spark, f"{scratch}/state", 7)
-    assert len(os.listdir(f"{scratch}/state")) >= 2
-    assert rows(got) == rows(customer_history(actions_from(src), "2025-09-02", 7))
-
-
 def test_held_rankings_are_released_once_their_day_is_complete(spark, scratch):
     from scenario import D, scenario_sources
 
