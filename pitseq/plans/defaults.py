@@ -25,3 +25,5 @@ MIN_ROWS = 10
 SEED = 42
 SHARDS = 4
 BATCH_SIZE = 256
+# Days that clicks and carts must be past the start of a training day before it is released.
+RELEASE_DELAY_DAYS = 3

@@ -541,3 +541,14 @@ SELECT dt, customer_id, list(item_id ORDER BY rank) AS actions, list(action_type
        any_value(examples) AS examples
 FROM ranked WHERE rank <= {P.N} GROUP BY dt, customer_id
 """
+
+DAILY_RUNS_WITH_ERASURE_SQL = f"""
+SELECT * FROM ({TRAINING_SET_BACKFILL_SQL})
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM erasure_requests)
+"""
+
+STREAM_TRAINING_DAYS_BY_PROGRESS_SQL = f"""
+SELECT * FROM ({_backfill("1900-01-01", "2999-12-31", P.N)})
+WHERE dt <= (SELECT CAST(timezone('UTC', max(click_time)) AS DATE) FROM item_clicks) - {P.RELEASE_DELAY_DAYS}
+  AND dt <= (SELECT CAST(timezone('UTC', max(occurred_at)) AS DATE) FROM add_to_carts) - {P.RELEASE_DELAY_DAYS}
+"""

@@ -139,8 +139,13 @@ def roll_state(state: DataFrame | None, day_actions: DataFrame, n: int) -> DataF
     return history_state(top_n(merged, ["customer_id"], n), ["customer_id"])
 
 
-def state_path(root: str, d: _dt.date) -> str:
-    return f"{root.rstrip('/')}/{STATE}/dt={d.isoformat()}"
+def state_root(root: str, job: str, n: int) -> str:
+    """Where ``job`` keeps the histories of length ``n`` that it rolls forward; no other job or length writes there."""
+    return f"{root.rstrip('/')}/{STATE}/{job}-n{n}"
+
+
+def state_path(root: str, job: str, n: int, d: _dt.date) -> str:
+    return f"{state_root(root, job, n)}/dt={d.isoformat()}"
 
 
 def _rolling_states(
@@ -171,15 +176,15 @@ def _rolling_states(
             return
         prev = days[i - 1] if i > 0 else None
         if prev is not None and prev in done:
-            state = spark.read.parquet(state_path(root, prev))
+            state = spark.read.parquet(state_path(root, job, n, prev))
             day_actions = actions_from(sources, since=prev, before=d).where(F.col("customer_id").isNotNull()).drop("day")
             new_state = roll_state(state, day_actions, n)
         else:
             ranked = rank_recent_actions(actions_from(sources, before=d), d, n)
             new_state = history_state(ranked, ["customer_id"])
-        new_state.write.mode("overwrite").parquet(state_path(root, d))
+        new_state.write.mode("overwrite").parquet(state_path(root, job, n, d))
         if on_day is not None:
-            on_day(d, spark.read.parquet(state_path(root, d)))
+            on_day(d, spark.read.parquet(state_path(root, job, n, d)))
         record_days(spark, root, job, params, [d], run_id)
         done = done | {d}
         steps += 1
@@ -199,7 +204,7 @@ def incremental_history_job(
     days = day_range(first, last)
     positive(n, "n")
     _rolling_states(spark, sources, root, days, n, "history", stop_after_days=stop_after_days)
-    states = spark.read.parquet(f"{root.rstrip('/')}/{STATE}").where(F.col("dt").between(days[0], days[-1]))
+    states = spark.read.parquet(state_root(root, "history", n)).where(F.col("dt").between(days[0], days[-1]))
     return state_to_sequences(states, ["customer_id", "dt"], n).select("customer_id", "actions", "action_types", "dt")
 
 

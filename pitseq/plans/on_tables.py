@@ -364,6 +364,18 @@ def rolling_daily_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_days(spark, out, P.FIRST_DAY, P.LAST_DAY)
 
 
+def daily_runs_with_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Daily runs with all erasure requests carried out before the last of them."""
+    out, landed = work_path(spark, "daily-runs"), work_path(spark, "landed")
+    sources = jobs.land_sources(spark, root, landed)
+    *days, last = day_range(P.FIRST_DAY, P.LAST_DAY)
+    for day in days:
+        daily_runs.rolling_daily_run(spark, sources, out, day, P.N)
+    erasure.erase_everywhere(spark, landed, out, read_erasure_requests(spark, root))
+    daily_runs.rolling_daily_run(spark, read_sources(spark, landed), out, last, P.N)
+    return read_days(spark, out, P.FIRST_DAY, P.LAST_DAY)
+
+
 def shuffle_batches(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable shuffle of each training day into shards and batches."""
     arrange = lambda candidates: batching.shuffle_batches(candidates, P.SEED, P.SHARDS, P.BATCH_SIZE).drop("order_in_day")

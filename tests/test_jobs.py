@@ -15,6 +15,7 @@ from pitseq.operators.history import customer_history
 from pitseq.plans import daily_runs, jobs
 from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.sinks import read_days
+from pitseq.sources.tables import read_sources
 from scenario import D, make_sources, rows, scenario_sources, ts
 
 FIRST, LAST = "2025-06-22", "2025-06-24"
@@ -177,7 +178,7 @@ def test_loader_shards_hold_the_shuffled_rows_in_batch_order(spark, scratch):
 def test_stopped_erasure_is_finished_and_reported_by_the_next(spark, scratch, monkeypatch):
     src = scenario_sources(spark)
     jobs.incremental_training_job(spark, src, scratch, FIRST, LAST, 5)
-    ids = spark.createDataFrame([(71,)], "customer_id bigint")
+    ids, state = spark.createDataFrame([(71,)], "customer_id bigint"), jobs.state_root(scratch, "training-incremental", 5)
 
     def stop(*args):
         raise RuntimeError("stopped")
@@ -185,9 +186,9 @@ def test_stopped_erasure_is_finished_and_reported_by_the_next(spark, scratch, mo
     with monkeypatch.context() as patched:
         patched.setattr(erasure, "_replace_from_staging", stop)
         with pytest.raises(RuntimeError, match="stopped"):
-            erase_from_partitioned(spark, f"{scratch}/_state", ids)
-        assert spark.read.parquet(f"{scratch}/_state").where("customer_id = 71").count() > 0
-    finished = {r["dt"]: (r["removed"], r["kept"]) for r in erase_from_partitioned(spark, f"{scratch}/_state", ids).collect()}
+            erase_from_partitioned(spark, state, ids)
+        assert spark.read.parquet(state).where("customer_id = 71").count() > 0
+    finished = {r["dt"]: (r["removed"], r["kept"]) for r in erase_from_partitioned(spark, state, ids).collect()}
     assert finished == {dt.date(2025, 6, 23): (1, 1), dt.date(2025, 6, 24): (1, 2)}
     report = {r["dt"]: (r["removed"], r["kept"]) for r in erase_from_partitioned(spark, scratch, ids).collect()}
     assert report == {dt.date(2025, 6, 24): (2, 4)}
@@ -197,7 +198,7 @@ def test_erasing_training_days_also_erases_the_histories_kept_for_later_days(spa
     src = scenario_sources(spark)
     daily_runs.rolling_daily_run(spark, src, scratch, "2025-06-23", 5)
     erase_from_partitioned(spark, scratch, spark.createDataFrame([(71,)], "customer_id bigint"))
-    assert {r.customer_id for r in spark.read.parquet(f"{scratch}/_state").collect()} == {72}
+    assert {r.customer_id for r in daily_runs.histories(spark, scratch, 5, dt.date(2025, 6, 23)).collect()} == {72}
 
 
 def test_daily_runs_read_only_the_new_day_and_equal_the_backfill(spark, scratch):
@@ -225,3 +226,61 @@ def test_repair_rewrites_only_days_that_late_clicks_change(spark, scratch):
     assert rows(read_days(spark, scratch)) == rows(training_set_backfill(src, FIRST, LAST, 2))
     assert [_files(f"{scratch}/dt=2025-06-{d}") == before[d] for d in (22, 23, 24)] == [True, False, True]
     assert {changed for _, _, changed in repair()} == {0}
+
+
+def _until(src, day):
+    """Only what has arrived before the run for ``day``: its rankings and the actions filed earlier."""
+    earlier = F.regexp_replace("dt", "^dt=", "") < day
+    return src.replace(item_clicks=src.item_clicks.where(earlier), add_to_carts=src.add_to_carts.where(earlier), previous_orders=src.previous_orders.where(F.col("order_date") < day))
+
+
+def test_late_and_repeated_deliveries_reach_written_days_and_later_runs(spark, scratch):
+    shown = [(f"dt=2025-06-{d}", None, c, [(1, False)]) for d in range(22, 27) for c in (1, 2, 3) if (c, d) != (1, 24)]
+    click = lambda day, customer, item: (day, customer, item, ts(day, 9, item % 60))
+    clicks = [click("2025-06-21", 1, i) for i in (10, 11)] + [click("2025-06-22", 1, 12), click("2025-06-24", 1, 13), click("2025-06-25", 1, 14), click("2025-06-21", 2, 20)]
+    carts = [("2025-06-22", 3, 30, None, ts("2025-06-22", 9)), ("2025-06-20", 3, 31, None, ts("2025-06-20", 9))]
+    whole = make_sources(spark, clicks=clicks, carts=carts, impressions=shown)
+    # The clicks of the 22nd are missing and its carts are there twice.
+    early = whole.replace(item_clicks=whole.item_clicks.where("dt <> '2025-06-22'"), add_to_carts=whole.add_to_carts.unionByName(whole.add_to_carts.where("dt = '2025-06-22'")))
+    jobs.incremental_training_job(spark, whole, scratch, "2025-06-22", "2025-06-23", 1)  # another job and length in the same folder
+    for day in ("2025-06-22", "2025-06-23", "2025-06-24", "2025-06-25"):
+        daily_runs.rolling_daily_run(spark, _until(early, day), scratch, day, 2)
+    before = {d: _files(f"{scratch}/dt=2025-06-{d}") for d in (22, 23, 24, 25)}
+    assert read_days(spark, scratch, "2025-06-23", "2025-06-23").where("customer_id = 3").first().actions == [30, 30]
+    corrected = daily_runs.correct_source_day(spark, _until(whole, "2025-06-26"), scratch, "2025-06-22", 2)
+    day = lambda d: dt.date(2025, 6, d)
+    assert rows(corrected) == [(day(23), 2, True), (day(24), 2, True), (day(25), 2, True)]
+    daily_runs.rolling_daily_run(spark, _until(whole, "2025-06-26"), scratch, "2025-06-26", 2)
+    assert rows(read_days(spark, scratch)) == rows(training_set_backfill(whole, "2025-06-22", "2025-06-26", 2))
+    assert _files(f"{scratch}/dt=2025-06-22") == before[22]
+    again = {d: _files(f"{scratch}/dt=2025-06-{d}") for d in (23, 24, 25)}
+    assert daily_runs.correct_source_day(spark, whole, scratch, "2025-06-22", 2).count() == 0
+    assert {d: _files(f"{scratch}/dt=2025-06-{d}") for d in (23, 24, 25)} == again
+
+
+def test_a_repair_of_late_clicks_reaches_later_daily_runs(spark, scratch):
+    src = scenario_sources(spark)
+    early = src.replace(item_clicks=src.item_clicks.where("dt not like '%2025-06-22'"))
+    for day in ("2025-06-22", "2025-06-23"):
+        daily_runs.rolling_daily_run(spark, early, scratch, day, 5)
+    daily_runs.repair_after_late_clicks(spark, src, scratch, "2025-06-22", "2025-06-22", "2025-06-23", 5)
+    daily_runs.rolling_daily_run(spark, src, scratch, "2025-06-24", 5)
+    assert rows(read_days(spark, scratch)) == rows(training_set_backfill(src, FIRST, LAST, 5))
+
+
+def test_erasure_between_daily_runs_leaves_nothing_to_come_back(spark, scratch):
+    src = scenario_sources(spark)
+    for name, df in src.by_name().items():
+        df.write.parquet(f"{scratch}/tables/{name}.parquet")
+    landed = jobs.land_sources(spark, f"{scratch}/tables", f"{scratch}/landed")
+    out = f"{scratch}/out"
+    for day in ("2025-06-22", "2025-06-23"):
+        daily_runs.rolling_daily_run(spark, landed, out, day, 5)
+    requests = spark.createDataFrame([(1, 71), (2, 75), (3, 71), (4, 999)], "request_id bigint, customer_id bigint")
+    report = {(r.request_id, r.place): r.removed for r in erasure.erase_everywhere(spark, f"{scratch}/landed", out, requests).collect()}
+    assert len(report) == 24 and report[1, "item_clicks"] == report[3, "item_clicks"] == 45 and report[2, "training days"] == 1
+    assert report[1, "stored histories"] == 1 and not any(n for (request, _), n in report.items() if request == 4)
+    daily_runs.rolling_daily_run(spark, read_sources(spark, f"{scratch}/landed"), out, "2025-06-24", 5)
+    left = training_set_backfill(src, FIRST, LAST, 5).where("customer_id not in (71, 75)")
+    assert rows(read_days(spark, out)) == rows(left)
+    assert daily_runs.histories(spark, out, 5, dt.date(2025, 6, 24)).where("customer_id in (71, 75)").isEmpty()
