@@ -12,8 +12,10 @@ Suffixes are not all compared with each other. The ``ANCHOR``-byte bucket with
 the smallest identifier in a window of L bytes is the same wherever the window
 occurs, so successive windows with the same smallest one form a run, and only
 runs that share it can hold equal windows. A run that is equal as a whole to
-another is repeated; where it is only similar to others, at the edges of a
-repeated passage, its windows are compared one by one.
+another is repeated. Where it is only similar to others, at the edges of a
+repeated passage, its windows are taken in steps of ``STEP`` by their distance
+from that bucket; what all windows of a step share has a bucket of its own, and
+only the steps whose shared part occurs elsewhere are compared window by window.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from pyspark.sql import functions as F
 
 from pitseq.llm.storage import written
 
-ANCHOR = 128
-#: Most documents with open runs whose places are sent to every task; more are joined by a shuffle.
-BROADCAST_DOCS = 500_000
+ANCHOR, STEP = 128, 16
+#: Most ranges of windows whose places are sent to every task; more are joined by a shuffle.
+BROADCAST_RANGES = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FIRST = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -58,9 +60,13 @@ def buckets(data: bytes, length: int, anchor: int = 0) -> tuple[np.ndarray, np.n
     return to(anchor) if anchor else at_depth[1], to(length)
 
 
+def anchor_of(length: int) -> int:
+    return min(ANCHOR, max(1, length // 3))
+
+
 def runs_of(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """``key, run, start, end`` of the runs of a text's windows, then ``start, end`` of its windows that it repeats itself."""
-    anchor = min(ANCHOR, max(1, length // 3))
+    anchor = anchor_of(length)
     keys, windows = buckets(data, length, anchor)
     span, least = length - anchor + 1, keys
     size = 1
@@ -96,13 +102,47 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays(columns, ["doc", "key", "run", "start", "end", "own"])
 
 
+def steps_of(data: bytes, runs: list[dict], length: int) -> tuple[np.ndarray, ...]:
+    """``core, start, end`` of the steps that the windows of ``runs`` form: the bucket of what a step's windows share, and its range."""
+    step, anchor = min(STEP, max(1, length // 4)), anchor_of(length)
+    keys, shared = buckets(data, length - step + 1, anchor)
+    span, latest, starts = length - anchor + 1, [], []
+    for run in runs:
+        inside = keys[run["start"] : run["end"] + span]
+        at = np.flatnonzero(inside == inside[:span].min())
+        start = np.arange(run["end"] - run["start"] + 1)
+        first = at[np.searchsorted(at, start)]  # the leftmost in each window, so equal windows agree on it
+        latest.append(run["start"] + first - (first - start) // step * step)
+        starts.append(run["start"] + start)
+    latest, starts = np.concatenate(latest), np.concatenate(starts)
+    new = np.flatnonzero(np.r_[True, (latest[1:] != latest[:-1]) | (starts[1:] != starts[:-1] + 1)])
+    return shared[latest[new]].view(np.int64), starts[new], starts[np.r_[new[1:], len(starts)] - 1]
+
+
+def _steps(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, data, runs in zip(*batch.columns):
+            core, start, end = steps_of(data.as_py(), runs.as_py(), length)
+            yield pa.RecordBatch.from_arrays([pa.array(core), pa.array(np.full(len(core), doc.as_py())), pa.array(start), pa.array(end)], ["core", "doc", "start", "end"])
+
+
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Identifier and place of every window in the open runs of each text."""
+    """Identifier and place of every window in the open steps of each text, with the identifier of its step."""
     for batch in batches:
-        for doc, data, runs in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
+        for doc, data, steps in zip(*batch.columns):
             _, windows = buckets(data.as_py(), length)
-            at = np.concatenate([np.arange(r["start"], r["end"] + 1) for r in runs.as_py()])
-            yield pa.RecordBatch.from_arrays([pa.array(windows[at].view(np.int64)), pa.array(np.full(len(at), doc)), pa.array(at.astype(np.int32))], ["window", "doc", "at"])
+            core, start, end = (np.array([s[c] for s in steps.as_py()], np.int64) for c in ("core", "start", "end"))
+            sizes = end - start + 1
+            at = np.arange(sizes.sum()) + np.repeat(start - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+            columns = [pa.array(np.repeat(core, sizes)), pa.array(windows[at].view(np.int64)), pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["core", "window", "doc", "at"])
+
+
+def with_ranges(docs: DataFrame, ranges: DataFrame, columns: list[str]) -> DataFrame:
+    """The texts that have any of ``ranges`` (doc and ``columns``), with all of theirs."""
+    held = written(ranges.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("ranges")), "ranges")
+    small = (held.agg(F.sum(F.size("ranges"))).first()[0] or 0) <= BROADCAST_RANGES
+    return docs.join(F.broadcast(held) if small else held, "doc").select("doc", "data", "ranges")
 
 
 def cut_repeats(data: bytes, spans: list[tuple[int, int]], places: np.ndarray, length: int) -> tuple[int, int, bytes]:
@@ -126,11 +166,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     alike = written(alike, "equal-runs")
     # Only a run that is alone but has others with its key can hold windows whose fate is open.
     several = alike.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("key")
-    open_runs = alike.join(several, "key").select("place.*").groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    open_runs = written(open_runs, "open-runs")
-    send = F.broadcast if open_runs.count() <= BROADCAST_DOCS else lambda df: df
-    windows = docs.join(send(open_runs), "doc").select("doc", "data", "runs").mapInArrow(lambda b: _windows(b, length), "window bigint, doc bigint, at int")
-    met = windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
+    open_runs = alike.join(several, "key").select("place.*")
+    steps = with_ranges(docs, open_runs, ["start", "end"]).mapInArrow(lambda b: _steps(b, length), "core bigint, doc bigint, start bigint, end bigint")
+    elsewhere = lambda df, *ids: df.withColumn("n", F.count("*").over(Window.partitionBy(*ids))).where("n > 1")
+    windows = with_ranges(docs, elsewhere(steps, "core"), ["core", "start", "end"]).mapInArrow(lambda b: _windows(b, length), "core bigint, window bigint, doc bigint, at int")
+    met = elsewhere(windows, "core", "window")
     places = met.groupBy("doc").agg(F.collect_list("at").alias("places"))
     whole = shared.join(alike.where("n > 1").select("key", "run"), ["key", "run"]).select("doc", "start", "end")
     spans = whole.unionByName(runs.where("own").select("doc", "start", "end")).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
