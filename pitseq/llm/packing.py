@@ -1,7 +1,7 @@
 """Harmonic packing of tokenised documents into fixed-length training sequences.
 
 Lengths are put into classes of reciprocal capacity: the class of a length l
-is k = capacity // l, and a bin of class k takes exactly k pieces. A document
+is k = capacity // l, and a bin of class k takes exactly k pieces, whatever their lengths. A document
 is cut into pieces of full capacity, then half, quarter and so on down to
 ``MIN_CUT`` tokens, which fill their classes' bins without a gap; what is left
 is shorter than ``MIN_CUT`` and stays whole, where k pieces waste next to
@@ -17,7 +17,9 @@ import re
 import zlib
 from array import array
 from base64 import b64decode
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
+from operator import itemgetter
 
 import pyarrow as pa
 import tiktoken
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 WIDE_SPACE = re.compile(r"^\s|\s$|\s\s")
+#: Stands in a text for itself: the id after the last merge.
+END_OF_TEXT = "<|endoftext|>"
 CACHE_WORDS = 250_000
 MIN_CUT = 32
 END = b"\0\0\0\0"
@@ -43,9 +47,12 @@ class Encoder:
 
     def __init__(self, ranks: bytes):
         merges = {b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encode = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
         self.known: dict[str, bytes] = {}
 
+    def encode(self, text: str) -> list[int]:
+        return self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text)
+
     def part(self, word: str) -> bytes:
         if len(self.known) >= CACHE_WORDS:
             self.known.clear()
@@ -74,21 +81,22 @@ def pack(pieces: Iterator[tuple], capacity: int) -> Iterator[tuple]:
     """Place pieces, whose length comes first, in bins: ``(*piece, bin, offset)`` once a bin is closed."""
     bins, unfinished = 0, {}
     for piece in pieces:
-        length = piece[0]
-        mates = unfinished.setdefault(length, [])
+        fit = capacity // piece[0]
+        mates = unfinished.setdefault(fit, [])
         mates.append(piece)
-        if len(mates) == capacity // length:
-            for i, mate in enumerate(mates):
-                yield *mate, bins, i * length
+        if len(mates) == fit:
+            offset = 0
+            for mate in mates:
+                yield *mate, bins, offset
+                offset += mate[0]
             bins += 1
             mates.clear()
     room = 0
-    for length in sorted(unfinished, reverse=True):
-        for piece in unfinished[length]:
-            if length > room:
-                bins, room = bins + 1, capacity
-            yield *piece, bins - 1, capacity - room
-            room -= length
+    for piece in sorted(chain.from_iterable(unfinished.values()), key=itemgetter(0), reverse=True):
+        if piece[0] > room:
+            bins, room = bins + 1, capacity
+        yield *piece, bins - 1, capacity - room
+        room -= piece[0]
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024) -> DataFrame:

@@ -23,7 +23,6 @@ def test_packing_gives_every_token_one_place(spark, corpus):
     texts = [(i, " ".join(rng.choice(["the", "cat's", "Über", "1234", "a  b", "\n", "<|endoftext|>", "!?"]) for _ in range(rng.choice([1, 9, 700, 3000])))) for i in range(60)]
     rows = packing.pack_documents(corpus([*texts, (70, None), (71, "")]), f"{FOLDER}/byte_bpe_50k.tiktoken").collect()
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     want = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in [*texts, (70, None), (71, "")]}
     places, bins = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -185,3 +184,9 @@ def test_toxicity_learns_unseen_insults(spark, corpus):
 @pytest.mark.parametrize("item,text,want", [("abc", "xxabcxx", 0), ("abc", "xxabxx", 1), ("abc", "", 3), ("abc", "zzz", 3)])
 def test_best_match(item, text, want):
     assert decontaminate.best_match(item, text) == want
+
+
+def test_a_very_long_text_of_different_words_repeats_nothing(spark):
+    words = spark.range(1).select(F.expr("concat_ws(' ', transform(sequence(1, 2000000), i -> hex(i)))").alias("text"), F.lit(1).alias("doc_id"))
+    found = quality.word_statistics(words).first()
+    assert (found.n_words, found.n_repeat_words) == (2_000_000, 0)
