@@ -50,7 +50,8 @@ def word_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in a three-word window that the text has twice
     or more. For the latter, window hashes are packed with their positions into
-    integers and sorted, so that equal windows become neighbours.
+    integers and sorted, so that equal windows become neighbours; those whose
+    hashes meet are then compared by their words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     has_word = lambda line: F.rlike(line, F.lit(WORD))
@@ -67,14 +68,17 @@ def word_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     windows = counted.withColumn("_windows", F.expr("""
         if(size(_words) < 4, array(), sort_array(transform(sequence(0, size(_words) - 3),
             i -> shiftleft(xxhash64(_words[i], _words[i + 1], _words[i + 2]), _bits) | bigint(i))))"""))
-    repeated = windows.withColumn("_places", F.expr("""
+    alike = windows.withColumn("_alike", F.expr("""
         sort_array(transform(
             filter(_windows, (w, i) -> shiftright(w, _bits) = shiftright(get(_windows, i - 1), _bits)
                                     or shiftright(w, _bits) = shiftright(get(_windows, i + 1), _bits)),
-            w -> w & (shiftleft(1L, _bits) - 1)))"""))
+            w -> named_struct('text', concat_ws(' ', slice(_words, int(w & (shiftleft(1L, _bits) - 1)) + 1, 3)), 'at', w & (shiftleft(1L, _bits) - 1))))"""))
+    repeated = alike.withColumn("_places", F.expr("""
+        sort_array(transform(
+            filter(_alike, (w, i) -> w.text = get(_alike, i - 1).text or w.text = get(_alike, i + 1).text), w -> w.at))"""))
     # Each window covers three words, less those that the repeated window before it covers.
     covered = F.expr("bigint(aggregate(transform(_places, (p, i) -> least(3L, p - coalesce(get(_places, i - 1), -3L))), 0L, (n, x) -> n + x))")
-    return repeated.withColumn("n_repeat_words", covered).drop("_words", "_bits", "_windows", "_places")
+    return repeated.withColumn("n_repeat_words", covered).drop("_words", "_bits", "_windows", "_alike", "_places")
 
 
 def _distance(n: int) -> Column:
