@@ -14,8 +14,8 @@ occurs, so successive windows with the same smallest one form a run, and only
 runs that share it can hold equal windows. A run that is equal as a whole to
 another is repeated. Where it is only similar to others, at the edges of a
 repeated passage, its windows are taken in steps of ``STEP`` by their distance
-from that bucket; what all windows of a step share has a bucket of its own, and
-only the steps whose shared part occurs elsewhere are compared window by window.
+from that bucket. What all windows of a step share is the key by which steps are
+compared in the same way, and only where they differ again are single windows.
 """
 
 from __future__ import annotations
@@ -60,12 +60,17 @@ def buckets(data: bytes, length: int, anchor: int = 0) -> tuple[np.ndarray, np.n
     return to(anchor) if anchor else at_depth[1], to(length)
 
 
+def whole(windows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Identifiers of all that the windows from ``starts`` to ``ends`` cover."""
+    return refine(refine(windows[starts], windows[ends]), (ends - starts).astype(np.uint64)).view(np.int64)
+
+
 def anchor_of(length: int) -> int:
     return min(ANCHOR, max(1, length // 3))
 
 
 def runs_of(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """``key, run, start, end`` of the runs of a text's windows, then ``start, end`` of its windows that it repeats itself."""
+    """``key, id, start, end`` of the runs of a text's windows, then ``start, end`` of its windows that it repeats itself."""
     anchor = anchor_of(length)
     keys, windows = buckets(data, length, anchor)
     span, least = length - anchor + 1, keys
@@ -80,11 +85,10 @@ def runs_of(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     if (ends - starts >= length).any():  # only text that repeats itself: cut so that a run's ends still cover it
         starts = np.unique(np.r_[starts, np.concatenate([np.arange(s, e + 1, length) for s, e in zip(starts, ends)])])
         ends = np.r_[starts[1:], n] - 1
-    run = refine(refine(windows[starts], windows[ends]), (ends - starts).astype(np.uint64))
     ordered = np.sort(windows)
     own = np.isin(windows, ordered[1:][ordered[1:] == ordered[:-1]]) if (ordered[1:] == ordered[:-1]).any() else np.zeros(1, bool)
     edges = np.flatnonzero(np.diff(np.r_[0, own, 0]))
-    return least[starts].view(np.int64), run.view(np.int64), starts, ends, edges[::2], edges[1::2] - 1
+    return least[starts].view(np.int64), whole(windows, starts, ends), starts, ends, edges[::2], edges[1::2] - 1
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -99,11 +103,11 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
                 parts.append((np.full(len(key) + len(none), doc), np.r_[key, none], np.r_[run, none], np.r_[start, own_start], np.r_[end, own_end], np.r_[key != key, none == none]))
         if parts:
             columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "key", "run", "start", "end", "own"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "key", "id", "start", "end", "own"])
 
 
 def steps_of(data: bytes, runs: list[dict], length: int) -> tuple[np.ndarray, ...]:
-    """``core, start, end`` of the steps that the windows of ``runs`` form: the bucket of what a step's windows share, and its range."""
+    """``key, id, start, end`` of the steps that the windows of ``runs`` form; the key is the bucket of what a step's windows share."""
     step, anchor = min(STEP, max(1, length // 4)), anchor_of(length)
     keys, shared = buckets(data, length - step + 1, anchor)
     span, latest, starts = length - anchor + 1, [], []
@@ -116,14 +120,15 @@ def steps_of(data: bytes, runs: list[dict], length: int) -> tuple[np.ndarray, ..
         starts.append(run["start"] + start)
     latest, starts = np.concatenate(latest), np.concatenate(starts)
     new = np.flatnonzero(np.r_[True, (latest[1:] != latest[:-1]) | (starts[1:] != starts[:-1] + 1)])
-    return shared[latest[new]].view(np.int64), starts[new], starts[np.r_[new[1:], len(starts)] - 1]
+    start, end = starts[new], starts[np.r_[new[1:], len(starts)] - 1]
+    return shared[latest[new]].view(np.int64), whole(buckets(data, length)[1], start, end), start, end
 
 
 def _steps(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc, data, runs in zip(*batch.columns):
-            core, start, end = steps_of(data.as_py(), runs.as_py(), length)
-            yield pa.RecordBatch.from_arrays([pa.array(core), pa.array(np.full(len(core), doc.as_py())), pa.array(start), pa.array(end)], ["core", "doc", "start", "end"])
+            steps = steps_of(data.as_py(), runs.as_py(), length)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(steps[0]), doc.as_py())), *map(pa.array, steps)], ["doc", "key", "id", "start", "end"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -131,11 +136,11 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     for batch in batches:
         for doc, data, steps in zip(*batch.columns):
             _, windows = buckets(data.as_py(), length)
-            core, start, end = (np.array([s[c] for s in steps.as_py()], np.int64) for c in ("core", "start", "end"))
+            key, start, end = (np.array([s[c] for s in steps.as_py()], np.int64) for c in ("key", "start", "end"))
             sizes = end - start + 1
             at = np.arange(sizes.sum()) + np.repeat(start - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
-            columns = [pa.array(np.repeat(core, sizes)), pa.array(windows[at].view(np.int64)), pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["core", "window", "doc", "at"])
+            columns = [pa.array(np.repeat(key, sizes)), pa.array(windows[at].view(np.int64)), pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "window", "doc", "at"])
 
 
 def with_ranges(docs: DataFrame, ranges: DataFrame, columns: list[str]) -> DataFrame:
@@ -155,26 +160,33 @@ def cut_repeats(data: bytes, spans: list[tuple[int, int]], places: np.ndarray, l
     return int(gone.sum()), int((np.diff(np.r_[0, gone]) > 0).sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of ranges (doc, key, id, start, end): those that occur elsewhere as a whole, and one of each kind whose parts still may.
+
+    Equal windows have equal keys. So parts are only open where a key has
+    several kinds of ranges and one of these stands alone.
+    """
+    alike = written(ranges.groupBy("key", "id").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "end")).alias("place")), "equal-ranges")
+    several = alike.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("key")
+    repeated = ranges.join(alike.where("n > 1").select("key", "id"), ["key", "id"]).select("doc", "start", "end")
+    return repeated, alike.join(several, "key").select("key", "place.*")
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc, spans, places``: starts of the ``length``-byte windows that occur elsewhere too, as ranges and singly.
 
     ``docs`` has an integer ``doc`` that tells rows apart, and ``data``.
     """
-    runs = written(docs.mapInArrow(lambda b: _runs(b, length), "doc bigint, key bigint, run bigint, start bigint, end bigint, own boolean"), "window-runs")
-    shared = runs.where("not own")
-    alike = shared.groupBy("key", "run").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "end")).alias("place"))
-    alike = written(alike, "equal-runs")
-    # Only a run that is alone but has others with its key can hold windows whose fate is open.
-    several = alike.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("key")
-    open_runs = alike.join(several, "key").select("place.*")
-    steps = with_ranges(docs, open_runs, ["start", "end"]).mapInArrow(lambda b: _steps(b, length), "core bigint, doc bigint, start bigint, end bigint")
-    elsewhere = lambda df, *ids: df.withColumn("n", F.count("*").over(Window.partitionBy(*ids))).where("n > 1")
-    windows = with_ranges(docs, elsewhere(steps, "core"), ["core", "start", "end"]).mapInArrow(lambda b: _windows(b, length), "core bigint, window bigint, doc bigint, at int")
-    met = elsewhere(windows, "core", "window")
+    ranges = "doc bigint, key bigint, id bigint, start bigint, end bigint"
+    runs = written(docs.mapInArrow(lambda b: _runs(b, length), f"{ranges}, own boolean"), "window-runs")
+    repeated_runs, open_runs = settle(runs.where("not own"))
+    steps = written(with_ranges(docs, open_runs, ["start", "end"]).mapInArrow(lambda b: _steps(b, length), ranges), "window-steps")
+    repeated_steps, open_steps = settle(steps)
+    windows = with_ranges(docs, open_steps, ["key", "start", "end"]).mapInArrow(lambda b: _windows(b, length), "key bigint, window bigint, doc bigint, at int")
+    met = windows.withColumn("n", F.count("*").over(Window.partitionBy("key", "window"))).where("n > 1")
     places = met.groupBy("doc").agg(F.collect_list("at").alias("places"))
-    whole = shared.join(alike.where("n > 1").select("key", "run"), ["key", "run"]).select("doc", "start", "end")
-    spans = whole.unionByName(runs.where("own").select("doc", "start", "end")).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return spans.join(places, "doc", "full")
+    spans = repeated_runs.unionByName(repeated_steps).unionByName(runs.where("own").select("doc", "start", "end"))
+    return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")).join(places, "doc", "full")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
