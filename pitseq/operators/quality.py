@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitseq import schemas
-from pitseq.functions.days import as_day, day_range, parse_day, positive, utc_date
+from pitseq.functions.days import as_day, day_range, day_text_between, parse_day, positive, utc_date
 from pitseq.functions.sequences import equals, history_length
 from pitseq.operators.history import before_day
 from pitseq.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, restrict_to_keys
@@ -209,6 +209,8 @@ def partition_readiness(
     parts = []
     for table, df in frames.items():
         day = source_day(table, df)
+        if "dt" in df.columns:  # plain comparisons, by which the scan skips other days
+            df = df.where(day_text_between("dt", days[0], days[-1] + _dt.timedelta(days=1)))
         latest = F.max(F.col(EVENT_TIME[table])) if table in EVENT_TIME else F.lit(None).cast("timestamp")
         per_day = (
             df.select(day.alias("day"), *([EVENT_TIME[table]] if table in EVENT_TIME else []))
@@ -344,3 +346,56 @@ def impressions_profile(impressions: DataFrame) -> DataFrame:
             F.countDistinct("customer_id").alias("customers"),
         )
     )
+
+
+DRIFT_CLASSES = {"label": ["true", "false", "null"], "history": list("01234"), "latest_type": list("0123")}
+
+
+def training_day_drift(examples: DataFrame, limit: float = 0.1, reference_days: int = 7) -> DataFrame:
+    """dt, feature, examples, distance and alert: how far each training day is from the days before it.
+
+    Three features put every example into one class: its label, the magnitude of
+    its history length, and the type of its latest action. ``distance`` is half the
+    summed difference between the classes' shares of the day and of the latest
+    ``reference_days`` earlier days that have examples: 0 if alike, 1 if nothing is
+    shared, null for the first day. ``alert`` is a distance above ``limit``.
+    """
+    length = history_length("action_types")
+    classes = {
+        "label": F.coalesce(F.col("is_order").cast("string"), F.lit("null")),
+        "history": F.when(length == 0, "0").otherwise(F.least(F.length(length.cast("string")), F.lit(4)).cast("string")),
+        "latest_type": F.get("action_types", F.lit(0)).cast("string"),
+    }
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), value.alias("class")) for name, value in classes.items()]))
+    counts = examples.select("dt", each).groupBy("dt", "feature", "class").agg(F.count(F.lit(1)).alias("_n"))
+    every = [F.struct(F.lit(name).alias("feature"), F.lit(value).alias("class")) for name, values in DRIFT_CLASSES.items() for value in values]
+    grid = counts.select("dt").distinct().select("dt", F.inline(F.array(*every)))
+    earlier = Window.partitionBy("feature", "class").orderBy("dt").rowsBetween(-reference_days, -1)
+    of_day = Window.partitionBy("dt", "feature")
+    share = lambda n: F.col(n) / F.sum(n).over(of_day)
+    compared = (
+        grid.join(counts, ["dt", "feature", "class"], "left")
+        .withColumn("_n", F.coalesce("_n", F.lit(0)))
+        .withColumn("_before", F.sum("_n").over(earlier))
+        .select("dt", "feature", "_n", F.abs(share("_n") - share("_before")).alias("_apart"))
+    )
+    distance = F.sum("_apart") / 2
+    return compared.groupBy("dt", "feature").agg(
+        F.sum("_n").alias("examples"), distance.alias("distance"), F.coalesce(distance > limit, F.lit(False)).alias("alert")
+    )
+
+
+def shown_order_quality(impressions: DataFrame) -> DataFrame:
+    """day, rankings, mrr and ndcg: how near the top the shown rankings had the items that were ordered.
+
+    Only rankings with an ordered item count. ``mrr`` is the mean of 1 / position
+    of the first one, ``ndcg`` the mean discounted gain over that of a ranking
+    with all of them at the top.
+    """
+    gain = lambda places: F.aggregate(places, F.lit(0.0), lambda total, place: total + 1 / F.log2(place + 1))
+    marked = F.transform("impressions", lambda e, i: F.when(e["is_order"], i + 1))
+    ordered = impressions.select(parse_day("dt").alias("day"), F.array_compact(marked).alias("_at")).where(F.col("day").isNotNull() & (F.size("_at") > 0))
+    best = F.sequence(F.lit(1), F.size("_at"))
+    return ordered.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rankings"), F.avg(1 / F.get("_at", F.lit(0))).alias("mrr"), F.avg(gain("_at") / gain(best)).alias("ndcg")
+    )

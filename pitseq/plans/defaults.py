@@ -27,3 +27,7 @@ SHARDS = 4
 BATCH_SIZE = 256
 # Days that clicks and carts must be past the start of a training day before it is released.
 RELEASE_DELAY_DAYS = 3
+# Days of rankings that are labelled from the logs, and how long after showing an action counts.
+LABELLED_FROM, LABELLED_TO, LABEL_DAYS = "2025-08-11", "2025-08-24", 7
+# Of the shown items that were not ordered, one in so many is kept; distance from earlier days that raises an alert.
+KEEP_ONE_IN, DRIFT_LIMIT = 10, 0.1

@@ -552,3 +552,48 @@ SELECT * FROM ({_backfill("1900-01-01", "2999-12-31", P.N)})
 WHERE dt <= (SELECT CAST(timezone('UTC', max(click_time)) AS DATE) FROM item_clicks) - {P.RELEASE_DELAY_DAYS}
   AND dt <= (SELECT CAST(timezone('UTC', max(occurred_at)) AS DATE) FROM add_to_carts) - {P.RELEASE_DELAY_DAYS}
 """
+
+
+def _label(table: str, item: str, when: str) -> str:
+    return f"coalesce(EXISTS (SELECT 1 FROM {table} a WHERE a.customer_id = s.customer_id AND a.{item} = s.e.item_id AND {when}), false)"
+
+
+_UTC_DAY = "CAST(timezone('UTC', s.shown_at) AS DATE)"
+
+TRAINING_LABELS_FROM_LOGS_SQL = f"""
+SELECT s.shown_at, s.customer_id, CAST(s.position AS INTEGER) AS position, s.e.item_id AS item_id, s.e.is_order AS is_order,
+       {_label("item_clicks", "item_id", f"a.click_time >= s.shown_at AND a.click_time < s.shown_at + INTERVAL {24 * P.LABEL_DAYS} HOUR")} AS clicked,
+       {_label("add_to_carts", "config_id", f"a.occurred_at >= s.shown_at AND a.occurred_at < s.shown_at + INTERVAL {24 * P.LABEL_DAYS} HOUR")} AS carted,
+       {_label("previous_orders", "config_id", f"a.order_date >= {_UTC_DAY} AND a.order_date < {_UTC_DAY} + {P.LABEL_DAYS}")} AS ordered
+FROM (SELECT shown_at, customer_id, generate_subscripts(impressions, 1) - 1 AS position, unnest(impressions) AS e FROM timed_impressions) s
+WHERE {_UTC_DAY} BETWEEN DATE '{P.LABELLED_FROM}' AND DATE '{P.LABELLED_TO}'
+"""
+
+SHOWN_ORDER_QUALITY_SQL = f"""
+WITH r AS (
+  SELECT {_day('dt')} AS day, list_filter(range(1, len(impressions) + 1), lambda i: coalesce(impressions[i].is_order, false)) AS places FROM impressions
+)
+SELECT day, count(*) AS rankings, avg(1.0 / places[1]) AS mrr,
+       avg(list_sum(list_transform(places, lambda p: 1 / log2(p + 1))) / list_sum(list_transform(range(1, len(places) + 1), lambda p: 1 / log2(p + 1)))) AS ndcg
+FROM r WHERE day IS NOT NULL AND len(places) > 0 GROUP BY day
+"""
+
+TRAINING_DAY_DRIFT_SQL = f"""
+WITH e AS ({TRAINING_SET_BACKFILL_SQL}),
+c AS (
+  SELECT dt, 'label' AS feature, coalesce(CAST(is_order AS VARCHAR), 'null') AS class FROM e
+  UNION ALL SELECT dt, 'history', CASE WHEN {_LENGTH} = 0 THEN 'none' WHEN {_LENGTH} < 10 THEN 'a' WHEN {_LENGTH} < 100 THEN 'b' WHEN {_LENGTH} < 1000 THEN 'c' ELSE 'd' END FROM e
+  UNION ALL SELECT dt, 'latest_type', CAST(action_types[1] AS VARCHAR) FROM e
+),
+days AS (SELECT dt, row_number() OVER (ORDER BY dt) AS i, count(*) AS examples FROM e GROUP BY dt),
+shares AS (
+  SELECT d.dt, f.feature, f.class, d.examples,
+         (SELECT count(*) FROM c WHERE c.dt = d.dt AND c.feature = f.feature AND c.class = f.class) / d.examples AS own,
+         (SELECT count(*) FROM c JOIN days b ON b.dt = c.dt WHERE b.i BETWEEN d.i - 7 AND d.i - 1 AND c.feature = f.feature AND c.class = f.class)
+           / nullif((SELECT sum(examples) FROM days b WHERE b.i BETWEEN d.i - 7 AND d.i - 1), 0) AS reference
+  FROM days d, (SELECT DISTINCT feature, class FROM c) f
+)
+SELECT dt, feature, any_value(examples) AS examples, sum(abs(own - reference)) / 2 AS distance,
+       coalesce(sum(abs(own - reference)) / 2 > {P.DRIFT_LIMIT}, false) AS alert
+FROM shares GROUP BY dt, feature
+"""

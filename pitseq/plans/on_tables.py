@@ -12,6 +12,8 @@ take them explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from pitseq.operators.impressions import explode_impressions as _explode
 from pitseq.operators.impressions import filter_impression_days
 from pitseq.operators.impressions import impressions_for_date as _for_date
 from pitseq.plans import defaults as P
-from pitseq.plans import compact, daily_runs, jobs, shown_time
+from pitseq.plans import compact, daily_runs, jobs, labels, shown_time
 from pitseq.plans import training as tr
 from pitseq.session import work_path
 from pitseq.sources.sinks import read_days
@@ -39,6 +41,12 @@ def _src(spark: SparkSession, root: str):
     return read_sources(spark, root)
 
 
+def _earlier_actions(spark: SparkSession, root: str, lookback_days: int | None = None) -> DataFrame:
+    """Actions filed before the process day, bounded in the scans themselves."""
+    day = as_day(P.DAY)
+    return actions_from(_src(spark, root), None if lookback_days is None else day - dt.timedelta(days=lookback_days), day)
+
+
 # --- Actions, candidates, histories -------------------------------------------------
 
 
@@ -59,23 +67,23 @@ def impressions_for_date(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_recent_actions(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's latest N actions before the day, numbered newest first."""
-    ranked = rank_recent_actions(actions_from(_src(spark, root)), P.DAY, P.N)
+    ranked = rank_recent_actions(_earlier_actions(spark, root), P.DAY, P.N)
     return ranked.select("customer_id", "item_id", "action_type", "action_time", "day", F.col("rank").cast("int"))
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     """Latest N actions before the day as two aligned zero-padded sequences."""
-    return _customer_history(actions_from(_src(spark, root)), P.DAY, P.N)
+    return _customer_history(_earlier_actions(spark, root), P.DAY, P.N)
 
 
 def customer_history_salted(spark: SparkSession, root: str) -> DataFrame:
     """The same histories, computed through S salt buckets per customer."""
-    return _customer_history(actions_from(_src(spark, root)), P.DAY, P.N, salt_buckets=P.SALT_BUCKETS)
+    return _customer_history(_earlier_actions(spark, root), P.DAY, P.N, salt_buckets=P.SALT_BUCKETS)
 
 
 def customer_history_lookback(spark: SparkSession, root: str) -> DataFrame:
     """Histories restricted to the lookback window [D - L, D)."""
-    return _customer_history(actions_from(_src(spark, root)), P.DAY, P.N, lookback_days=P.LOOKBACK_DAYS)
+    return _customer_history(_earlier_actions(spark, root, P.LOOKBACK_DAYS), P.DAY, P.N, lookback_days=P.LOOKBACK_DAYS)
 
 
 # --- Training sets -------------------------------------------------------------------
@@ -157,6 +165,17 @@ def shown_time_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def training_labels_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every shown item with whether the customer clicked, carted or ordered it in the week after."""
+    rankings = read_table(spark, root, "timed_impressions")
+    return labels.labels_from_logs(rankings, _src(spark, root), P.LABELLED_FROM, P.LABELLED_TO, P.LABEL_DAYS)
+
+
+def negative_sampled_training_days(spark: SparkSession, root: str) -> DataFrame:
+    """The 14-day backfill with all ordered items and a weighted tenth of the others."""
+    return labels.negative_sampled_training_days(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N, P.SEED, P.KEEP_ONE_IN)
+
+
 def training_day_lineage(spark: SparkSession, root: str) -> DataFrame:
     """The source days that feed the histories of each training day."""
     return tr.training_day_lineage(_src(spark, root), P.FIRST_DAY, P.LAST_DAY, P.N)
@@ -177,7 +196,7 @@ def action_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def time_since_last_click(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, time from the last click before the day to its start."""
-    return feats.time_since_last_click(actions_from(_src(spark, root)), P.DAY)
+    return feats.time_since_last_click(_earlier_actions(spark, root), P.DAY)
 
 
 def rolling_order_count(spark: SparkSession, root: str) -> DataFrame:
@@ -207,6 +226,11 @@ def history_type_mix(spark: SparkSession, root: str) -> DataFrame:
     return quality.history_type_mix(_backfill(spark, root))
 
 
+def training_day_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """How far each training day's labels and histories are from those of the days before it."""
+    return quality.training_day_drift(_backfill(spark, root), P.DRIFT_LIMIT)
+
+
 def quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per training day: rows, labels, cold starts and history-length range; stored beside them for alerting."""
     out = _written_backfill(spark, root, P.N)
@@ -230,7 +254,7 @@ def approx_training_range_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def history_truncation_report(spark: SparkSession, root: str) -> DataFrame:
     """How many customers have histories as of the day, and how many are cut at N."""
-    return quality.history_truncation_report(actions_from(_src(spark, root)), P.DAY, P.N)
+    return quality.history_truncation_report(_earlier_actions(spark, root), P.DAY, P.N)
 
 
 # --- Source checks ----------------------------------------------------------------------
@@ -456,12 +480,12 @@ def normalize_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def point_in_time_filter(spark: SparkSession, root: str) -> DataFrame:
     """Actions of known customers whose day is before the process day."""
-    return before_day(actions_from(_src(spark, root)), P.DAY)
+    return before_day(_earlier_actions(spark, root), P.DAY)
 
 
 def lookback_filter(spark: SparkSession, root: str) -> DataFrame:
     """Actions of known customers whose day lies in [D - L, D)."""
-    return before_day(actions_from(_src(spark, root)), P.DAY, P.LOOKBACK_DAYS)
+    return before_day(_earlier_actions(spark, root, P.LOOKBACK_DAYS), P.DAY, P.LOOKBACK_DAYS)
 
 
 def filter_impression_day(spark: SparkSession, root: str) -> DataFrame:
@@ -471,10 +495,15 @@ def filter_impression_day(spark: SparkSession, root: str) -> DataFrame:
 
 def salted_top_n(spark: SparkSession, root: str) -> DataFrame:
     """Long-form histories through S salt buckets; equal to the unsalted ranking."""
-    ranked = rank_recent_actions(actions_from(_src(spark, root)), P.DAY, P.N, salt_buckets=P.SALT_BUCKETS)
+    ranked = rank_recent_actions(_earlier_actions(spark, root), P.DAY, P.N, salt_buckets=P.SALT_BUCKETS)
     return ranked.select("customer_id", "item_id", "action_type", "action_time", "day", F.col("rank").cast("int"))
 
 
 def impressions_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per impression day: ranking and item volumes, list faults and label counts."""
     return quality.impressions_profile(_src(spark, root).impressions)
+
+
+def shown_order_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how near the top the shown rankings had the ordered items."""
+    return quality.shown_order_quality(_src(spark, root).impressions)
