@@ -18,6 +18,7 @@ import zlib
 from array import array
 from base64 import b64decode
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from operator import itemgetter
 
@@ -47,12 +48,10 @@ class Encoder:
 
     def __init__(self, ranks: bytes):
         merges = {b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+        self.encode, self.encode_all = encoding.encode_ordinary, partial(encoding.encode, allowed_special="all")
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text)
-
     def part(self, word: str) -> bytes:
         if len(self.known) >= CACHE_WORDS:
             self.known.clear()
@@ -60,6 +59,8 @@ class Encoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return array("I", self.encode_all(text)).tobytes()
         first, *rest = LONE_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ")
         known = self.known.get
         return b"".join([array("I", self.encode(first)).tobytes(), *[known(w) or self.part(w) for w in rest]])
