@@ -6,7 +6,7 @@ the most is where the article's blocks stand side by side. The lowest density
 on the path from there up to the body is the threshold: the text is taken from
 all of the highest elements below the body that reach it, with the headings that
 lead to them, without inner containers that fall below the threshold and
-consist mostly of links.
+consist mostly of links, unless the page marks them as part of its article.
 
 Elements that are never part of an article (menus, footers, forms, adverts,
 comments and the like, told by their tag, role, class or id) are left out
@@ -24,15 +24,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# A quote opens a value only after an equals sign, so a stray one doesn't swallow the page.
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?][^>]*>", re.S)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NAMING = {"class", "id", "role"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 #: Tags that an opening tag of the key closes, and the elements that such closing stays within.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "body", "html", "div", "article", "section", "main"}
-NEVER_TEXT = {"nav", "footer", "aside", "form", "head", "button", "select", "menu", "dialog"} | RAW
+NEVER_TEXT = {"nav", "footer", "aside", "head", "button", "select", "menu", "dialog"} | RAW
 #: Whole names of classes, ids and roles, and compounds that name the same things; "no-sidebar" or "entry-header" are neither.
 BOILERPLATE = re.compile(
     r"(?:ads?|adverts?|advertisement|advertising|banner|sponsored|promo|comments?|respond|disqus|reviews|replies|nav|navbar|navigation|menu|breadcrumbs?|footer"
@@ -61,14 +63,22 @@ class Node:
 def _named_boilerplate(tag: str, rest: str) -> bool:
     if "=" not in rest or tag in ("article", "main"):
         return False
-    return any(BOILERPLATE.fullmatch(name) for m in NAMED.finditer(rest) for name in next(filter(None, m.groups()), "").split())
+    values = ("".join(filter(None, value)) for name, *value in ATTRIBUTE.findall(rest) if name.lower() in NAMING)
+    return any(BOILERPLATE.fullmatch(name) for value in values for name in value.split())
+
+
+def _next_token(html: str, at: int) -> re.Match | None:
+    """The next tag or comment; where no closing bracket is ahead, only an open comment can follow."""
+    if html.find(">", at) < 0:
+        at = html.find("<!--", at)
+    return TOKEN.search(html, at) if at >= 0 else None
 
 
 def parse(html: str) -> Node:
     """The page's tree without boilerplate elements; unclosed and stray tags are tolerated."""
     root = node = Node("body", None)
     at, named, articles = 0, [], []
-    while found := TOKEN.search(html, at):
+    while found := _next_token(html, at):
         if found.start() > at:
             node = _add_text(node, html[at : found.start()])
         at, tag = found.end(), (found["tag"] or "").lower()
@@ -107,7 +117,7 @@ def parse(html: str) -> Node:
             node.parts.append(child)
             if tag in ("article", "main"):
                 articles.append(child)
-            elif _named_boilerplate(tag, found["rest"]):
+            elif tag == "form" or _named_boilerplate(tag, found["rest"]):
                 child.left_out = True
                 named.append(child)
         node = child  # what stands in a boilerplate element is parsed too, as it tells where the element ends
@@ -118,7 +128,7 @@ def parse(html: str) -> Node:
 
 
 def _drop_named(root: Node, named: list[Node], articles: list[Node]) -> None:
-    """Take out the elements with names of boilerplate, except those that hold the page's article.
+    """Take out forms and elements with names of boilerplate, except those that hold the page's article.
 
     That is an article or main element or, on pages without one, most of the text outside links.
     """
@@ -180,6 +190,12 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
+def _in_article(node: Node | None) -> bool:
+    while node is not None and node.tag not in ("article", "main"):
+        node = node.parent
+    return node is not None
+
+
 def _blocks(node: Node, least: float) -> Iterator[str]:
     """Text of each block below an element, in page order."""
     run: list[str] = []
@@ -193,7 +209,7 @@ def _blocks(node: Node, least: float) -> Iterator[str]:
             run.append(part)
         elif part.tag in INLINE:
             todo += reversed(part.parts)
-        elif not (part is not node and part.density < least and part.link_tags > 1 and part.link_chars > part.chars / 2):
+        elif not (part is not node and part.tag != "p" and part.density < least and part.link_tags > 1 and part.link_chars > part.chars / 2) or _in_article(part):
             todo += [None, *reversed(part.parts), None]
     yield "".join(run)
 
