@@ -125,7 +125,7 @@ def _repair_parts(parts: DataFrame) -> DataFrame:
         "conv_id", "part", F.udf(lambda *turns: symbols(*turns), "string")("roles", "texts", "_earlier").alias("_symbols"), F.array_distinct("turns").alias("_turns")
     )
 
-    def together(rows: list) -> tuple:
+    def together(rows):
         turns = [r["_symbols"] for r in rows]
         cost, edits = T.cheapest_edits(turns)
         counts = [missing_turns(r["_turns"] for r in rows), *T.faults("".join(turns)), cost, "".join(e for _, e in edits)]
