@@ -8,9 +8,10 @@ shuffle). Results are small tables keyed by source, day or column.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,20 +64,52 @@ def history_type_mix(examples: DataFrame) -> DataFrame:
     )
 
 
+PROFILE = (
+    "dt date, rows bigint, orders bigint, null_labels bigint, label_rate double, cold_start_rate double, "
+    "min_history int, mean_history double, max_history int"
+)
+
+
+def _profile(length: Column, of: Callable[[Column], Column] = lambda value: value) -> list[Column]:
+    """The aggregates of a profile after its day; ``of`` may take away the values of other days."""
+    labelled = F.count(of(F.col("is_order")))
+    return [
+        F.count(of(F.lit(1))).alias("rows"),
+        F.count_if(of(F.col("is_order"))).alias("orders"),
+        F.count_if(of(F.col("is_order").isNull())).alias("null_labels"),
+        F.when(labelled > 0, F.count_if(of(F.col("is_order"))) / labelled).alias("label_rate"),
+        F.avg(of((length == 0).cast("double"))).alias("cold_start_rate"),
+        F.min(of(length)).cast("int").alias("min_history"),
+        F.avg(of(length.cast("double"))).alias("mean_history"),
+        F.max(of(length)).cast("int").alias("max_history"),
+    ]
+
+
 def quality_profile(examples: DataFrame) -> DataFrame:
     """Per dt: rows, orders, null_labels, label_rate, cold_start_rate, min/mean/max history."""
-    length = history_length("action_types")
-    labelled = F.count("is_order")
-    return examples.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("is_order")).alias("orders"),
-        F.count_if(F.col("is_order").isNull()).alias("null_labels"),
-        F.when(labelled > 0, F.count_if(F.col("is_order")) / labelled).alias("label_rate"),
-        F.avg((length == 0).cast("double")).alias("cold_start_rate"),
-        F.min(length).cast("int").alias("min_history"),
-        F.avg(length.cast("double")).alias("mean_history"),
-        F.max(length).cast("int").alias("max_history"),
-    )
+    return examples.groupBy("dt").agg(*_profile(history_length("action_types")))
+
+
+def observe_profile(examples: DataFrame, days: list[_dt.date]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``examples`` to write as they are, and their ``quality_profile``, which is at hand once they are written.
+
+    The figures are taken while the rows pass to the one action that consumes
+    them, so the written days need not be read again.
+    """
+    observed, spark = Observation(), examples.sparkSession
+    metrics = [
+        m.alias(f"{i}_{j}")
+        for i, day in enumerate(days)
+        for j, m in enumerate(_profile(F.col("_length"), lambda value, day=day: F.when(F.col("dt") == F.lit(day), value)))
+    ]
+    passing = examples.withColumn("_length", history_length("action_types")).observe(observed, *metrics).drop("_length")
+
+    def profile() -> DataFrame:
+        figures = observed.get
+        rows = [(day, *[figures[f"{i}_{j}"] for j in range(len(metrics) // len(days))]) for i, day in enumerate(days)]
+        return spark.createDataFrame([r for r in rows if r[1]], PROFILE)
+
+    return passing, profile
 
 
 def output_invariant_check(examples: DataFrame, n: int) -> DataFrame:

@@ -37,7 +37,7 @@ from pitseq.operators.history import (
 )
 from pitseq.operators.impressions import impressions_for_date, impressions_for_days
 from pitseq.operators.joins import attach_history
-from pitseq.operators.quality import quarantine_reason, source_day, union_all
+from pitseq.operators.quality import observe_profile, quarantine_reason, source_day, union_all
 from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.sinks import (
     STATE,
@@ -53,6 +53,10 @@ from pitseq.sources.sinks import (
 from pitseq.sources.tables import Sources, read_sources
 
 
+# Folder under an output root for the profiles of its days.
+QUALITY = "_quality"
+
+
 def _chunks(days: list[_dt.date], size: int) -> list[list[_dt.date]]:
     """Split days into runs of consecutive days of at most ``size`` days."""
     out: list[list[_dt.date]] = []
@@ -101,7 +105,8 @@ def backfill_training_job(
     Days are built in chunks of consecutive unfinished days; each chunk is
     one backfill plan and one write, then recorded in the manifest. A stop
     between chunks loses nothing: the same call continues with the rest. After
-    a finished run, a new call builds all days anew.
+    a finished run, a new call builds all days anew. Each day's quality profile,
+    taken while it is written, is stored under ``<out_root>/_quality``.
     ``stop_after_chunks`` ends the run early (to exercise a restart).
     """
     days = day_range(first, last)
@@ -114,7 +119,10 @@ def backfill_training_job(
         if stop_after_chunks is not None and i >= stop_after_chunks:
             return read_days(spark, out_root, days[0], days[-1])
         shown = impressions_for_days(sources.impressions, chunk).select("dt").distinct().collect()
-        write_days(training_set_backfill(sources, chunk[0], chunk[-1], n), out_root, chunk, {r["dt"] for r in shown})
+        present = {r["dt"] for r in shown}
+        examples, profile = observe_profile(training_set_backfill(sources, chunk[0], chunk[-1], n), chunk)
+        write_days(examples, out_root, chunk, present)
+        write_days(profile(), f"{out_root.rstrip('/')}/{QUALITY}", chunk, present)
         record_days(spark, out_root, "training", params, chunk, run_id)
     finish_run(spark, out_root, "training", params, run_id)
     return read_days(spark, out_root, days[0], days[-1])

@@ -234,8 +234,8 @@ def training_day_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
 def quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per training day: rows, labels, cold starts and history-length range; stored beside them for alerting."""
     out = _written_backfill(spark, root, P.N)
-    quality.quality_profile(read_days(spark, out)).write.mode("overwrite").parquet(f"{out}/_quality")
-    return spark.read.parquet(f"{out}/_quality")
+    profile = read_days(spark, f"{out}/{jobs.QUALITY}")
+    return profile.select("dt", *[c for c in profile.columns if c != "dt"])
 
 
 def approx_history_length_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pitseq.operators.batching import shuffle_batches
 from pitseq.operators import erasure
 from pitseq.operators.erasure import erase_from_partitioned
 from pitseq.operators.history import customer_history
+from pitseq.operators.quality import quality_profile
 from pitseq.plans import daily_runs, jobs
 from pitseq.plans.training import training_set, training_set_backfill
 from pitseq.sources.sinks import read_days
@@ -284,3 +285,12 @@ def test_erasure_between_daily_runs_leaves_nothing_to_come_back(spark, scratch):
     left = training_set_backfill(src, FIRST, LAST, 5).where("customer_id not in (71, 75)")
     assert rows(read_days(spark, out)) == rows(left)
     assert daily_runs.histories(spark, out, 5, dt.date(2025, 6, 24)).where("customer_id in (71, 75)").isEmpty()
+
+
+def test_the_profile_observed_while_writing_equals_one_over_the_written_days(spark, scratch):
+    src = scenario_sources(spark)
+    for sources in (src, src.replace(impressions=src.impressions.where("dt not like '%2025-06-23'"))):
+        jobs.backfill_training_job(spark, sources, scratch, FIRST, LAST, 5, chunk_days=2)
+        stored = read_days(spark, f"{scratch}/{jobs.QUALITY}")
+        expected = quality_profile(read_days(spark, scratch))
+        assert rows(stored.select(*expected.columns)) == rows(expected)
