@@ -2,53 +2,70 @@
 
 Exact repeats share a hash. For near repeats, lines are joined by segments: a
 line within t edits of another has one of the other's t + 1 segments unchanged,
-near the same place. Every line puts its own segments into an index by segment
-number and line length, and probes it with the few substrings that could match
-a segment of a line as long as itself or up to t characters shorter. Lines that
-meet there are verified with a banded bit-parallel edit distance.
-
-Lines come in the order of document id and line number; a line goes if an
+shifted by no more characters than segments stand before it. Every line puts
+its own segments into an index by segment number, threshold and segment length,
+and probes it with the few substrings that could match a segment of a line as
+long as itself or up to t characters shorter. Lines that meet there are
+verified with a banded bit-parallel edit distance.
+
+A segment is known by one part of it, the one with the smallest hash. Substrings
+that start side by side mostly share that part, so a line has about as many
+probes as segments, although each may be shifted.
+
+The threshold grows with the length of the shorter line, see ``allowed_edits``.
+Lines come in the order of document id, row and line number; a line goes if an
 earlier one equals it or lies within the threshold. Blank lines always stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitseq.llm.storage import written
 
-EDITS = 2
+#: Shorter lines differ in all they say where one character differs; they go only as exact repeats.
+MIN_CHARS = 15
+#: From 96 characters on, one edit is allowed for so many characters: a changed word in a line of 300.
+CHARS_PER_EDIT = 32
+#: Longer lines than ``MAX_EDITS`` x ``CHARS_PER_EDIT`` characters are allowed no more edits than those.
+MAX_EDITS = 32
 #: Seed with which Spark's ``xxhash64`` hashes a string.
 HASH_SEED = 42
-#: Shorter lines are too alike by chance; they go only as exact repeats.
-MIN_CHARS = 30
+#: Characters whose hashes are taken at a time.
+CELLS = 1_000_000
 #: Indexed lines that one task holds of one key; more are split, and the probes sent to each part.
 BLOCK = 4096
 #: Most line hashes that are sent to every task to fetch their texts; more are joined by a shuffle.
 BROADCAST_LINES = 2_000_000
 
 
-def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and end of each of the ``edits`` + 1 segments of a line of ``length`` characters."""
-    cuts = [length * i // (edits + 1) for i in range(edits + 2)]
-    return list(zip(cuts, cuts[1:]))
+def allowed_edits(length: int) -> int:
+    """Edits within which another line of ``length`` characters or more repeats one of ``length``."""
+    if length < 30:
+        return int(length >= MIN_CHARS)
+    return min(max(2, length // CHARS_PER_EDIT), MAX_EDITS)
+
 
+def segment_length(length: int) -> int:
+    """Length of the segments of a line; from 96 characters on the same for all lines with one threshold."""
+    edits = allowed_edits(length)
+    return (length if edits < 3 else edits * CHARS_PER_EDIT) // (edits + 1)
 
-def probes(length: int, edits: int) -> list[tuple[int, int, int, int]]:
-    """``number, shorter, start, end`` of each substring that can match segment ``number`` of a line ``shorter`` characters shorter."""
-    out = []
-    for shorter in range(edits + 1):
-        for i, (a, b) in enumerate(segments(length - shorter, edits)):
-            # Edits before and after the segment are within the threshold together, and so is what shifts it.
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
-            out += [(i, shorter, a + s, b + s) for s in range(low, high + 1) if a + s >= 0 and b + s <= length]
-    return out
+
+@cache
+def shapes() -> list[tuple[int, int, int, int]]:
+    """``edits, size, shortest, longest``: thresholds and segment lengths with the lengths of the lines that have them."""
+    found: dict[tuple[int, int], list[int]] = {}
+    for n in range(MIN_CHARS, MAX_EDITS * CHARS_PER_EDIT + 1):
+        found.setdefault((allowed_edits(n), segment_length(n)), []).append(n)
+    return [(*shape, n[0], n[-1] if shape[0] < MAX_EDITS else 1 << 62) for shape, n in found.items()]
 
 
 def distance_within(a: str, b: str, limit: int) -> int | None:
@@ -89,33 +106,60 @@ def distance_within(a: str, b: str, limit: int) -> int | None:
     return score if score <= limit else None
 
 
-def _key(segment: str, length: int, number: int) -> int:
-    return xxhash.xxh64_intdigest(segment, length * 16 + number)
-
-
-def _first_shared(line: str, other: str, edits: int) -> int:
-    """Key of the first segment of ``other`` that a probe of ``line`` finds."""
-    cuts, gap = segments(len(other), edits), len(line) - len(other)
-    return next((_key(line[a:b], len(other), i) for i, shorter, a, b in probes(len(line), edits) if shorter == gap and line[a:b] == other[slice(*cuts[i])]), 0)
-
-
-def _keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+def _smallest(codes: np.ndarray, size: int) -> np.ndarray:
+    """For every start in the rows of ``codes``, the smallest hash of the parts of the ``size`` characters from there."""
+    part = size if size < 20 else size - size // 3
+    width = codes.shape[1]
+    powers = np.cumprod(np.full(width, 0x9E3779B97F4A7C15, np.uint64))
+    back = np.cumprod(np.full(width, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
+    mixed = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(32)
+    sums = np.zeros((len(codes), width + 1), np.uint64)
+    np.cumsum(mixed * powers, axis=1, out=sums[:, 1:])
+    hashes = (sums[:, part:] - sums[:, :-part]) * back[: width + 1 - part]
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(32)
+    reach, parts = 1, size - part + 1
+    while reach < parts:  # each step doubles how many parts the minimum covers
+        step = min(reach, parts - reach)
+        hashes = np.minimum(hashes[:, :-step], hashes[:, step:])
+        reach += step
+    return hashes
+
+
+def line_keys(lines: list[str], edits: int, size: int, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``key, number of the line, indexed`` by which ``lines`` meet lines of one shape."""
+    width = (edits + 1) * size + edits
+    codes = np.frombuffer("".join(line[:width].ljust(width, "\0") for line in lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    hashes = _smallest(codes.reshape(-1, width), size)
+    # Some unchanged segment has exactly as many edits before it as segments; the rest of the threshold bounds shifts to the left.
+    places = [(i, shift) for i in range(edits + 1) for shift in range(-min(i, edits - i), i + 1)]
+    number, shift = np.array(places).T
+    start = number * size + shift
+    lengths = np.array([len(line) for line in lines])
+    found = hashes[:, start]
+    new = np.ones(found.shape, bool)
+    new[:, 1:] = (found[:, 1:] != found[:, :-1]) | (number[1:] != number[:-1])
+    new &= start + size <= lengths[:, None]
+    indexed = (found == hashes[:, number * size]) & ((lengths >= shortest) & (lengths <= longest))[:, None]
+    keys = (found ^ (number + 64 * edits + 4096 * size).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return keys[new], np.nonzero(new)[0], indexed[new]
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index and probe keys of every distinct long line of a batch: ``key, line, indexed``."""
-    plans: dict[int, list[tuple[int, int, int, int]]] = {}
     for batch in batches:
-        keys, lines, indexed = [], [], []
-        for line in {line for text in batch.column(0) for line in (text.as_py() or "").split("\n") if len(line) >= MIN_CHARS}:
-            n = len(line)
-            if n not in plans:
-                plans[n] = probes(n, edits)
-            own = set(segments(n, edits))
-            h = xxhash.xxh64_intdigest(line, HASH_SEED)
-            for i, shorter, a, b in plans[n]:
-                keys.append(_key(line[a:b], n - shorter, i))
-                lines.append(h)
-                indexed.append(not shorter and (a, b) in own)
-        columns = [pa.array(np.array(c, np.uint64).view(np.int64)) for c in (keys, lines)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(indexed, pa.bool_())], ["key", "line", "indexed"])
+        lines = sorted({line for text in batch.column(0) for line in (text.as_py() or "").split("\n") if len(line) >= MIN_CHARS}, key=len)
+        lengths = np.array([len(line) for line in lines])
+        names = np.array([xxhash.xxh64_intdigest(line, HASH_SEED) for line in lines], np.uint64)
+        for edits, size, shortest, longest in shapes():
+            first, end = np.searchsorted(lengths, shortest), np.searchsorted(lengths, longest + edits, "right")
+            step = CELLS // ((edits + 1) * size + edits)
+            for at in range(first, end, step):
+                key, line, indexed = line_keys(lines[at : min(end, at + step)], edits, size, shortest, longest)
+                columns = [pa.array(c.view(np.int64)) for c in (key, names[at + line])]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(indexed)], ["key", "line", "indexed"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,93 +187,107 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kept(pa.Table.from_batches(held))
 
 
-def _verified(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each line near others of its block: how many, and the place of the first of them.
 
     Rows come by key and part, indexed lines first. A pair that meets under
-    several keys counts at the first segment it shares.
+    several keys counts at the smallest of them.
     """
     now, index, found = None, [], {}
 
-    def note(line: int, other: tuple[int, int]) -> None:
+    def note(line: int, other: tuple[int, int, int]) -> None:
         n, first = found.get(line, (0, other))
         found[line] = n + 1, min(first, other)
 
     def flush() -> pa.RecordBatch:
         rows = [(line, n, *first) for line, (n, first) in found.items()]
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], ["line", "links", "doc_id", "at"])
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)], ["line", "links", "doc_id", "row", "at"])
 
     for batch in batches:
-        for key, part, indexed, line, text, doc, at in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, part, indexed, line, text, doc, row, at, keys, own in zip(*(c.to_pylist() for c in batch.columns)):
             if (key, part) != now:
                 now, index = (key, part), []
-            for other, other_text, place in index:
-                a, b = text, other_text
-                if len(a) == len(b) and line < other:
-                    if not indexed:
-                        continue  # found where this line is the indexed one
-                    a, b = b, a
-                if _first_shared(a, b, edits) & (1 << 64) - 1 == key & (1 << 64) - 1 and distance_within(a, b, edits) is not None:
-                    note(line, place)
-                    note(other, (doc, at))
+            place = (-(1 << 63) if doc is None else doc, row, at)
+            this = (len(text), line, text, place, set(keys), set(own))
+            for other in index:
+                short, long = (this, other) if this[:2] < other[:2] else (other, this)
+                limit = allowed_edits(short[0])
+                if short is this and not indexed or long[0] - short[0] > limit or min(short[5] & long[4]) != key:
+                    continue  # too long, or found where the shorter line is indexed under the first shared key
+                if distance_within(long[2], short[2], limit) is not None:
+                    note(line, other[3])
+                    note(other[1], place)
             if indexed:
-                index.append((line, text, (doc, at)))
+                index.append(this)
         if len(found) > 10_000:
             yield flush()
     yield flush()
 
 
-def line_places(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, line`` of every line that is not blank, the line as its hash and ``at`` from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).where(F.rlike("text", F.lit(r"\S")))
-    return lines.select("doc_id", F.col("at").cast("bigint").alias("at"), F.xxhash64("text").alias("line"), "text")
+def line_hashes(text: Column) -> Column:
+    """Hash of each line of a text, null for blank lines; null for null texts."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(F.rlike(line, F.lit(r"\S")), F.xxhash64(line)))
 
 
-def near_lines(docs: DataFrame, firsts: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``line, links, near``: for each line within ``edits`` of others, how many and where the first of them stands.
+def near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``line, links, near``: for each line that nearly equals others, how many and where the first of them stands.
 
-    ``firsts`` has the place ``first`` (``doc_id, at``) of each distinct ``line``.
+    ``firsts`` has the place ``first`` (``doc_id, row, at``) of each distinct ``line``.
     """
-    keys = docs.select("text").mapInArrow(lambda b: _keys(b, edits), "key bigint, line bigint, indexed boolean")
+    keys = docs.select("text").mapInArrow(_keys, "key bigint, line bigint, indexed boolean")
     met = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "key bigint, line bigint, indexed boolean")
     met = written(met.groupBy("key", "line").agg(F.max("indexed").alias("indexed")), "line-keys")
-    lines = met.select("line").distinct()
-    send = F.broadcast if lines.count() <= BROADCAST_LINES else lambda df: df
-    texts = line_places(docs).join(send(lines), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
-    texts = texts.join(firsts, "line").select("line", "text", "first.*")
+    lines = met.groupBy("line").agg(F.collect_list("key").alias("keys"), F.collect_list(F.when(F.col("indexed"), F.col("key"))).alias("own"))
+    wanted = met.select("line").distinct()
+    send = F.broadcast if wanted.count() <= BROADCAST_LINES else lambda df: df
+    texts = docs.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
+    texts = texts.join(send(wanted), "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
+    texts = texts.join(firsts, "line").join(lines, "line").select("line", "text", "first.*", "keys", "own")
     parts = met.groupBy("key").agg(F.ceil(F.count_if("indexed") / BLOCK).cast("int").alias("parts"))
     rows = met.join(parts, "key").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = rows.withColumn("indexed", F.col("indexed") & (F.pmod("line", F.col("parts")) == F.col("part"))).join(texts, "line")
-    rows = rows.select("key", "part", "indexed", "line", "text", "doc_id", "at").repartition("key", "part").sortWithinPartitions("key", "part", F.desc("indexed"))
-    found = rows.mapInArrow(lambda b: _verified(b, edits), "line bigint, links bigint, doc_id bigint, at bigint")
-    return found.groupBy("line").agg(F.sum("links").alias("links"), F.min(F.struct("doc_id", "at")).alias("near"))
+    rows = rows.select("key", "part", "indexed", "line", "text", "doc_id", "row", "at", "keys", "own").repartition("key", "part").sortWithinPartitions("key", "part", F.desc("indexed"))
+    found = rows.mapInArrow(_verified, "line bigint, links bigint, doc_id bigint, row bigint, at bigint")
+    return found.groupBy("line").agg(F.sum("links").alias("links"), F.min(F.struct("doc_id", "row", "at")).alias("near"))
+
+
+def repeats_by_row(rows: DataFrame) -> DataFrame:
+    """``doc_id, row, n_lines, repeats, links`` of every row of ``doc_id, text, row``."""
+    hashes = written(rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), "row", line_hashes(F.col("text")).alias("lines")), "line-hashes")
+    places = hashes.select("doc_id", "row", F.posexplode("lines").alias("at", "line")).where("line is not null")
+    # Null ids come first, also where Python compares places.
+    here = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row", F.col("at").cast("bigint").alias("at"))
+    firsts = written(places.groupBy("line").agg(F.min(here).alias("first"), F.count("*").alias("n")), "line-firsts")
+    known = firsts.join(near_lines(rows, firsts.drop("n")), "line", "left").where("n > 1 or links is not null")
+    known = written(known, "repeated-lines")  # a join of two stored tables can split a line that very many documents have
+    gone = (here > F.col("first")) | F.coalesce(F.col("near") < F.col("first"), F.lit(False))
+    judged = places.join(known, "line").select("row", F.when(gone, F.col("at").cast("bigint")).alias("gone"), F.coalesce("links", F.lit(0)).alias("links"))
+    judged = judged.groupBy("row").agg(F.sort_array(F.collect_set("gone")).alias("repeats"), F.sum("links").alias("links"))
+    n_lines = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_lines")
+    none = F.array().cast("array<bigint>")
+    return hashes.select("doc_id", "row", n_lines).join(judged, "row", "left").select("doc_id", "row", "n_lines", F.coalesce("repeats", none).alias("repeats"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``doc_id, repeats, links`` of every document with a line that others equal or nearly equal.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_lines, repeats, links`` of every document.
 
     ``repeats`` are the numbers (from 0) of the lines that repeat an earlier one,
-    ``links`` is how many other distinct lines lie within ``edits`` of its lines.
-    Null and empty texts have no lines. Rows that share a ``doc_id`` count as one
-    document, and null ids come first.
+    ``links`` is how many other distinct lines nearly equal its lines. Null texts
+    have no lines. Rows that share a ``doc_id`` are documents of their own, and
+    null ids come first.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    places = written(line_places(docs).drop("text"), "line-places")
-    firsts = written(places.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "line-firsts")
-    known = firsts.join(near_lines(docs, firsts.drop("n"), edits), "line", "left").where("n > 1 or links is not null")
-    known = written(known, "repeated-lines")  # a join of two stored tables can split a line that very many documents have
-    here = F.struct("doc_id", "at")
-    gone = (here > F.col("first")) | F.coalesce(F.col("near") < F.col("first"), F.lit(False))
-    judged = places.join(known, "line").select("doc_id", F.when(gone, F.col("at")).alias("gone"), F.coalesce("links", F.lit(0)).alias("links"))
-    return judged.groupBy("doc_id").agg(F.sort_array(F.collect_set("gone")).alias("repeats"), F.sum("links").alias("links"))
-
-
-def without_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one; every document stays, if need be with an empty text."""
-    found = repeated_lines(docs, edits).where(F.size("repeats") > 0)
-    gone = found["repeats"]  # by table, as ``docs`` may have columns of any name
-    rest = F.filter(F.split(docs["text"], "\n"), lambda line, at: ~F.array_contains(gone, at.cast("bigint")))
-    text = F.when(gone.isNull(), docs["text"]).otherwise(F.array_join(rest, "\n")).alias("text")
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left")
-    return joined.select(*(text if c == "text" else docs[f"`{c}`"] for c in docs.columns))
+    return repeats_by_row(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))).drop("row")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without the lines that repeat an earlier one; every document stays, if need be with an empty text.
+
+    Rows are told apart by a number of their own, which is stored before use
+    since computing it again could change it.
+    """
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-lines")
+    found = repeats_by_row(rows.select("doc.doc_id", "doc.text", "row")).where(F.size("repeats") > 0).select("row", "repeats")
+    rest = F.filter(F.split("doc.text", "\n"), lambda line, at: ~F.array_contains("repeats", at.cast("bigint")))
+    text = F.when(F.col("repeats").isNull(), F.col("doc.text")).otherwise(F.array_join(rest, "\n"))
+    return rows.join(found, "row", "left").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

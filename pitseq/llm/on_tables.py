@@ -81,11 +81,8 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its lines, how many repeat an earlier line of the corpus and which, and its links to near lines."""
-    docs = read(spark, root, "documents")
-    found = line_dedup.repeated_lines(docs).withColumnRenamed("doc_id", "_doc")
-    joined = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")).join(found, F.col("doc_id") == F.col("_doc"), "left")
-    none = F.array().cast("array<bigint>")
-    return joined.select("doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"), F.coalesce("repeats", none).alias("repeats"), F.coalesce("links", F.lit(0)).alias("n_links"))
+    found = line_dedup.repeated_lines(read(spark, root, "documents"))
+    return found.select("doc_id", "n_lines", F.size("repeats").alias("n_repeats"), "repeats", F.col("links").alias("n_links"))
 
 
 def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from conftest_llm import ODD
+from pyspark.sql import functions as F
 
 from pitseq.llm import line_dedup, substrings
 
@@ -38,32 +39,64 @@ def test_banded_distance_equals_the_full_matrix():
         assert line_dedup.distance_within(a, b, limit) == (want if want <= limit else None)
 
 
+def test_near_lines_of_any_length_share_an_indexed_key():
+    rng = random.Random(3)
+    for length in [*range(15, 130), 300, 599, 600, 1023, 1024, 1060, 3000]:
+        for _ in range(12):
+            a = "".join(rng.choice("abcdefghij ") for _ in range(length))
+            long, short = sorted((a, edited(rng, a, line_dedup.allowed_edits(length))), key=len, reverse=True)
+            if len(short) < 15 or edit_distance(long[:1200], short[:1200]) > line_dedup.allowed_edits(len(short)):
+                continue
+            met = False
+            for shape in line_dedup.shapes():
+                if shape[2] <= len(short) <= shape[3]:
+                    own, _, indexed = line_dedup.line_keys([short], *shape)
+                    met = bool(set(own[indexed]) & set(line_dedup.line_keys([long], *shape)[0]))
+            assert met, (short, long)
+
+
 @pytest.mark.parametrize("block", [2, 4096])
 def test_repeated_lines_equal_brute_force(corpus, monkeypatch, block):
     monkeypatch.setattr(line_dedup, "BLOCK", block)
     rng = random.Random(5)
-    base = ["".join(rng.choice("abcdef") for _ in range(rng.randint(30, 50))) for _ in range(15)]
-    docs = {i: "\n".join(edited(rng, rng.choice(base), rng.randint(0, 3)) if rng.random() < 0.9 else rng.choice(["short", "", " "]) for _ in range(rng.randint(0, 4))) for i in range(150)}
-    lines = [(i, at, line) for i, text in docs.items() for at, line in enumerate(text.split("\n")) if line.strip()]
-    first, copies = {}, Counter(line for _, _, line in lines)
-    for i, at, line in lines:
-        first.setdefault(line, (i, at))
-    near = {a: [b for b in first if a != b and min(len(a), len(b)) >= 30 and abs(len(a) - len(b)) <= 2 and edit_distance(a, b) <= 2] for a in first}
-    want: dict[int, tuple[list[int], int]] = {}
-    for i, at, line in lines:
-        if copies[line] > 1 or near[line]:
-            gone, links = want.get(i, ([], 0))
-            goes = (i, at) > first[line] or any(first[o] < first[line] for o in near[line])
-            want[i] = gone + [at] * goes, links + len(near[line])
-    assert {r.doc_id: (r.repeats, r.links) for r in line_dedup.repeated_lines(corpus(docs)).collect()} == want
+    base = ["".join(rng.choice("abcdef") for _ in range(n)) for n in (10, 14, 15, 16, 22, 29, 30, 31, 40, 64, 95, 96, 130, 200, 333, 600)]
+
+    def near(line: str) -> str:
+        return edited(rng, line, rng.randint(0, line_dedup.allowed_edits(len(line)) + 1))
+
+    # Each text is a row of its own, although several share an id.
+    docs = [(i // 3, "\n".join(near(rng.choice(base)) if rng.random() < 0.9 else rng.choice(["short", "", " "]) for _ in range(rng.randint(0, 3)))) for i in range(100)]
+    docs = sorted(set(docs), key=docs.index)
+    lines = [(i, at, line) for i, (_, text) in enumerate(docs) for at, line in enumerate(text.split("\n")) if line.strip()]
+    copies = Counter(line for _, _, line in lines)
+    close = {a: [b for b in copies if a != b and abs(len(a) - len(b)) <= (t := line_dedup.allowed_edits(min(len(a), len(b)))) and t and edit_distance(a, b) <= t] for a in copies}
+    found = line_dedup.repeats_by_row(corpus(docs).select("doc_id", "text", F.monotonically_increasing_id().alias("row")).persist()).collect()
+    texts = {}
+    for r in corpus(docs).select("doc_id", "text", F.monotonically_increasing_id().alias("row")).collect():
+        texts[r.row] = (r.doc_id, r.text)
+    first: dict[str, tuple] = {}
+    for row, (doc, text) in sorted(texts.items(), key=lambda kv: (kv[1][0], kv[0])):
+        for at, line in enumerate(text.split("\n")):
+            first.setdefault(line, (doc, row, at))
+    assert len(found) == len(docs) and sum(len(c) for c in close.values()) > 100
+    for r in found:
+        here = [(at, line) for at, line in enumerate(texts[r.row][1].split("\n")) if line.strip()]
+        gone = [at for at, line in here if (r.doc_id, r.row, at) > first[line] or any(first[o] < first[line] for o in close[line])]
+        assert (r.repeats, r.links) == (gone, sum(len(close[line]) for _, line in here))
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(corpus):
+    docs = corpus([(1, "first line\nsecond line"), (2, "first line\nkept here"), (2, "also kept\nsecond line"), (2, "only here\nand here")])
+    texts = sorted(r.text for r in line_dedup.without_repeats(docs).collect())
+    assert texts == ["also kept", "first line\nsecond line", "kept here", "only here\nand here"]
 
 
 def test_removing_lines_keeps_documents_and_their_columns(corpus):
     docs = corpus([*ODD, (7, "same row\n\nown line"), (8, "own line")])
     kept = line_dedup.without_repeats(docs)
     assert kept.columns == docs.columns
-    texts = {r.doc_id: r.text for r in kept.collect()}
-    assert kept.count() == docs.count() and texts[1] is None and texts[7] == "\nown line" and texts[8] == "" and texts[4] == "same row"
+    texts = sorted((str(r.doc_id), str(r.text)) for r in kept.collect() if r.doc_id != 5)
+    assert texts == sorted([("1", "None"), ("2", ""), ("3", " \n\t "), ("None", "no id here"), ("4", "same row"), ("4", ""), ("7", "\nown line"), ("8", "")])
     assert line_dedup.without_repeats(docs.where("false")).count() == 0
 
 
