@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EDITS = 0.05
+#: Shorter items must stand in a text exactly, as whole words.
 MIN_CHARS = 30
+#: Short items of fewer words are everyday phrases and count only where they are a whole document.
+MIN_WORDS = 3
 BLOCK_CHARS = 20_000_000
 
 
@@ -59,14 +62,19 @@ def best_match(item: str, text: str) -> int:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not (text[start - 1 : start + 1].isalnum() and start) and not (text[end - 1 : end + 1].isalnum() and end < len(text))
+
+
 class Items:
     """Benchmark items with the automaton of their pieces."""
 
     def __init__(self, items: list[tuple[int, str]], edits: float):
-        self.items = [(i, t, int(len(t) * edits)) for i, t in items if len(t) >= MIN_CHARS]
+        self.items = [(i, t, int(len(t) * edits) if len(t) >= MIN_CHARS else 0) for i, t in items if len(t) >= MIN_CHARS or t.count(" ") + 1 >= MIN_WORDS]
         self.short = {}
         for i, t in items:
-            if 0 < len(t) < MIN_CHARS:
+            if 0 < len(t) < MIN_CHARS and t.count(" ") + 1 < MIN_WORDS:
                 self.short.setdefault(t, []).append(i)
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, k) in enumerate(self.items):
@@ -87,6 +95,10 @@ class Items:
                 starts.setdefault(n, set()).add(end + 1 - length - at)
         for n, near in starts.items():
             i, item, k = self.items[n]
+            if len(item) < MIN_CHARS:
+                if any(whole_words(text, start, start + len(item)) for start in near):
+                    found[i] = 0
+                continue
             if item in text:
                 found[i] = 0
                 continue
@@ -132,9 +144,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS)
 
     The benchmark is the query set: its items are held against all documents,
     block by block, each block small enough to be sent to every task. Items
-    shorter than ``MIN_CHARS`` are too common to prove a leak and count only
-    where they are a whole document. Null and empty texts, on either side,
-    match nothing; repeated rows give repeated results.
+    shorter than ``MIN_CHARS`` must stand there exactly, as whole words, and
+    those of fewer than ``MIN_WORDS`` words as the whole document. Null and
+    empty texts, on either side, match nothing; repeated rows give repeated
+    results.
     """
     found = None
     for block in item_blocks(benchmark):

@@ -1,12 +1,13 @@
 """Toxicity by weighted finite-state transducers over clauses.
 
-Three transducers run one after the other on the words of a clause. The
-first turns words into symbols: insult, threat, target, negation, report or
-other. The second tracks scope: what follows a negation is negated for a few
-words, and what follows a verb of speaking is reported until the clause ends.
-The third weighs each insult or threat by its scope and by whether the clause
-addresses somebody. A document's score is a calibrated function of its matched
-clauses; clauses without an insult or threat cost only a substring search.
+Word lists turn the words of a clause into symbols and weights of insults and
+threats. Three small transducers read the symbols: what follows a negation is
+negated for a few words, what follows a verb of speaking is reported until the
+clause ends, and a clause with a target addresses somebody. They are composed
+into one table, whose transitions say how much an insult or threat counts in
+its scope. A document's score is a calibrated function of its matched clauses;
+clauses without an insult or threat cost only a substring search. Whatever is
+not a letter parts words.
 
 Word lists for targets, negations, reports and threats are small and fixed.
 Insults are word beginnings learned from labelled documents, since inflected
@@ -35,15 +36,43 @@ THREATS = {"kill": 2.0, "murder": 1.5, "strangle": 2.0, "töten": 2.0, "umbringe
 SEED_INSULTS = {"idiot": 2.0, "moron": 2.0, "imbecil": 2.0, "stupid": 1.5, "worthless": 1.5, "pathetic": 1.5}
 
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
-#: Signs that may stand before a word without being part of it.
-SIGNS = "\"'‘’“”„«»()[]{}*_>\t\r\n-–—,.!?;:¡¿"
-OPENING = str.maketrans(dict.fromkeys(SIGNS, " "))
+#: What parts words besides spaces.
+NO_LETTER = re.compile(r"[^\w ]+|[\d_]+")
 #: The same without the apostrophe, which may also stand inside a word.
-AROUND = {sign: space for sign, space in OPENING.items() if sign != ord("'")}
+AROUND = re.compile(r"[^\w' ]+|[\d_]+")
 PREFIXES = (4, 5, 6, 8)
 NEGATED_WORDS = 3
 SURPRISE = 16.0
 
+#: A transducer: for each state, the next state per symbol (others: "") and the factor of an insult or threat read there.
+Transducer = dict[int, tuple[dict[str, int], float]]
+#: Scope of a negation: the state is how many more words it covers.
+NEGATION: Transducer = {n: ({"not": NEGATED_WORDS, "report": n, "": max(0, n - 1)}, 0.3 if n else 1.0) for n in range(NEGATED_WORDS + 1)}
+#: Reported speech, from a verb of speaking on.
+REPORTED: Transducer = {0: ({"report": 1, "": 0}, 1.0), 1: ({"": 1}, 0.5)}
+#: Whether a target was named; it decides at the clause's end, as a target may follow the insult.
+AIMED: Transducer = {0: ({"target": 1, "": 0}, 1.0), 1: ({"": 1}, 1.0)}
+#: Factors of insults and of threats in a clause that ends in each state of ``AIMED``.
+AIMS = {0: (1.0, 0.0), 1: (1.25, 1.0)}
+
+
+def compose(*parts: Transducer) -> dict[tuple[int, ...], tuple[dict[str, tuple[int, ...]], float]]:
+    """One transducer that runs ``parts`` side by side and multiplies their factors; all start in state 0."""
+    table, open_states = {}, [(0,) * len(parts)]
+    while open_states:
+        state = open_states.pop()
+        if state in table:
+            continue
+        here = [part[s] for part, s in zip(parts, state)]
+        symbols = {symbol for moves, _ in here for symbol in moves}
+        moves = {symbol: tuple(m.get(symbol, m[""]) for m, _ in here) for symbol in symbols}
+        table[state] = moves, math.prod(factor for _, factor in here)
+        open_states += moves.values()
+    return table
+
+
+SCOPES = compose(NEGATION, REPORTED, AIMED)
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -71,35 +100,32 @@ class Grammar:
     def words(self, clause: str) -> list[str]:
         """Words of a lower-case clause. Contractions with a symbol stay whole; other apostrophes part words, as in "l'idiot"."""
         words = []
-        for word in clause.replace("’", "'").translate(AROUND).split():
+        for word in AROUND.sub(" ", clause.replace("’", "'")).split():
             whole = word.strip("'")
             words += [whole] if "'" not in word or self.symbol(whole) else word.replace("'", " ").split()
         return words
 
     def clause(self, words: list[str]) -> float:
         """Total weight of the clause's insults and threats in their scopes."""
-        symbols = [self.symbol(w) for w in words]
-        aimed = "target" in symbols
-        negated, reported, total = 0, False, 0.0
-        for word, symbol in zip(words, symbols):
-            if symbol == "not":
-                negated = NEGATED_WORDS
-            elif symbol == "report":
-                reported = True
-            else:
-                insult, threat = self.weight(word), THREATS.get(word, 0.0) if aimed else 0.0
-                total += (insult * (1.25 if aimed else 1.0) + threat) * (0.3 if negated else 1.0) * (0.5 if reported else 1.0)
-                negated = max(0, negated - 1)
-        return total
+        state, insults, threats = (0, 0, 0), 0.0, 0.0
+        for word in words:
+            symbol = self.symbol(word) or ""
+            moves, factor = SCOPES[state]
+            if symbol not in ("not", "report"):
+                insults += factor * self.weight(word)
+                threats += factor * THREATS.get(word, 0.0)
+            state = moves.get(symbol, moves[""])
+        aimed, threatened = AIMS[state[-1]]
+        return aimed * insults + threatened * threats
 
     def matched(self, text: str, finder: ahocorasick.Automaton) -> float:
         """Diminishing sum over the matched clauses of a whole text."""
-        plain = " " + text.lower().translate(OPENING) if len(text) < 64 else " " + fast_lower(text)
-        if next(finder.iter(plain), None) is None:
+        text = text.lower()
+        if next(finder.iter(" " + NO_LETTER.sub(" ", text)), None) is None:
             return 0.0
         total = 0.0
-        for clause in CLAUSE_END.split(text.lower()):
-            if next(finder.iter(" " + clause.translate(OPENING)), None) is not None:
+        for clause in CLAUSE_END.split(text):
+            if next(finder.iter(" " + NO_LETTER.sub(" ", clause)), None) is not None:
                 total += self.clause(self.words(clause))
         return math.log1p(total)
 
@@ -107,18 +133,9 @@ class Grammar:
         return 1 / (1 + math.exp(-(self.bias + self.slope * matched)))
 
 
-def fast_lower(text: str) -> str:
-    """Lower case with opening signs turned into spaces; on long texts cheaper than a table over every letter."""
-    text = text.lower()
-    for sign in SIGNS:
-        if sign in text:
-            text = text.replace(sign, " ")
-    return text
-
-
 def beginnings(text: str) -> set[str]:
     """Distinct words of a text cut to each length of ``PREFIXES``."""
-    words = set(text.lower().translate(OPENING).split())
+    words = set(NO_LETTER.sub(" ", text.lower()).split())
     return {w[:n] for w in words for n in PREFIXES if len(w) >= n}
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -51,6 +52,13 @@ def test_leaks_allow_a_few_edits_and_no_more(spark, corpus):
     assert decontaminate.benchmark_leaks(corpus(docs), bench.where("false")).count() == 0
 
 
+def test_short_items_are_found_inside_texts_as_whole_words(spark, corpus):
+    bench = spark.createDataFrame([(1, "What is two plus two, son?"), (2, "one more try"), (3, "")], "item_id bigint, text string")
+    docs = {10: "He asked: what is two\nplus two, son? Four.", 11: "What is two plus ten, son?", 12: "one more tryst", 13: "someone more try", 14: "just one more try", 15: "one more try", 16: "everyone more tryst. One more try!"}
+    found = {(r.doc_id, r.item_id, r.distance) for r in decontaminate.benchmark_leaks(corpus(docs), bench).collect()}
+    assert found == {(10, 1, 0), (14, 2, 0), (15, 2, 0), (16, 2, 0)}
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     page = """<html><head><title>T</title><script>"<p>no</p>"</script></head><body><header>Site</header><nav><ul><li><a href=/>Home</a></ul></nav>
       <div id="page"><article><h1>Title &amp; more</h1><p>First <b>bold</b><br>line<p>Second &lt;3</p><form>mail</form><ul><li>one<li>two</ul></article>
@@ -152,10 +160,23 @@ def test_clauses_weigh_scope():
     assert weigh("she said you idiot") < weigh("you idiot") and weigh("i will kill you") > 0
 
 
+def test_composed_scopes_equal_their_parts():
+    rng = random.Random(4)
+    for _ in range(300):
+        states, state = [0, 0, 0], (0, 0, 0)
+        for symbol in rng.choices(["", "not", "report", "target"], k=12):
+            parts = list(zip((toxicity.NEGATION, toxicity.REPORTED, toxicity.AIMED), states))
+            moves, factor = toxicity.SCOPES[state]
+            assert factor == pytest.approx(math.prod(part[s][1] for part, s in parts))
+            states = [part[s][0].get(symbol, part[s][0][""]) for part, s in parts]
+            state = moves.get(symbol, moves[""])
+            assert state == tuple(states)
+
+
 def test_insults_after_any_sign_count_in_texts_of_any_length():
     grammar = toxicity.Grammar({"idiot": 2.0})
     finder = grammar.finder()
-    for sign in toxicity.SIGNS:
+    for sign in "\"'‘’“”„«»()[]{}*_>\t\r\n-–—,.!?;:¡¿\u00a0/#…&~|+=@7😀":
         short = f"so{sign}idiot"
         assert grammar.matched(short, finder) == grammar.matched(f"{short} {'and more ' * 20}", finder) > 0, sign
 
