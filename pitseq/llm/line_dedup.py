@@ -20,7 +20,7 @@ earlier one equals it or lies within the threshold. Blank lines always stay.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +32,16 @@ from pitseq.llm.storage import written
 
 #: Shorter lines differ in all they say where one character differs; they go only as exact repeats.
 MIN_CHARS = 15
-#: From 96 characters on, one edit is allowed for so many characters: a changed word in a line of 300.
-CHARS_PER_EDIT = 32
+#: From 144 characters on, one edit is allowed for so many characters: a changed word in a line of 300.
+CHARS_PER_EDIT = 48
 #: Longer lines than ``MAX_EDITS`` x ``CHARS_PER_EDIT`` characters are allowed no more edits than those.
-MAX_EDITS = 32
+MAX_EDITS = 16
 #: Seed with which Spark's ``xxhash64`` hashes a string.
 HASH_SEED = 42
 #: Characters whose hashes are taken at a time.
 CELLS = 1_000_000
 #: Indexed lines that one task holds of one key; more are split, and the probes sent to each part.
-BLOCK = 4096
+BLOCK = 256
 #: Most line hashes that are sent to every task to fetch their texts; more are joined by a shuffle.
 BROADCAST_LINES = 2_000_000
 
@@ -54,7 +54,7 @@ def allowed_edits(length: int) -> int:
 
 
 def segment_length(length: int) -> int:
-    """Length of the segments of a line; from 96 characters on the same for all lines with one threshold."""
+    """Length of the segments of a line; from 144 characters on the same for all lines with one threshold."""
     edits = allowed_edits(length)
     return (length if edits < 3 else edits * CHARS_PER_EDIT) // (edits + 1)
 
@@ -68,6 +68,24 @@ def shapes() -> list[tuple[int, int, int, int]]:
     return [(*shape, n[0], n[-1] if shape[0] < MAX_EDITS else 1 << 62) for shape, n in found.items()]
 
 
+def shared_start(a: str, b: str) -> int:
+    """Length of the longest common beginning of two strings, by halves."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+@lru_cache(maxsize=10_000)
+def letter_counts(line: str) -> np.ndarray:
+    """How often characters of each of 32 classes stand in a line; one edit changes two counts by one at most."""
+    return np.bincount(np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32) & 31, minlength=32)
+
+
 def distance_within(a: str, b: str, limit: int) -> int | None:
     """Edit distance of two strings if it is at most ``limit``, else None.
 
@@ -78,13 +96,10 @@ def distance_within(a: str, b: str, limit: int) -> int | None:
         a, b = b, a
     if len(a) - len(b) > limit:
         return None
-    start = 0
-    while start < len(b) and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < len(b) - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    start = shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = shared_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
     if not b:
         return len(a)
     limit = min(limit, len(a))
@@ -99,6 +114,8 @@ def distance_within(a: str, b: str, limit: int) -> int | None:
         rises, falls = (down | ~(diagonal | up)) & full, diagonal & up
         if j < len(a) - limit:
             score += not diagonal >> top
+            if score > 3 * limit:  # no cell of the band can lead back within the limit
+                return None
         else:  # the lowest diagonal has left the matrix: follow its last row
             score += bool(rises & last) - bool(falls & last)
             last >>= 1
@@ -215,6 +232,8 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 limit = allowed_edits(short[0])
                 if short is this and not indexed or long[0] - short[0] > limit or min(short[5] & long[4]) != key:
                     continue  # too long, or found where the shorter line is indexed under the first shared key
+                if np.abs(letter_counts(long[2]) - letter_counts(short[2])).sum() > 2 * limit:
+                    continue  # too many other letters for so few edits
                 if distance_within(long[2], short[2], limit) is not None:
                     note(line, other[3])
                     note(other[1], place)

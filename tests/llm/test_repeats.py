@@ -37,11 +37,16 @@ def test_banded_distance_equals_the_full_matrix():
         b, limit = edited(rng, a + "a" * 6, rng.randint(0, 5)), rng.randint(1, 3)
         want = edit_distance(a, b)
         assert line_dedup.distance_within(a, b, limit) == (want if want <= limit else None)
+    for _ in range(400):
+        a = "".join(rng.choice("abc") for _ in range(rng.randint(20, 90)))
+        b, limit = edited(rng, a, rng.randint(0, 9)), rng.randint(1, 6)
+        want = edit_distance(a, b)
+        assert line_dedup.distance_within(a, b, limit) == (want if want <= limit else None)
 
 
 def test_near_lines_of_any_length_share_an_indexed_key():
     rng = random.Random(3)
-    for length in [*range(15, 130), 300, 599, 600, 1023, 1024, 1060, 3000]:
+    for length in [*range(15, 100), 143, 144, 191, 192, 300, 599, 600, 1023, 1024, 1060, 3000]:
         for _ in range(12):
             a = "".join(rng.choice("abcdefghij ") for _ in range(length))
             long, short = sorted((a, edited(rng, a, line_dedup.allowed_edits(length))), key=len, reverse=True)
