@@ -44,6 +44,18 @@ def test_banded_distance_equals_the_full_matrix():
         assert line_dedup.distance_within(a, b, limit) == (want if want <= limit else None)
 
 
+def test_pairs_compared_together_are_judged_like_single_ones(monkeypatch):
+    monkeypatch.setattr(line_dedup, "LONG_LINE", 150)
+    rng, pairs = random.Random(2), [("", "", 1)]
+    for _ in range(1500):
+        a = "".join(rng.choice("ab") for _ in range(rng.choice([1, 3, 14, 40, 90, 160])))
+        pairs.append((*sorted((a, edited(rng, a + "a" * 6, rng.randint(0, 9))), key=len, reverse=True), rng.randint(1, 7)))
+    near = [edit_distance(a, b) <= limit for a, b, limit in pairs]
+    assert 100 < sum(near) < 1400
+    assert line_dedup.within_limits(pairs).tolist() == near
+    assert not len(line_dedup.within_limits([]))
+
+
 def test_near_lines_of_any_length_share_an_indexed_key():
     rng = random.Random(3)
     for length in [*range(15, 100), 143, 144, 191, 192, 300, 599, 600, 1023, 1024, 1060, 3000]:
