@@ -10,7 +10,7 @@ held-out days; the result is one row of metrics per held-out day.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pitseq.functions.days import as_day
 from pitseq.functions.sequences import equals, history_length
 from pitseq.plans.training import training_set_backfill_with_features
+from pitseq.session import work_path
 from pitseq.sources.tables import Sources
 
 FEATURES = [
@@ -85,8 +86,10 @@ def order_propensity(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    fitted = pipeline.fit(train)
-    scored = fitted.transform(test)
+    # A model just fitted holds on to its session, which can't always be sent to tasks; a stored one doesn't.
+    path = work_path(labelled.sparkSession, "order-propensity")
+    pipeline.fit(train).write().save(path)
+    scored = PipelineModel.load(path).transform(test)
     p1 = vector_to_array("probability").getItem(1)
     eps = 1e-12
     per_day = scored.groupBy("dt").agg(
