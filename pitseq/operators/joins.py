@@ -60,6 +60,7 @@ def attach_history(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     hot_customers: Sequence[int] = (),
     place: Callable[[DataFrame], DataFrame] | None = None,
+    padded: bool = True,
 ) -> DataFrame:
     """Left-join histories onto candidates; unmatched candidates get n zeros.
 
@@ -114,7 +115,8 @@ def attach_history(
     extra = [c for c in cand_cols if c not in base] + attached[2:]
     placed = joined if place is None else place(joined)
     short = [F.coalesce(c, F.array().cast(history.schema[c].dataType)).alias(c) for c in sequences]
-    return pad_sequences(placed.select(*base, *short, *[c for c in extra if c in placed.columns]), n)
+    examples = placed.select(*base, *short, *[c for c in extra if c in placed.columns])
+    return pad_sequences(examples, n) if padded else examples
 
 
 def join_spread(df: DataFrame, table: DataFrame, keys: list[str], copies: int = 16) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitseq.functions.days import as_day
-from pitseq.functions.sequences import equals, history_length
+from pitseq.functions.sequences import PAD
 from pitseq.plans.training import training_set_backfill_with_features
 from pitseq.session import work_path
 from pitseq.sources.tables import Sources
@@ -41,19 +41,25 @@ FEATURES = [
 def sequence_features(examples: DataFrame, n: int) -> DataFrame:
     """Add the numeric feature columns to examples (which carry the feature columns of the backfill)."""
     pairs = F.arrays_zip(F.col("actions").alias("i"), F.col("action_types").alias("t"))
+    item_known = F.col("item_id").isNotNull()
 
+    # Functions without a lambda are compiled, which counts over this many entries.
     def item_type(code: int):
-        return F.exists(pairs, lambda z: (z["i"] == F.col("item_id")) & (z["t"] == code)).cast("double")
+        wanted = F.struct(F.col("item_id").alias("i"), F.lit(code).alias("t"))
+        return F.when(item_known, F.array_contains(pairs, wanted)).cast("double")
+
+    def without(code: int):
+        return F.size(F.array_remove("action_types", F.lit(code)))
 
     first_seen = F.array_position(F.col("actions"), F.col("item_id"))
-    length = history_length("action_types")
+    length = without(PAD)
     recency = F.when((first_seen > 0) & (first_seen <= length), 1.0 - (first_seen - 1) / F.lit(float(n))).otherwise(
         0.0
     )
     features = [
         length.cast("double").alias("f_length"),
         *[
-            F.size(F.filter("action_types", equals(c))).cast("double").alias(name)
+            (F.size("action_types") - without(c)).cast("double").alias(name)
             for c, name in ((1, "f_clicks"), (2, "f_carts"), (3, "f_orders"))
         ],
         item_type(1).alias("f_item_clicked"),
@@ -71,7 +77,7 @@ def order_propensity(
 ) -> DataFrame:
     """Fit on [first, first_held_out) and report rows, orders, AUC and log loss per held-out day."""
     held = as_day(first_held_out, "first_held_out")
-    examples = training_set_backfill_with_features(sources, first, last, n)
+    examples = training_set_backfill_with_features(sources, first, last, n, padded=False)
     labelled = (
         sequence_features(examples.where(F.col("is_order").isNotNull()), n)
         .select("dt", F.col("is_order").cast("double").alias("label"), *FEATURES)

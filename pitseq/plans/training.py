@@ -73,6 +73,7 @@ def training_set_backfill(
     arrange: Callable[[DataFrame], DataFrame] | None = None,
     features: Callable[[DataFrame], list[DataFrame]] | None = None,
     place: Callable[[DataFrame], DataFrame] | None = None,
+    padded: bool = True,
 ) -> DataFrame:
     """The union over days D in [first, last] of ``training_set`` for D, with ``dt`` = D.
 
@@ -81,6 +82,7 @@ def training_set_backfill(
     tables with one row per (customer_id, dt); their other columns are added
     to the examples, null for customers without earlier actions. ``place`` may
     move or sort the examples before their histories are padded, as for writing.
+    Without ``padded`` the histories keep their own lengths.
     """
     days = day_range(first, last)
     positive(n, "n")
@@ -92,7 +94,7 @@ def training_set_backfill(
     for table in features(shown.before_limit(actions)) if features else []:
         history = history.join(table, keys, "left")
     arranged = candidates if arrange is None else arrange(candidates)
-    out = attach_history(arranged, history, n, keys=keys, strategy=strategy, hot_customers=shown.hot, place=place)
+    out = attach_history(arranged, history, n, keys=keys, strategy=strategy, hot_customers=shown.hot, place=place, padded=padded)
     named = EXAMPLE_COLUMNS + (["ranking_id", "position"] if keyed else []) + ["dt"]
     return out.select(*named, *[c for c in out.columns if c not in named])
 
@@ -107,6 +109,7 @@ def training_set_backfill_with_features(
     last: str | _dt.date,
     n: int = 1000,
     window_days: int = 30,
+    padded: bool = True,
 ) -> DataFrame:
     """``training_set_backfill`` plus since_click_us and order_count, each as of its own dt."""
 
@@ -115,7 +118,7 @@ def training_set_backfill_with_features(
         counts = orders.select("customer_id", "dt", F.col(f"orders_{window_days}").alias("order_count"))
         return [since_click_backfill(actions, first, last), counts]
 
-    out = _zero_if_null(training_set_backfill(sources, first, last, n, features=features), ["order_count"])
+    out = _zero_if_null(training_set_backfill(sources, first, last, n, features=features, padded=padded), ["order_count"])
     return out.select(*EXAMPLE_COLUMNS, "since_click_us", "order_count", "dt")
 
 
