@@ -139,9 +139,11 @@ def _join_in_order(candidates: DataFrame, history: DataFrame, keys: list[str], h
 def join_spread(df: DataFrame, table: DataFrame, keys: list[str], copies: int = 16) -> DataFrame:
     """Left-join a narrow ``table`` (one row per key) to rows of which very many may share a key.
 
-    Each row of the table is copied, and the rows of one key are spread over
-    the copies by their other values.
+    The rows of one key are spread over ``copies`` by their other values, and a
+    row of the table is copied only as often as there are rows that ask for it.
+    ``df`` is read twice, so join it while it is cheap to make. Both joins merge:
+    a table may have grown since its size was last known, too much for a broadcast.
     """
-    copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
     spread = df.withColumn("_copy", F.pmod(F.xxhash64(*df.columns), F.lit(copies).cast("long")))
-    return spread.join(copied, [*keys, "_copy"], "left").drop("_copy")
+    asked_for = spread.select(*keys, "_copy").distinct().join(table.hint("merge"), keys)
+    return spread.join(asked_for.hint("merge"), [*keys, "_copy"], "left").drop("_copy")

@@ -124,9 +124,10 @@ def shown_time_features(
     shown = shown_customers(rankings)
     end = F.timestamp_micros(F.lit(day_start_micros(days[-1] + _dt.timedelta(days=1))))
     clicks = shown.before_limit(item_clicks.where(F.col("click_time") < end).select("customer_id", "click_time"))
-    asked = latest_before(rankings, clicks, "shown_at", "click_time")
     orders = window_counts(shown.before_limit(normalize_orders(previous_orders)), ["customer_id"], days[0], days[-1], [window_days])
+    recent = F.coalesce(f"orders_{window_days}", F.lit(0).cast("bigint")).alias("order_count")
+    counted = join_spread(rankings, orders, CUSTOMER_DAY).select("shown_at", "customer_id", recent)
     since = F.unix_micros("shown_at") - F.unix_micros("latest.click_time")
-    return join_spread(asked.withColumn("since_click_us", since).drop("latest"), orders, CUSTOMER_DAY).select(
-        "shown_at", "customer_id", "since_click_us", F.coalesce(f"orders_{window_days}", F.lit(0).cast("bigint")).alias("order_count")
+    return latest_before(counted, clicks, "shown_at", "click_time").select(
+        "shown_at", "customer_id", since.alias("since_click_us"), "order_count"
     )
