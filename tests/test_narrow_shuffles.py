@@ -4,13 +4,31 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pitseq.operators.actions import actions_from
+from pitseq.operators.features import window_counts
 from pitseq.operators.joins import join_spread
+from scenario import make_sources, ts
+
+FIRST, LAST = "2025-06-23", "2025-06-24"
+
+
+def _sources(spark):
+    clicks = [("2025-06-22", c, item, ts("2025-06-22", item)) for c in (1, 2) for item in (5, 6)] + [(FIRST, 1, 7, ts(FIRST, 7))]
+    return make_sources(spark, clicks=clicks)
 
 
 def _plan(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
 
 
+def test_counts_are_sent_to_their_days_after_the_shuffle(spark):
+    counts = window_counts(actions_from(_sources(spark)), ["customer_id"], FIRST, LAST, [1, 30])
+    plan = "\n".join(_plan(counts))
+    assert plan.index("Generate explode") < plan.index("Exchange")
+    got = {(r.customer_id, r.dt.isoformat()): (r.clicks_1, r.clicks_30) for r in counts.collect()}
+    assert got == {(1, FIRST): (2, 2), (1, LAST): (1, 3), (2, FIRST): (2, 2), (2, LAST): (0, 2)}
+
+
 def test_spread_join_copies_only_what_is_asked_for_and_broadcasts_nothing(spark):
     day = dt.date(2025, 6, 23)
     asking = spark.createDataFrame([(1, day, i) for i in range(40)] + [(2, day, 0), (None, day, 0), (1, day, 0)], "customer_id bigint, dt date, i int")
